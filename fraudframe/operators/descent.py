@@ -9,12 +9,11 @@ the active models' coefficients on ``_grp`` (broadcast, at most one row per
 model) and aggregates per model, so one scan serves every model and the
 generated code is identical from one iteration to the next.
 
-Per iteration of logistic gradient descent:
-
-* pass A: loss and gradient of every active model at its current beta;
-* pass B: losses of a whole block of backtracking candidates
-  t = b^j at once, using (beta - t g).x = beta.x - t (g.x), so the first
-  acceptable step is found in one scan instead of one scan per try.
+Per iteration of logistic gradient descent one scan evaluates the loss and
+gradient of every active model at a whole block of backtracking candidates
+t = b^j, using (beta - t g).x = beta.x - t (g.x). The first acceptable
+candidate gives the new beta together with its loss and gradient, so the
+next iteration needs no separate gradient scan.
 
 Only coefficients, losses and gradients (a few numbers per model) travel to
 the driver; the data never does.
@@ -95,40 +94,57 @@ def _joined(data: DataFrame, models: DataFrame) -> DataFrame:
     return data.join(F.broadcast(models), "_grp", "inner")
 
 
+def margin_sql(d: int, coef_prefix: str = "b", intercept: str | None = "_c") -> str:
+    """SQL text of sum_i x_i * coef_i (+ intercept), evaluated left to right."""
+    m = " + ".join(f"x{i} * {coef_prefix}{i}" for i in range(d))
+    return f"{m} + {intercept}" if intercept else m
+
+
 def margin(d: int, coef_prefix: str = "b", intercept: str | None = "_c") -> Column:
-    m = dot(feature_names(d), [F.col(f"{coef_prefix}{i}") for i in range(d)])
-    return m + F.col(intercept) if intercept else m
+    return F.expr(margin_sql(d, coef_prefix, intercept))
+
+
+SOFTPLUS_SQL = "(greatest({z}, 0D) + log1p(exp(-abs({z}))))"
 
 
 def logistic_objective(
     spark: SparkSession, data: DataFrame, rows: Sequence[ModelRow], d: int
 ) -> dict[int, tuple[int, float, np.ndarray]]:
-    """Pass A: per model, (rows, sum of w*softplus(-y m), gradient of that sum)."""
-    j = _joined(data, _models_frame(spark, rows, d)).withColumn("_m", margin(d))
-    y, w, m = F.col("_y"), F.col("_w"), F.col("_m")
-    r = -w * y * logistic_factor(y, m)
-    aggs = [F.count(F.lit(1)).alias("_n"), F.sum(w * softplus(-y * m)).alias("_loss")]
-    aggs += [F.sum(r * F.col(f"x{i}")).alias(f"_g{i}") for i in range(d)]
-    out = {}
-    for row in j.groupBy("_key").agg(*aggs).collect():
-        grad = np.array([row[f"_g{i}"] for i in range(d)], dtype=float)
-        out[row["_key"]] = (row["_n"], float(row["_loss"]), grad)
-    return out
+    """Per model: (rows, sum of w*softplus(-y m), gradient of that sum) at its beta."""
+    at_beta = [ModelRow(r.key, r.group, r.beta, r.intercept, np.zeros(d), [0.0]) for r in rows]
+    return {key: vals[0] for key, vals in logistic_at_steps(spark, data, at_beta, d).items()}
 
 
-def logistic_losses_at_steps(
+def logistic_at_steps(
     spark: SparkSession, data: DataFrame, rows: Sequence[ModelRow], d: int
-) -> dict[int, list[float]]:
-    """Pass B: per model, sum of w*softplus(-y (m - t d)) for each candidate step t."""
+) -> dict[int, list[tuple[int, float, np.ndarray]]]:
+    """One scan: per model and candidate step t, loss and gradient at beta - t g.
+
+    The margin at the candidate is m - t (g.x), so each row computes two dot
+    products and then, per candidate (an in-task explode, no shuffle), one
+    softplus and one logistic factor. Returns (rows, loss sum, gradient sum)
+    per candidate, in candidate order.
+    """
     k = max(len(r.steps) for r in rows)
     j = _joined(data, _models_frame(spark, rows, d, k))
-    j = j.withColumn("_m", margin(d)).withColumn("_d", margin(d, "g", None))
-    y, w = F.col("_y"), F.col("_w")
-    aggs = [
-        F.sum(w * softplus(-y * (F.col("_m") - F.col(f"t{i}") * F.col("_d")))).alias(f"_l{i}")
-        for i in range(k)
-    ]
-    return {row["_key"]: [float(row[f"_l{i}"]) for i in range(k)] for row in j.groupBy("_key").agg(*aggs).collect()}
+    t_array = ", ".join(f"t{i}" for i in range(k))
+    j = j.selectExpr(
+        "_key",
+        "_y",
+        "_w",
+        *feature_names(d),
+        f"{margin_sql(d)} AS _m0",
+        f"{margin_sql(d, 'g', None)} AS _d",
+        f"posexplode(array({t_array})) AS (_j, _t)",
+    ).selectExpr("_key", "_j", "_y", "_w", *feature_names(d), "_m0 - _t * _d AS _m")
+    aggs = ["count(1) AS _n", f"sum(_w * {SOFTPLUS_SQL.format(z='(-_y * _m)')}) AS _loss"]
+    aggs += [f"sum(-_w * _y / (1D + exp(_y * _m)) * x{i}) AS _g{i}" for i in range(d)]
+    j = j.groupBy("_key", "_j").agg(*[F.expr(a) for a in aggs])
+    out: dict[int, list] = {}
+    for row in j.collect():
+        grad = np.array([row[f"_g{i}"] for i in range(d)], dtype=float)
+        out.setdefault(row["_key"], []).append((row["_j"], (row["_n"], float(row["_loss"]), grad)))
+    return {key: [v for _, v in sorted(vals, key=lambda e: e[0])] for key, vals in out.items()}
 
 
 @dataclass
@@ -149,6 +165,7 @@ class FitState:
     k: int = 0
     done: bool = False
     loss: float | None = None
+    grad: np.ndarray | None = None
     grad_norm: float | None = None
     n: int = 0
     last_tries: int = 0
@@ -160,6 +177,7 @@ class StepResult:
     step: float
     tries: int
     loss_after: float
+    grad_after: np.ndarray
 
 
 def search_steps(
@@ -172,32 +190,36 @@ def search_steps(
     """Backtracking step per model: first t in 1, b, b^2, ... with
     L(beta - t g) <= L(beta) - a t |g|^2, where L includes lam |beta|^2.
 
-    ``items`` are (key, group, beta, g, L(beta), lam). Candidates are tested
-    a block at a time in one scan; later blocks only for unresolved models.
+    ``items`` are (key, group, beta, g, L(beta), lam). A block of candidates
+    is tested per scan; later blocks only for models still unresolved. The
+    penalised gradient at the accepted point comes back with the step.
     """
     pending = {it[0]: it for it in items}
     start = {key: 0 for key in pending}
     found: dict[int, StepResult] = {}
     while pending:
-        rows, size = [], STEP_BLOCK
-        for key in pending:
-            hint = (block_hint or {}).get(key, 0)
-            size = max(size, min(MAX_STEP_BLOCK, hint + 8))
+        # Block sizes come in a few fixed widths so the generated code of a
+        # pass is reused across iterations instead of recompiled.
+        need = max([(block_hint or {}).get(key, 0) + 8 for key in pending] + [STEP_BLOCK])
+        size = STEP_BLOCK
+        while size < need and size < MAX_STEP_BLOCK:
+            size *= 2
+        rows = []
         for key, (_, grp, beta, g, _, _) in pending.items():
             steps = [SHRINK ** (start[key] + i) for i in range(size)]
             rows.append(ModelRow(key, grp, beta, 0.0, g, steps))
-        losses = logistic_losses_at_steps(spark, data, rows, d)
+        evals = logistic_at_steps(spark, data, rows, d)
         for key in list(pending):
             _, _, beta, g, loss0, lam = pending[key]
             gg = float(g @ g)
             if not math.isfinite(loss0):
                 raise FloatingPointError(f"non-finite loss for model {key}")
-            for i, li in enumerate(losses[key]):
+            for i, (_, li, gi) in enumerate(evals.get(key, [])):
                 t = SHRINK ** (start[key] + i)
                 nb = beta - t * g
                 total = li + lam * float(nb @ nb)
                 if math.isfinite(total) and total <= loss0 - ARMIJO * t * gg:
-                    found[key] = StepResult(t, start[key] + i + 1, total)
+                    found[key] = StepResult(t, start[key] + i + 1, total, gi + 2.0 * lam * nb)
                     del pending[key]
                     break
             else:
@@ -218,39 +240,45 @@ def fit_logistic(
     """Gradient descent with backtracking for every spec at once.
 
     Loop per model: while k < max_iter and |g| > eps at the current beta,
-    take the first acceptable backtracking step. The loss and gradient norm
-    at the final beta are computed too (``state.loss``, ``state.grad_norm``).
+    take the first acceptable backtracking step. One scan evaluates loss
+    and gradient at a block of candidate steps, so the accepted candidate
+    already carries the next iteration's gradient: about one scan per
+    iteration. ``state.loss`` and ``state.grad_norm`` end at the final beta.
     ``start`` resumes models from saved states; ``on_iteration`` is called
     after every completed update (to persist progress).
     """
     states = dict(start or {})
     for s in specs:
         states.setdefault(s.key, FitState(s, np.zeros(d)))
-    while True:
-        active = [s for s in states.values() if not s.done]
-        if not active:
-            break
-        obj = logistic_objective(spark, data, [ModelRow(s.spec.key, s.spec.group, s.beta) for s in active], d)
-        stepping = []
-        for s in active:
+    fresh = [s for s in states.values() if s.grad is None]
+    if fresh:
+        obj = logistic_objective(spark, data, [ModelRow(s.spec.key, s.spec.group, s.beta) for s in fresh], d)
+        for s in fresh:
             n, loss, grad = obj.get(s.spec.key, (0, 0.0, np.zeros(d)))
-            g = grad + 2.0 * s.spec.lam * s.beta
             s.n = n
             s.loss = loss + s.spec.lam * float(s.beta @ s.beta)
-            s.grad_norm = float(np.sqrt(g @ g))
+            s.grad = grad + 2.0 * s.spec.lam * s.beta
+    while True:
+        stepping = []
+        for s in states.values():
+            if s.done:
+                continue
+            s.grad_norm = float(np.sqrt(s.grad @ s.grad))
             if s.k < s.spec.max_iter and s.grad_norm > s.spec.eps:
-                stepping.append((s, g))
+                stepping.append(s)
             else:
                 s.done = True
         if not stepping:
-            continue
-        items = [(s.spec.key, s.spec.group, s.beta, g, s.loss, s.spec.lam) for s, g in stepping]
-        hints = {s.spec.key: s.last_tries for s, _ in stepping}
+            break
+        items = [(s.spec.key, s.spec.group, s.beta, s.grad, s.loss, s.spec.lam) for s in stepping]
+        hints = {s.spec.key: s.last_tries for s in stepping}
         steps = search_steps(spark, data, items, d, hints)
-        for s, g in stepping:
+        for s in stepping:
             res = steps[s.spec.key]
             s.trace.append((s.k, s.loss, s.grad_norm, res.step))
-            s.beta = s.beta - res.step * g
+            s.beta = s.beta - res.step * s.grad
+            s.loss = res.loss_after
+            s.grad = res.grad_after
             s.k += 1
             s.last_tries = res.tries
             if on_iteration is not None:

@@ -99,9 +99,19 @@ def confusion_matrix(rows: DataFrame, by: Sequence[str], label: str = "label", p
     )
 
 
-def per_class_metrics(rows: DataFrame, by: Sequence[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Per-class precision, recall, f1 plus a micro row (null class) equal to accuracy."""
-    classes = class_values(rows, label, prediction)
+def per_class_metrics(
+    rows: DataFrame,
+    by: Sequence[str],
+    label: str = "label",
+    prediction: str = "prediction",
+    classes: Sequence[float] | None = None,
+) -> DataFrame:
+    """Per-class precision, recall, f1 plus a micro row (null class) equal to accuracy.
+
+    Classes default to the distinct labels and predictions found.
+    """
+    if classes is None:
+        classes = class_values(rows, label, prediction)
     aggs = [F.count(F.lit(1)).alias("_n"), F.count_if(F.col(label) == F.col(prediction)).alias("_hit")]
     for i, c in enumerate(classes):
         aggs += [
