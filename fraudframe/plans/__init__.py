@@ -1,0 +1 @@
+"""End-to-end jobs, each a function ``(spark, data_dir) -> DataFrame``."""
