@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudframe.functions.columns import FEATURES
+from fraudframe.functions.parsing import NUMBER_PATTERN, QUOTED_DIGIT_PATTERN
 from fraudframe.session import job_folder, materialize
 from fraudframe.sources import exports, tables
 
@@ -89,3 +91,71 @@ def write_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_folder(spark, "write_coefficients")
     lines.repartition("model_id").select("model_id", "line").write.partitionBy("model_id").text(out)
     return lines
+
+
+# DuckDB reference SQL for the jobs above (the tests compare against these).
+
+_FEATURE_VALUES = ", ".join(f"v[{i + 1}] AS {f}" for i, f in enumerate(FEATURES))
+_CLEAN = "trim(replace(x, ' ', ''), '\"')"
+_PARSED = f"""
+p AS (SELECT line_id, file_name, line_no, line, body, toks,
+             list_transform(toks, lambda x: CASE WHEN regexp_matches({_CLEAN}, '{NUMBER_PATTERN}')
+                                            THEN TRY_CAST({_CLEAN} AS DOUBLE) END) AS v
+      FROM (SELECT *, string_split(body, ',') AS toks
+            FROM (SELECT *, regexp_replace(line, '\\r$', '') AS body FROM raw_lines))),
+q AS (SELECT *, len(toks) = 31
+                AND list_bool_and(list_transform(v, lambda x: x IS NOT NULL AND isfinite(x))) AS ok
+      FROM p)
+"""
+_BLANK = "trim(body) = ''"
+
+DATASET_SHAPE_SQL = f"""
+WITH {_PARSED}
+SELECT file_name, count(*)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE {_BLANK})::BIGINT AS n_blank,
+       min(CASE WHEN NOT {_BLANK} THEN length(body) - length(replace(body, ',', '')) + 1 END)::INTEGER AS min_fields,
+       max(CASE WHEN NOT {_BLANK} THEN length(body) - length(replace(body, ',', '')) + 1 END)::INTEGER AS max_fields
+FROM q GROUP BY file_name
+"""
+
+INGEST_RAW_EXPORTS_SQL = f"""
+WITH {_PARSED}
+SELECT line_id, {_FEATURE_VALUES}, v[31] AS label FROM q
+WHERE NOT starts_with(file_name, 'beta_') AND NOT {_BLANK}
+  AND trim(replace(split_part(body, ',', 1), ' ', ''), '"') <> 'Time' AND ok
+"""
+
+SCAN_LABELED_CSV_SQL = f"""
+WITH {_PARSED}
+SELECT line_id, {_FEATURE_VALUES}, v[31] AS label FROM q
+WHERE (starts_with(file_name, 'cc_export_nohdr_') OR starts_with(file_name, 'signed_')) AND NOT {_BLANK} AND ok
+"""
+
+SCAN_CSV_DROP_HEADERS_SQL = f"""
+WITH {_PARSED}, h AS (SELECT file_name, line AS first_line FROM raw_lines WHERE line_no = 1)
+SELECT line_id, {_FEATURE_VALUES}, v[31] AS label FROM q LEFT JOIN h USING (file_name)
+WHERE starts_with(file_name, 'balanced_') AND NOT {_BLANK} AND ok
+  AND (h.first_line IS NULL OR line <> h.first_line)
+"""
+
+SCAN_CSV_QUOTED_LABEL_SQL = f"""
+WITH {_PARSED},
+r AS (SELECT *, list_transform(toks[1:30], lambda x: CASE WHEN regexp_matches(trim(x), '{NUMBER_PATTERN}')
+                                                    THEN TRY_CAST(trim(x) AS DOUBLE) END) AS fv
+      FROM q WHERE starts_with(file_name, 'cc_export_nohdr_') AND NOT {_BLANK})
+SELECT line_id, {", ".join(f"fv[{i + 1}] AS {f}" for i, f in enumerate(FEATURES))},
+       CAST(substr(toks[31], 2, 1) AS DOUBLE) AS label
+FROM r
+WHERE len(toks) = 31 AND list_bool_and(list_transform(fv, lambda x: x IS NOT NULL AND isfinite(x)))
+  AND regexp_matches(toks[31], '{QUOTED_DIGIT_PATTERN}')
+"""
+
+READ_COEFFICIENTS_SQL = f"""
+WITH t AS (SELECT file_name, list_transform(string_split(regexp_replace(line, '\\r$', ''), ','),
+                  lambda x: CASE WHEN regexp_matches(trim(x), '{NUMBER_PATTERN}') THEN TRY_CAST(trim(x) AS DOUBLE) END) AS v
+           FROM raw_lines WHERE starts_with(file_name, 'beta_') AND trim(regexp_replace(line, '\\r$', '')) <> ''),
+good AS (SELECT * FROM t WHERE file_name NOT IN
+           (SELECT file_name FROM t WHERE NOT list_bool_and(list_transform(v, lambda x: x IS NOT NULL AND isfinite(x)))))
+SELECT file_name, (i - 1)::INTEGER AS feature_idx, v[i] AS coefficient
+FROM good, range(1, len(v) + 1) r(i)
+"""

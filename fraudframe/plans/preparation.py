@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudframe.functions.columns import FEATURES
+from fraudframe.functions.columns import FEATURES, FIXED_NEGATIVE_WEIGHT, FIXED_POSITIVE_WEIGHT
 from fraudframe.operators import examples, scaling, splits
+from fraudframe.plans.sql_fragments import FEATURE_LIST, SPLIT_CTE, USABLE_CTE, keyed_uniform_sql, not_nan_sql
 from fraudframe.session import job_folder, materialize
 from fraudframe.sources import tables
 
@@ -169,3 +170,128 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deciles of every feature over usable rows, rank error at most 0.0001 n."""
     probs = [i / 10 for i in range(1, 10)]
     return scaling.quantiles(usable_transactions(spark, data_dir), probs, FEATURES)
+
+
+# DuckDB reference SQL for the jobs above (the tests compare against these).
+
+_U1234 = keyed_uniform_sql(1234, "txn_id")
+
+RENAME_COLUMNS_SQL = (
+    "SELECT time_s AS Time, "
+    + ", ".join(f"v{i} AS V{i}" for i in range(1, 29))
+    + ", amount AS Amount, class AS Class FROM card_txn"
+)
+
+ASSEMBLE_FEATURES_SQL = f"WITH {USABLE_CTE} SELECT txn_id, [{FEATURE_LIST}] AS features, class AS label FROM usable"
+
+SIGNED_LABEL_SQL = """
+SELECT txn_id, CASE WHEN any_value(class) = 1 THEN 1e0 ELSE -1e0 END AS y
+FROM card_txn WHERE class IS NOT NULL GROUP BY txn_id
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH {USABLE_CTE}, c AS (SELECT class AS label, count(*) AS n FROM usable GROUP BY class)
+SELECT label, n::BIGINT AS n,
+       CASE WHEN label = 1 THEN {FIXED_POSITIVE_WEIGHT}e0 ELSE {FIXED_NEGATIVE_WEIGHT}e0 END AS fixed_weight,
+       (SELECT sum(n) FROM c) / ((SELECT count(*) FROM c) * n) AS balanced_weight
+FROM c
+"""
+
+_ANY_NULL = " OR ".join(f"{f} IS NULL" for f in FEATURES)
+_ANY_NAN = " OR ".join(f"NOT {not_nan_sql(f)}" for f in FEATURES)
+
+VALIDATE_LABELED_ROWS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (txn_id) * FROM card_txn),
+r AS (SELECT txn_id,
+             CASE WHEN class IS NULL THEN 'null_class'
+                  WHEN class NOT IN (0, 1) THEN 'bad_class'
+                  WHEN {_ANY_NULL} THEN 'null_feature'
+                  WHEN {_ANY_NAN} THEN 'nan_feature' END AS reason
+      FROM d)
+SELECT txn_id, reason FROM r WHERE reason IS NOT NULL
+"""
+
+DEDUPE_TRANSACTIONS_SQL = "SELECT DISTINCT ON (txn_id) * FROM card_txn"
+
+SPLIT_TRAIN_TEST_SQL = f"""
+SELECT txn_id, CASE WHEN {_U1234} < 0.7e0 THEN 'train' ELSE 'test' END AS split
+FROM (SELECT DISTINCT txn_id FROM card_txn)
+"""
+
+SPLIT_THREE_WAY_SQL = f"""
+SELECT txn_id, CASE WHEN {_U1234} < 0.7e0 THEN 'train'
+                    WHEN {_U1234} < 0.85e0 THEN 'validation' ELSE 'test' END AS split
+FROM (SELECT DISTINCT txn_id FROM card_txn)
+"""
+
+SPLIT_EXACT_SQL = f"""
+WITH {USABLE_CTE},
+o AS (SELECT txn_id, row_number() OVER (ORDER BY {_U1234}, txn_id) - 1 AS p, count(*) OVER () AS n FROM usable)
+SELECT txn_id, CASE WHEN p < floor(n * 7 / 10) THEN 'train' ELSE 'test' END AS split FROM o
+"""
+
+SAMPLE_COMPLEMENT_SQL = f"""
+WITH {USABLE_CTE},
+o AS (SELECT txn_id, row_number() OVER (ORDER BY {_U1234}, txn_id) - 1 AS p, count(*) OVER () AS n FROM usable)
+SELECT txn_id, CASE WHEN p < round_even(n * 0.7, 0) THEN 'train' ELSE 'test' END AS split FROM o
+"""
+
+SPLIT_NESTED_HOLDOUT_SQL = f"""
+WITH {USABLE_CTE},
+o AS (SELECT txn_id, row_number() OVER (ORDER BY {keyed_uniform_sql(42, 'txn_id')}, txn_id) - 1 AS p,
+             count(*) OVER () AS n FROM usable),
+h AS (SELECT *, ceil(n * 3 / 10) AS hh FROM o),
+s AS (SELECT *, ceil(hh / 10) AS ss FROM h)
+SELECT txn_id, CASE WHEN p < ss THEN 'test' WHEN p < hh THEN 'validation' ELSE 'train' END AS split FROM s
+"""
+
+STRATIFIED_FOLDS_SQL = f"""
+WITH {USABLE_CTE},
+o AS (SELECT txn_id, class,
+             row_number() OVER (PARTITION BY class ORDER BY {keyed_uniform_sql(5, 'txn_id')}, txn_id) - 1 AS p,
+             count(*) OVER (PARTITION BY class) AS n
+      FROM usable)
+SELECT txn_id, class AS label, CAST(floor(5 * p / n) AS INTEGER) AS fold FROM o
+"""
+
+
+def _per_feature_sql(select: str, source: str) -> str:
+    parts = [
+        f"SELECT {i} AS feature_idx, '{f}' AS feature, " + select.format(f=f) + f" FROM {source}"
+        for i, f in enumerate(FEATURES)
+    ]
+    return " UNION ALL ".join(parts)
+
+
+FEATURE_MOMENTS_SQL = f"""
+WITH {SPLIT_CTE}, t AS (SELECT * FROM split_rows WHERE split = 'train')
+{_per_feature_sql("avg({f}) AS mean, stddev_samp({f}) AS stddev", "t")}
+"""
+
+FEATURE_RANGES_SQL = f"""
+WITH {USABLE_CTE}
+{_per_feature_sql("min({f}) + 0e0 AS min, max({f}) + 0e0 AS max", "usable")}
+"""
+
+
+def _scaled_sql(center: str, spread: str, zero: str, per_split: bool = False) -> str:
+    stats = ", ".join(f"{center.format(f=f)} AS c_{f}, {spread.format(f=f)} AS s_{f}" for f in FEATURES)
+    cols = ", ".join(
+        f"CASE WHEN st.s_{f} IS NULL OR st.s_{f} = 0 THEN {zero} ELSE (r.{f} - st.c_{f}) / st.s_{f} END AS {f}"
+        for f in FEATURES
+    )
+    if per_split:
+        return (
+            f"WITH {SPLIT_CTE}, st AS (SELECT split, {stats} FROM split_rows GROUP BY split) "
+            f"SELECT r.txn_id, r.split, {cols} FROM split_rows r JOIN st USING (split)"
+        )
+    return (
+        f"WITH {SPLIT_CTE}, st AS (SELECT {stats} FROM split_rows WHERE split = 'train') "
+        f"SELECT r.txn_id, r.split, {cols} FROM split_rows r, st"
+    )
+
+
+STANDARDIZE_SQL = _scaled_sql("avg({f})", "stddev_samp({f})", "0e0")
+STANDARDIZE_POPULATION_SQL = _scaled_sql("avg({f})", "stddev_pop({f})", "0e0")
+STANDARDIZE_PER_GROUP_SQL = _scaled_sql("avg({f})", "stddev_pop({f})", "0e0", per_split=True)
+MIN_MAX_SCALE_SQL = _scaled_sql("min({f})", "max({f}) - min({f})", "0.5e0")
