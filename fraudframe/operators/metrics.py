@@ -61,8 +61,11 @@ def rates(counts: DataFrame) -> DataFrame:
 
 
 def accuracy(rows: DataFrame, by: Sequence[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """n and the share of rows with prediction = label (null when n = 0)."""
-    hit = (F.col(prediction) == F.col(label)).cast("double")
+    """n and the share of rows with prediction = label (null when n = 0).
+
+    A missing prediction counts as a miss.
+    """
+    hit = F.coalesce((F.col(prediction) == F.col(label)).cast("double"), F.lit(0.0))
     return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg(hit).alias("accuracy"))
 
 

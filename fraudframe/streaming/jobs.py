@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fraudframe.functions.columns import FEATURES
 from fraudframe.operators import linear, metrics
 from fraudframe.operators.examples import dedupe
+from fraudframe.plans.sql_fragments import FEATURE_LIST, MODELS_CTE, margin_sql, not_nan_sql
 from fraudframe.session import fingerprint, job_folder, materialize
 from fraudframe.sources import exports, tables
 
@@ -124,3 +125,15 @@ def stream_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("tn").cast("bigint"),
         F.col("fn").cast("bigint"),
     ).dropDuplicates(["scorer"])
+
+
+# DuckDB reference SQL: the stream's final result equals this batch query.
+
+_VALID_FEATURES = " AND ".join(f"{f} IS NOT NULL AND {not_nan_sql(f)}" for f in FEATURES)
+STREAM_SCORE_TRANSACTIONS_SQL = f"""
+WITH u AS (SELECT DISTINCT ON (txn_id) txn_id, {FEATURE_LIST} FROM card_txn WHERE {_VALID_FEATURES}),
+{MODELS_CTE}
+SELECT m.model_id, u.txn_id, {margin_sql()} AS margin,
+       CASE WHEN {margin_sql()} >= 0 THEN 1e0 ELSE 0e0 END AS prediction
+FROM u, models m WHERE m.kind = 'logistic'
+"""
