@@ -290,13 +290,12 @@ def hinge_subgradient(
     spark: SparkSession, data: DataFrame, rows: Sequence[ModelRow], d: int
 ) -> dict[int, tuple[int, np.ndarray]]:
     """Per model: rows and sum over rows with y m < 1 of -y x (the hinge subgradient)."""
-    j = _joined(data, _models_frame(spark, rows, d)).withColumn("_m", margin(d))
-    y = F.col("_y")
-    active = (y * F.col("_m")) < F.lit(1.0)
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.sum(F.when(active, -y * F.col(f"x{i}")).otherwise(F.lit(0.0))).alias(f"_s{i}") for i in range(d)]
+    j = _joined(data, _models_frame(spark, rows, d)).selectExpr(
+        "_key", "_y", *feature_names(d), f"{margin_sql(d)} AS _m"
+    )
+    aggs = ["count(1) AS _n"] + [f"sum(CASE WHEN _y * _m < 1D THEN -_y * x{i} ELSE 0D END) AS _s{i}" for i in range(d)]
     out = {}
-    for row in j.groupBy("_key").agg(*aggs).collect():
+    for row in j.groupBy("_key").agg(*[F.expr(a) for a in aggs]).collect():
         out[row["_key"]] = (row["_n"], np.array([row[f"_s{i}"] for i in range(d)], dtype=float))
     return out
 

@@ -2,15 +2,17 @@
 
 Training rows are placed in a grid over the two features with the largest
 spread; cell edges are equi-depth (approximate quantiles), so cells hold
-similar numbers of rows. A query first meets only the training rows in the
-cells within ``r`` cells of its own (an equi-join on cell ids), keeps its
-``k`` nearest by (distance, training key), and is *final* when its k-th
-distance is strictly smaller than the distance from the query to the edge
-of the searched block -- no unsearched row can then be nearer, because the
-distance in two coordinates never exceeds the full distance. Unresolved
-queries go to another round with a wider block; the last possible round
-covers every cell, so the result is always exact. Per round the work is
-bounded by the rows near each query, not by the size of the training set.
+similar numbers of rows. A query first meets only the training rows in its
+own and the adjacent cells (an equi-join on cell ids), keeps its ``k``
+nearest by (distance, training key), and is *final* when its k-th distance
+is strictly smaller than the distance from the query to the edge of the
+searched block -- no unsearched row can then be nearer, because the
+distance in two coordinates never exceeds the full distance. Other queries
+search again over the cells meeting a box whose half-width is their k-th
+distance so far, which contains the true neighbours, so that round is
+exact; a query with fewer than k candidates doubles its box until the grid
+is covered. Work per query is bounded by the rows near it, not by the
+size of the training set.
 
 Ties: equal distances are ordered by the lower training key.
 """
@@ -27,33 +29,46 @@ from pyspark.sql import functions as F
 from fraudframe.session import materialize
 
 PIVOTS = 2
-TARGET_CELL_ROWS = 64
+TARGET_CELL_ROWS = 32
 QUANTILE_ACCURACY = 10_000
 INF = float("inf")
 
 
-def _pivots(train: DataFrame, features: Sequence[str]) -> tuple[list[int], int]:
-    """Indices of the features with the largest spread, and the training row count."""
+def _pivots(train: DataFrame, features: Sequence[str]) -> tuple[list[int], list[float], int]:
+    """Indices and spreads of the features with the largest spread, and the row count."""
     aggs = [F.count(F.lit(1)).alias("_n")] + [F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(features)]
     row = train.agg(*aggs).first()
     spread = [(row[f"s{i}"] or 0.0, i) for i in range(len(features))]
     spread.sort(key=lambda e: (-e[0], e[1]))
-    return [i for _, i in spread[:PIVOTS]], row["_n"]
-
-
-def _edges(train: DataFrame, features: Sequence[str], pivots: list[int], n: int) -> list[list[float]]:
-    """Inner cell edges per pivot feature (strictly increasing)."""
-    slices = max(1, int(round((max(n, 1) / TARGET_CELL_ROWS) ** (1.0 / len(pivots)))))
-    if slices == 1:
+    top = spread[:PIVOTS]
+    return [i for _, i in top], [s for s, _ in top], row["_n"]
+
+
+def _slices(n: int, spreads: list[float]) -> list[int]:
+    """Slices per grid feature: about n / TARGET_CELL_ROWS cells, split in
+    proportion to each feature's spread so cells are roughly square in
+    distance units (the distance is Euclidean in raw units)."""
+    cells = max(1.0, n / TARGET_CELL_ROWS)
+    positive = [max(s, 1e-12) for s in spreads]
+    geo = math.prod(positive) ** (1.0 / len(positive))
+    base = cells ** (1.0 / len(positive))
+    return [max(1, min(int(cells), int(round(base * s / geo)))) for s in positive]
+
+
+def _edges(train: DataFrame, features: Sequence[str], pivots: list[int], slices: list[int]) -> list[list[float]]:
+    """Inner equi-depth cell edges per grid feature (strictly increasing)."""
+    aggs = []
+    for j, (p, m) in enumerate(zip(pivots, slices, strict=True)):
+        if m > 1:
+            probs = F.array(*[F.lit(i / m) for i in range(1, m)])
+            aggs.append(F.percentile_approx(features[p], probs, QUANTILE_ACCURACY).alias(f"e{j}"))
+    if not aggs:
         return [[] for _ in pivots]
-    probs = F.array(*[F.lit(i / slices) for i in range(1, slices)])
-    row = train.agg(
-        *[F.percentile_approx(features[p], probs, QUANTILE_ACCURACY).alias(f"e{j}") for j, p in enumerate(pivots)]
-    ).first()
+    row = train.agg(*aggs).first().asDict()
     out = []
     for j in range(len(pivots)):
-        vals = sorted(set(v for v in (row[f"e{j}"] or []) if v is not None and math.isfinite(v)))
-        out.append(vals)
+        vals = row.get(f"e{j}") or []
+        out.append(sorted(set(v for v in vals if v is not None and math.isfinite(v))))
     return out
 
 
@@ -77,14 +92,14 @@ def _distance_sql(d: int, a: str = "q", b: str = "t") -> str:
     return f"sqrt({terms})"
 
 
-def _gap_sql(value: str, cell: str, edges: list[float], radius: int) -> str:
-    """Distance from the query coordinate to the nearest face of the searched block."""
+def _gap_sql(value: str, lo: str, hi: str, edges: list[float]) -> str:
+    """Distance from the query coordinate to the nearest face of cells lo..hi."""
     if not edges:
         return "CAST('Infinity' AS DOUBLE)"
     arr = "array(" + ", ".join(f"{e!r}D" for e in edges) + ")"
     m = len(edges)
-    lower = f"CASE WHEN {cell} - {radius} >= 1 THEN {value} - element_at({arr}, {cell} - {radius}) ELSE CAST('Infinity' AS DOUBLE) END"
-    upper = f"CASE WHEN {cell} + {radius} + 1 <= {m} THEN element_at({arr}, {cell} + {radius} + 1) - {value} ELSE CAST('Infinity' AS DOUBLE) END"
+    lower = f"CASE WHEN {lo} >= 1 THEN {value} - element_at({arr}, {lo}) ELSE CAST('Infinity' AS DOUBLE) END"
+    upper = f"CASE WHEN {hi} + 1 <= {m} THEN element_at({arr}, {hi} + 1) - {value} ELSE CAST('Infinity' AS DOUBLE) END"
     return f"least({lower}, {upper})"
 
 
@@ -99,20 +114,26 @@ def exact_knn(
     exclude: str | None = None,
     max_rounds: int | None = None,
 ) -> DataFrame:
-    """(query_id, rank, neighbor_id, distance, neighbor_label) for the k nearest.
-
-    ``exclude`` names a column present in both frames; training rows with the
-    same value as the query are not its neighbours (cross-validation folds).
-    ``max_rounds`` stops widening early and returns approximate neighbours.
+    """(qid, rank, tid, distance, tlabel) for the k nearest training rows of each query.
+
+    Round 1 searches the query's cell and its neighbours. A query whose k-th
+    distance D is not provably final is searched again over every cell that
+    meets the box [q - D, q + D] in the two grid features: all rows within
+    D lie inside, so that round is exact. Queries that found fewer than k
+    rows widen their box by doubling until the grid is covered.
+    ``exclude`` names a column in both frames; training rows sharing the
+    query's value are skipped (cross-validation folds). ``max_rounds``
+    stops early and returns approximate neighbours.
     """
     d = len(features)
     tcols = [F.col(train_key).alias("tid"), F.col(train_label).alias("tlabel")]
     tcols += [F.col(f).cast("double").alias(f"t{i}") for i, f in enumerate(features)]
     if exclude:
         tcols.append(F.col(exclude).alias("texcl"))
-    t = materialize(train.select(*tcols))
-    pivots, n = _pivots(t.select(*[F.col(f"t{i}").alias(f) for i, f in enumerate(features)]), features)
-    edges = _edges(t.select(*[F.col(f"t{i}").alias(f) for i, f in enumerate(features)]), features, pivots, n)
+    t = train.select(*tcols)
+    plain = t.select(*[F.col(f"t{i}").alias(f) for i, f in enumerate(features)])
+    pivots, spreads, n = _pivots(plain, features)
+    edges = _edges(plain, features, pivots, _slices(n, spreads))
     t = materialize(_with_cells(t, [f"t{p}" for p in pivots], edges, "tc"))
 
     qcols = [F.col(query_key).alias("qid")] + [F.col(f).cast("double").alias(f"q{i}") for i, f in enumerate(features)]
@@ -121,19 +142,24 @@ def exact_knn(
     q = materialize(_with_cells(queries.select(*qcols), [f"q{p}" for p in pivots], edges, "qc"))
 
     sizes = [len(e) + 1 for e in edges]
-    radius, rounds, results = 1, 0, []
+    dims = range(len(sizes))
     pending = q
+    for j, s in enumerate(sizes):
+        pending = pending.withColumn(f"lo{j}", F.greatest(F.col(f"qc{j}") - 1, F.lit(0))).withColumn(
+            f"hi{j}", F.least(F.col(f"qc{j}") + 1, F.lit(s - 1))
+        )
+    rounds, results = 0, []
     while True:
         rounds += 1
-        covers = all(radius >= s for s in sizes)
-        last = covers or (max_rounds is not None and rounds >= max_rounds)
+        last = max_rounds is not None and rounds >= max_rounds
         expanded = pending
-        for j, s in enumerate(sizes):
-            lo = F.greatest(F.col(f"qc{j}") - radius, F.lit(0))
-            hi = F.least(F.col(f"qc{j}") + radius, F.lit(s - 1))
-            expanded = expanded.withColumn(f"nc{j}", F.explode(F.sequence(lo, hi)))
-        cond = [F.col(f"nc{j}") == F.col(f"tc{j}") for j in range(len(sizes))]
-        pairs = expanded.join(t, cond[0] if len(cond) == 1 else cond[0] & cond[1], "inner")
+        for j in dims:
+            expanded = expanded.withColumn(f"nc{j}", F.explode(F.sequence(F.col(f"lo{j}"), F.col(f"hi{j}"))))
+        cond = F.col("nc0") == F.col("tc0")
+        for j in dims:
+            if j:
+                cond = cond & (F.col(f"nc{j}") == F.col(f"tc{j}"))
+        pairs = expanded.join(t, cond, "inner")
         if exclude:
             pairs = pairs.where(~F.col("qexcl").eqNullSafe(F.col("texcl")))
         pairs = pairs.select("qid", "tid", "tlabel", F.expr(_distance_sql(d)).alias("distance"))
@@ -143,27 +169,53 @@ def exact_knn(
             results.append(top)
             break
         top = materialize(top)
-        gaps = [_gap_sql(f"q{p}", f"qc{j}", edges[j], radius) for j, p in enumerate(pivots)]
-        bound = pending.select("qid", F.expr(f"least({', '.join(gaps)})").alias("_bound"))
+        gaps = [_gap_sql(f"q{p}", f"lo{j}", f"hi{j}", edges[j]) for j, p in enumerate(pivots)]
         summary = top.groupBy("qid").agg(F.count(F.lit(1)).alias("_cnt"), F.max("distance").alias("_kth"))
-        status = bound.join(summary, "qid", "left").withColumn(
-            "_final",
-            F.col("_bound").isin(INF) | ((F.coalesce(F.col("_cnt"), F.lit(0)) >= k) & (F.col("_kth") < F.col("_bound"))),
+        status = pending.withColumn("_bound", F.expr(f"least({', '.join(gaps)})")).join(summary, "qid", "left")
+        full = F.coalesce(F.col("_cnt"), F.lit(0)) >= k
+        status = status.withColumn(
+            "_final", F.col("_bound").isin(INF) | (full & (F.col("_kth") < F.col("_bound")))
         )
-        status = materialize(status.select("qid", "_final"))
-        done_ids = status.where(F.col("_final")).select("qid")
-        results.append(top.join(done_ids, "qid", "left_semi"))
-        left = status.where(~F.col("_final")).select("qid")
+        status = materialize(status)
+        results.append(top.join(status.where(F.col("_final")).select("qid"), "qid", "left_semi"))
+        left = status.where(~F.col("_final"))
         if left.limit(1).count() == 0:
             break
-        pending = materialize(pending.join(left, "qid", "left_semi"))
-        radius = 2 * radius + 1
+        # Next box: radius just above the k-th distance found (exact), or
+        # twice the current box where fewer than k rows were found.
+        extent = None
+        for j, p in enumerate(pivots):
+            e = _extent_sql(f"q{p}", f"lo{j}", f"hi{j}", edges[j])
+            extent = e if extent is None else f"greatest({extent}, {e})"
+        radius = F.when(full, F.col("_kth") * F.lit(1.0 + 1e-9) + F.lit(1e-9)).otherwise(F.expr(f"2 * {extent}"))
+        nxt = left.withColumn("_r", radius)
+        lows = [f"q{p}" for p in pivots]
+        nxt = nxt.select(
+            "qid", *[f"q{i}" for i in range(d)], *(["qexcl"] if exclude else []), *[f"qc{j}" for j in dims],
+            *[(F.col(c) - F.col("_r")).alias(f"_lo{j}") for j, c in enumerate(lows)],
+            *[(F.col(c) + F.col("_r")).alias(f"_hi{j}") for j, c in enumerate(lows)],
+        )
+        nxt = _with_cells(nxt, [f"_lo{j}" for j in dims], edges, "lo")
+        nxt = _with_cells(nxt, [f"_hi{j}" for j in dims], edges, "hi")
+        pending = materialize(nxt.drop(*[f"_lo{j}" for j in dims], *[f"_hi{j}" for j in dims]))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
     return out.select("qid", F.col("rank").cast("int"), "tid", "distance", "tlabel")
 
 
+def _extent_sql(value: str, lo: str, hi: str, edges: list[float]) -> str:
+    """Half-size of the searched block around the query in one grid feature (finite part)."""
+    if not edges:
+        return "0D"
+    arr = "array(" + ", ".join(f"{e!r}D" for e in edges) + ")"
+    m = len(edges)
+    lower = f"CASE WHEN {lo} >= 1 THEN {value} - element_at({arr}, {lo}) ELSE 0D END"
+    upper = f"CASE WHEN {hi} + 1 <= {m} THEN element_at({arr}, {hi} + 1) - {value} ELSE 0D END"
+    span = f"(element_at({arr}, {m}) - element_at({arr}, 1))"
+    return f"greatest({lower}, {upper}, {span} / {2 * max(m, 1)}, 1e-9D)"
+
+
 def majority_vote(neighbors: DataFrame, k: int | None = None) -> DataFrame:
     """(qid, prediction): most frequent label; ties to the label met first in rank order."""
     nb = neighbors if k is None else neighbors.where(F.col("rank") <= k)
