@@ -74,17 +74,20 @@ def _edges(train: DataFrame, features: Sequence[str], pivots: list[int], slices:
 
 def _with_cells(df: DataFrame, cols: Sequence[str], edges: list[list[float]], prefix: str) -> DataFrame:
     """Adds integer cell ids ``{prefix}0``, ``{prefix}1`` (edge e belongs to the cell above it)."""
-    splits = [[-INF, *e, INF] for e in edges]
-    b = Bucketizer(
-        splitsArray=splits,
-        inputCols=list(cols),
-        outputCols=[f"{prefix}{j}_f" for j in range(len(cols))],
-        handleInvalid="keep",
-    )
-    out = b.transform(df)
+    cut = [j for j, e in enumerate(edges) if e]
+    out = df
+    if cut:
+        b = Bucketizer(
+            splitsArray=[[-INF, *edges[j], INF] for j in cut],
+            inputCols=[cols[j] for j in cut],
+            outputCols=[f"{prefix}{j}_f" for j in cut],
+            handleInvalid="keep",
+        )
+        out = b.transform(out)
     for j in range(len(cols)):
-        out = out.withColumn(f"{prefix}{j}", F.col(f"{prefix}{j}_f").cast("int")).drop(f"{prefix}{j}_f")
-    return out
+        cell = F.col(f"{prefix}{j}_f").cast("int") if j in cut else F.lit(0)
+        out = out.withColumn(f"{prefix}{j}", cell)
+    return out.drop(*[f"{prefix}{j}_f" for j in cut])
 
 
 def _distance_sql(d: int, a: str = "q", b: str = "t") -> str:
