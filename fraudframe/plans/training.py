@@ -11,6 +11,7 @@ small tables in a fresh run folder under the shared checkpoint folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import uuid
 from contextlib import contextmanager
 
 import numpy as np
@@ -257,10 +258,15 @@ def signed_file_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trace_frame(spark, state.trace)
 
 
-RESUME_SCHEMA = "iteration int, loss double, grad_norm double, step double, beta array<double>"
+RESUME_SCHEMA = (
+    "iteration int, loss double, grad_norm double, step double, beta array<double>, "
+    "loss_after double, grad_after array<double>, n long"
+)
 
 
-def resume_logistic_fit(spark: SparkSession, data_dir: str, stop_after: int | None = None) -> DataFrame:
+def resume_logistic_fit(
+    spark: SparkSession, data_dir: str, stop_after: int | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Gradient-descent fit that persists beta and the trace after every iteration.
 
     State lives in a folder keyed by the input path and a digest of the
@@ -268,11 +274,12 @@ def resume_logistic_fit(spark: SparkSession, data_dir: str, stop_after: int | No
     rerun (after a crash, or after ``stop_after`` iterations on purpose)
     reads the last completed iteration and continues from its beta, so the
     rows returned never depend on whether or where the run was interrupted.
+    ``state_dir`` overrides the state folder.
     """
     rows = _split_rows(spark, data_dir).where(F.col("split") == "train")
     digest = rows.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("txn_id")).alias("h")).first()
     key = fingerprint(data_dir, digest["n"], digest["h"], "max_iter=40", "eps=0.01")
-    state_dir = job_folder(spark, "resume_logistic_fit", key)
+    state_dir = state_dir or job_folder(spark, "resume_logistic_fit", key)
 
     done = _read_iterations(spark, state_dir)
     spec = descent.FitSpec(0, 0, 0.0, 40, 0.01)
@@ -281,12 +288,22 @@ def resume_logistic_fit(spark: SparkSession, data_dir: str, stop_after: int | No
         last = done[-1]
         st = descent.FitState(spec, np.array(last["beta"], dtype=float), k=last["iteration"] + 1)
         st.trace = [(r["iteration"], r["loss"], r["grad_norm"], r["step"]) for r in done]
+        # Restore the loss and gradient computed with the step, so the run
+        # continues bit for bit as if it had never stopped.
+        st.loss = last["loss_after"]
+        st.grad = np.array(last["grad_after"], dtype=float)
+        st.n = last["n"]
         start = {0: st}
 
     def persist(s: descent.FitState) -> None:
         k, loss, gnorm, step = s.trace[-1]
-        rec = [(int(k), float(loss), float(gnorm), float(step), [float(b) for b in s.beta])]
-        path = f"{state_dir}/iteration={k:05d}/attempt={fingerprint(k, np.random.random())}"
+        rec = [
+            (
+                int(k), float(loss), float(gnorm), float(step), [float(b) for b in s.beta],
+                float(s.loss), [float(g) for g in s.grad], int(s.n),
+            )
+        ]
+        path = f"{state_dir}/iteration={k:05d}/attempt={uuid.uuid4().hex}"
         spark.createDataFrame(rec, RESUME_SCHEMA).drop("iteration").coalesce(1).write.parquet(path)
         if stop_after is not None and s.k >= stop_after:
             raise _Stopped()
