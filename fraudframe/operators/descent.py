@@ -91,6 +91,8 @@ def _models_frame(spark: SparkSession, rows: Sequence[ModelRow], d: int, n_steps
 
 
 def _joined(data: DataFrame, models: DataFrame) -> DataFrame:
+    # The models frame is built on the driver from one row per active model,
+    # so its size is known and bounded by the number of fits.
     return data.join(F.broadcast(models), "_grp", "inner")
 
 

@@ -17,6 +17,8 @@ from fraudframe.session import broadcast_if_small
 
 # Distinct class values allowed in a confusion matrix grid.
 MAX_CLASSES = 1_000
+# Groups (e.g. scorers) whose per-group statistics are broadcast.
+MAX_GROUPS = 100_000
 # Score buckets for distributed running totals over distinct scores.
 ROC_BUCKETS = 4096
 
@@ -169,7 +171,7 @@ def running_totals_desc(points: DataFrame, by: Sequence[str], score: str, bucket
     width = F.col("_hi") - F.col("_lo")
     frac = F.when(width > 0, (F.col("_hi") - F.col(score)) / width).otherwise(F.lit(0.0))
     bucket = F.least(F.floor(frac * buckets), F.lit(buckets - 1)).cast("int")
-    with_b = points.join(F.broadcast(lim), list(by), "inner").withColumn("_bk", bucket).drop("_lo", "_hi")
+    with_b = points.join(broadcast_if_small(lim, MAX_GROUPS), list(by), "inner").withColumn("_bk", bucket).drop("_lo", "_hi")
     totals = with_b.groupBy(*by, "_bk").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     before = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -194,7 +196,7 @@ def roc_curve(rows: DataFrame, by: Sequence[str], score: str = "score", label: s
     """(by..., threshold, fpr, tpr): one point per distinct score plus the origin."""
     points = score_points(rows, by, score, label)
     totals = points.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    cum = running_totals_desc(points, by, score).join(F.broadcast(totals), list(by), "inner")
+    cum = running_totals_desc(points, by, score).join(broadcast_if_small(totals, MAX_GROUPS), list(by), "inner")
     curve = cum.select(
         *by,
         F.col(score).alias("threshold"),
@@ -236,7 +238,7 @@ def binned_roc_auc(rows: DataFrame, by: Sequence[str], score: str = "score", lab
     frac = F.when(width > 0, (F.col(score) - F.col("_lo")) / width).otherwise(F.lit(0.0))
     b = F.least(F.floor(frac * bins), F.lit(bins - 1)).cast("int")
     counts = (
-        rows.join(F.broadcast(lim), list(by), "inner")
+        rows.join(broadcast_if_small(lim, MAX_GROUPS), list(by), "inner")
         .withColumn("_bin", b)
         .groupBy(*by, "_bin")
         .agg(F.count_if(pos).alias("pos"), F.count_if(~pos).alias("neg"))
