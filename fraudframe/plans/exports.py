@@ -159,3 +159,20 @@ good AS (SELECT * FROM t WHERE file_name NOT IN
 SELECT file_name, (i - 1)::INTEGER AS feature_idx, v[i] AS coefficient
 FROM good, range(1, len(v) + 1) r(i)
 """
+
+_HEADER_NAMES = ["Time"] + [f"V{i}" for i in range(1, 29)] + ["Amount", "Class"]
+_BY_NAME = ", ".join(
+    f"v[list_position(hdr, '{n}')] AS {out}" for n, out in zip(_HEADER_NAMES, [*FEATURES, "label"])
+)
+SCAN_CSV_INFERRED_SQL = f"""
+WITH {_PARSED},
+h AS (SELECT file_name, list_transform(string_split(regexp_replace(line, '\\r$', ''), ','),
+                                       lambda x: {_CLEAN}) AS hdr
+      FROM raw_lines WHERE line_no = 1),
+b AS (SELECT q.line_id, q.v, h.hdr FROM q JOIN h USING (file_name)
+      WHERE ((starts_with(file_name, 'cc_export_') AND NOT starts_with(file_name, 'cc_export_nohdr_'))
+             OR starts_with(file_name, 'cc_bare_'))
+        AND line_no <> 1 AND NOT {_BLANK} AND ok),
+n AS (SELECT line_id, {_BY_NAME} FROM b)
+SELECT * FROM n WHERE {" AND ".join(f"{c} IS NOT NULL" for c in [*FEATURES, "label"])}
+"""
