@@ -31,6 +31,8 @@ from fraudframe.session import materialize
 PIVOTS = 2
 TARGET_CELL_ROWS = 32
 QUANTILE_ACCURACY = 10_000
+# Upper bound on slices per grid feature; cell faces are broadcast tables of this size.
+MAX_SLICES = 65_536
 INF = float("inf")
 
 
@@ -52,7 +54,7 @@ def _slices(n: int, spreads: list[float]) -> list[int]:
     positive = [max(s, 1e-12) for s in spreads]
     geo = math.prod(positive) ** (1.0 / len(positive))
     base = cells ** (1.0 / len(positive))
-    return [max(1, min(int(cells), int(round(base * s / geo)))) for s in positive]
+    return [max(1, min(int(cells), MAX_SLICES, int(round(base * s / geo)))) for s in positive]
 
 
 def _edges(train: DataFrame, features: Sequence[str], pivots: list[int], slices: list[int]) -> list[list[float]]:
@@ -61,7 +63,8 @@ def _edges(train: DataFrame, features: Sequence[str], pivots: list[int], slices:
     for j, (p, m) in enumerate(zip(pivots, slices, strict=True)):
         if m > 1:
             probs = F.array(*[F.lit(i / m) for i in range(1, m)])
-            aggs.append(F.percentile_approx(features[p], probs, QUANTILE_ACCURACY).alias(f"e{j}"))
+            accuracy = max(QUANTILE_ACCURACY, 8 * m)
+            aggs.append(F.percentile_approx(features[p], probs, accuracy).alias(f"e{j}"))
     if not aggs:
         return [[] for _ in pivots]
     row = train.agg(*aggs).first().asDict()
@@ -95,15 +98,22 @@ def _distance_sql(d: int, a: str = "q", b: str = "t") -> str:
     return f"sqrt({terms})"
 
 
-def _gap_sql(value: str, lo: str, hi: str, edges: list[float]) -> str:
-    """Distance from the query coordinate to the nearest face of cells lo..hi."""
-    if not edges:
-        return "CAST('Infinity' AS DOUBLE)"
-    arr = "array(" + ", ".join(f"{e!r}D" for e in edges) + ")"
-    m = len(edges)
-    lower = f"CASE WHEN {lo} >= 1 THEN {value} - element_at({arr}, {lo}) ELSE CAST('Infinity' AS DOUBLE) END"
-    upper = f"CASE WHEN {hi} + 1 <= {m} THEN element_at({arr}, {hi} + 1) - {value} ELSE CAST('Infinity' AS DOUBLE) END"
-    return f"least({lower}, {upper})"
+def _faces(spark, edges: list[float], prefix: str) -> DataFrame:
+    """(cell, lower face, upper face) of every cell of one grid feature; open ends are infinite."""
+    bounds = [-INF, *edges, INF]
+    rows = [(c, bounds[c], bounds[c + 1]) for c in range(len(bounds) - 1)]
+    return spark.createDataFrame(rows, f"{prefix}_cell int, {prefix}_low double, {prefix}_high double")
+
+
+def _with_faces(df: DataFrame, faces: list[DataFrame], dims) -> DataFrame:
+    """Adds the outer faces of the searched block: lower face of cell lo_j, upper face of hi_j."""
+    out = df
+    for j in dims:
+        f = faces[j]
+        low = f.select(F.col(f"f{j}_cell").alias(f"lo{j}"), F.col(f"f{j}_low").alias(f"_face_lo{j}"))
+        high = f.select(F.col(f"f{j}_cell").alias(f"hi{j}"), F.col(f"f{j}_high").alias(f"_face_hi{j}"))
+        out = out.join(F.broadcast(low), f"lo{j}", "left").join(F.broadcast(high), f"hi{j}", "left")
+    return out
 
 
 def exact_knn(
@@ -146,6 +156,8 @@ def exact_knn(
 
     sizes = [len(e) + 1 for e in edges]
     dims = range(len(sizes))
+    # One row per cell and feature (at most MAX_SLICES), so broadcasting is bounded.
+    faces = [_faces(train.sparkSession, edges[j], f"f{j}") for j in dims]
     pending = q
     for j, s in enumerate(sizes):
         pending = pending.withColumn(f"lo{j}", F.greatest(F.col(f"qc{j}") - 1, F.lit(0))).withColumn(
@@ -172,9 +184,12 @@ def exact_knn(
             results.append(top)
             break
         top = materialize(top)
-        gaps = [_gap_sql(f"q{p}", f"lo{j}", f"hi{j}", edges[j]) for j, p in enumerate(pivots)]
+        bounded = _with_faces(pending, faces, dims)
+        gaps = []
+        for j, p in enumerate(pivots):
+            gaps += [F.col(f"q{p}") - F.col(f"_face_lo{j}"), F.col(f"_face_hi{j}") - F.col(f"q{p}")]
         summary = top.groupBy("qid").agg(F.count(F.lit(1)).alias("_cnt"), F.max("distance").alias("_kth"))
-        status = pending.withColumn("_bound", F.expr(f"least({', '.join(gaps)})")).join(summary, "qid", "left")
+        status = bounded.withColumn("_bound", F.least(*gaps)).join(summary, "qid", "left")
         full = F.coalesce(F.col("_cnt"), F.lit(0)) >= k
         status = status.withColumn(
             "_final", F.col("_bound").isin(INF) | (full & (F.col("_kth") < F.col("_bound")))
@@ -186,11 +201,10 @@ def exact_knn(
             break
         # Next box: radius just above the k-th distance found (exact), or
         # twice the current box where fewer than k rows were found.
-        extent = None
-        for j, p in enumerate(pivots):
-            e = _extent_sql(f"q{p}", f"lo{j}", f"hi{j}", edges[j])
-            extent = e if extent is None else f"greatest({extent}, {e})"
-        radius = F.when(full, F.col("_kth") * F.lit(1.0 + 1e-9) + F.lit(1e-9)).otherwise(F.expr(f"2 * {extent}"))
+        finite = [F.when(F.abs(g) < F.lit(INF), g).otherwise(F.lit(0.0)) for g in gaps]
+        spans = [F.lit((e[-1] - e[0]) / (2 * len(e)) if e else 0.0) for e in edges]
+        extent = F.greatest(*finite, *spans, F.lit(1e-9))
+        radius = F.when(full, F.col("_kth") * F.lit(1.0 + 1e-9) + F.lit(1e-9)).otherwise(F.lit(2.0) * extent)
         nxt = left.withColumn("_r", radius)
         lows = [f"q{p}" for p in pivots]
         nxt = nxt.select(
@@ -207,18 +221,6 @@ def exact_knn(
     return out.select("qid", F.col("rank").cast("int"), "tid", "distance", "tlabel")
 
 
-def _extent_sql(value: str, lo: str, hi: str, edges: list[float]) -> str:
-    """Half-size of the searched block around the query in one grid feature (finite part)."""
-    if not edges:
-        return "0D"
-    arr = "array(" + ", ".join(f"{e!r}D" for e in edges) + ")"
-    m = len(edges)
-    lower = f"CASE WHEN {lo} >= 1 THEN {value} - element_at({arr}, {lo}) ELSE 0D END"
-    upper = f"CASE WHEN {hi} + 1 <= {m} THEN element_at({arr}, {hi} + 1) - {value} ELSE 0D END"
-    span = f"(element_at({arr}, {m}) - element_at({arr}, 1))"
-    return f"greatest({lower}, {upper}, {span} / {2 * max(m, 1)}, 1e-9D)"
-
-
 def majority_vote(neighbors: DataFrame, k: int | None = None) -> DataFrame:
     """(qid, prediction): most frequent label; ties to the label met first in rank order."""
     nb = neighbors if k is None else neighbors.where(F.col("rank") <= k)
