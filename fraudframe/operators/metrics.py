@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudframe.session import broadcast_if_small
+from fraudframe.session import broadcast_if_small, materialize
 
 # Distinct class values allowed in a confusion matrix grid.
 MAX_CLASSES = 1_000
@@ -194,7 +194,7 @@ def running_totals_desc(points: DataFrame, by: Sequence[str], score: str, bucket
 
 def roc_curve(rows: DataFrame, by: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
     """(by..., threshold, fpr, tpr): one point per distinct score plus the origin."""
-    points = score_points(rows, by, score, label)
+    points = materialize(score_points(rows, by, score, label))
     totals = points.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     cum = running_totals_desc(points, by, score).join(broadcast_if_small(totals, MAX_GROUPS), list(by), "inner")
     curve = cum.select(
@@ -214,7 +214,7 @@ def roc_curve(rows: DataFrame, by: Sequence[str], score: str = "score", label: s
 
 def roc_auc(rows: DataFrame, by: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
     """Exact trapezoid area: P(positive outscores negative), ties counting half."""
-    points = score_points(rows, by, score, label)
+    points = materialize(score_points(rows, by, score, label))
     cum = running_totals_desc(points, by, score)
     # Each distinct score adds neg_s * (positives strictly above + pos_s / 2).
     contrib = F.col("neg") * (F.col("cum_pos") - F.col("pos") + F.col("pos") / F.lit(2.0))
@@ -233,10 +233,11 @@ def binned_roc_auc(rows: DataFrame, by: Sequence[str], score: str = "score", lab
     holds one distinct score.
     """
     pos = F.col(label) == 1.0
-    lim = rows.groupBy(*by).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
     width = F.col("_hi") - F.col("_lo")
     frac = F.when(width > 0, (F.col(score) - F.col("_lo")) / width).otherwise(F.lit(0.0))
     b = F.least(F.floor(frac * bins), F.lit(bins - 1)).cast("int")
+    rows = materialize(rows.select(*by, score, label))
+    lim = rows.groupBy(*by).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
     counts = (
         rows.join(broadcast_if_small(lim, MAX_GROUPS), list(by), "inner")
         .withColumn("_bin", b)
