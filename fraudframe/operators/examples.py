@@ -99,7 +99,7 @@ def signed_labels(txns: DataFrame) -> DataFrame:
 
 
 def class_weight_table(examples: DataFrame) -> DataFrame:
-    """Rows per class with the fixed reference weight and the balanced weight.
+    """Rows per class with the fixed class weight and the balanced weight.
 
     Balanced weight = N / (C * n_class). The aggregation leaves one row per
     class, so the totals over it are a window over a few rows.

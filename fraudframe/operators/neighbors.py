@@ -129,7 +129,7 @@ def exact_knn(
 ) -> DataFrame:
     """(qid, rank, tid, distance, tlabel) for the k nearest training rows of each query.
 
-    Round 1 searches the query's cell and its neighbours. A query whose k-th
+    The first pass searches the query's cell and its neighbours. A query whose k-th
     distance D is not provably final is searched again over every cell that
     meets the box [q - D, q + D] in the two grid features: all rows within
     D lie inside, so that round is exact. Queries that found fewer than k

@@ -93,7 +93,7 @@ def write_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
-# DuckDB reference SQL for the jobs above (the tests compare against these).
+# DuckDB SQL stating the expected result of each job above (the tests compare against it).
 
 _FEATURE_VALUES = ", ".join(f"v[{i + 1}] AS {f}" for i, f in enumerate(FEATURES))
 _CLEAN = "trim(replace(x, ' ', ''), '\"')"

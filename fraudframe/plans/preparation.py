@@ -172,7 +172,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaling.quantiles(usable_transactions(spark, data_dir), probs, FEATURES)
 
 
-# DuckDB reference SQL for the jobs above (the tests compare against these).
+# DuckDB SQL stating the expected result of each job above (the tests compare against it).
 
 _U1234 = keyed_uniform_sql(1234, "txn_id")
 

@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL that the tests compare jobs against.
+"""Shared pieces of the DuckDB SQL that states expected job results for the tests.
 
 The tables are registered as views under their own names (``card_txn``,
 ``txn_score``, ``raw_lines``, ``model_coef``, ``tuning_grid``).

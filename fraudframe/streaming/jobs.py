@@ -127,7 +127,7 @@ def stream_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ).dropDuplicates(["scorer"])
 
 
-# DuckDB reference SQL: the stream's final result equals this batch query.
+# DuckDB SQL stating the expected result: the stream ends equal to this batch query.
 
 _VALID_FEATURES = " AND ".join(f"{f} IS NOT NULL AND {not_nan_sql(f)}" for f in FEATURES)
 STREAM_SCORE_TRANSACTIONS_SQL = f"""
