@@ -33,6 +33,10 @@ TARGET_CELL_ROWS = 32
 QUANTILE_ACCURACY = 10_000
 # Upper bound on slices per grid feature; cell faces are broadcast tables of this size.
 MAX_SLICES = 65_536
+# A cell with more training rows than this many times the target is hot.
+HOT_FACTOR = 16
+# Hot cells handled per search (their ids are broadcast).
+MAX_HOT_CELLS = 100_000
 INF = float("inf")
 
 
@@ -93,6 +97,30 @@ def _with_cells(df: DataFrame, cols: Sequence[str], edges: list[list[float]], pr
     return out.drop(*[f"{prefix}{j}_f" for j in cut])
 
 
+def _prune_hot_cells(t: DataFrame, d: int, k: int, n_dims: int, excluding: bool) -> DataFrame:
+    """Drop training rows that can never be among any query's k nearest.
+
+    Equi-depth edges cannot split a mass of identical feature vectors, so
+    such a mass makes a hot cell. Identical vectors are equally far from
+    every query and ties go to the lower key, so only the k lowest keys of
+    each identical vector (per excluded group) can be neighbours. The
+    pruning runs only on rows of hot cells, found from per-cell counts.
+    """
+    cells = [f"tc{j}" for j in range(n_dims)]
+    limit = HOT_FACTOR * TARGET_CELL_ROWS
+    hot = t.groupBy(*cells).count().where(F.col("count") > limit).select(*cells).limit(MAX_HOT_CELLS + 1)
+    hot = materialize(hot)
+    if hot.count() == 0:
+        return t
+    hot = F.broadcast(hot)
+    same = [*cells, *[f"t{i}" for i in range(d)], *(["texcl"] if excluding else [])]
+    ranked = t.join(hot, cells, "left_semi").withColumn(
+        "_copy", F.row_number().over(Window.partitionBy(*same).orderBy("tid"))
+    )
+    kept = ranked.where(F.col("_copy") <= k).drop("_copy")
+    return materialize(t.join(hot, cells, "left_anti").unionByName(kept))
+
+
 def _distance_sql(d: int, a: str = "q", b: str = "t") -> str:
     terms = " + ".join(f"({a}{i} - {b}{i}) * ({a}{i} - {b}{i})" for i in range(d))
     return f"sqrt({terms})"
@@ -148,6 +176,7 @@ def exact_knn(
     pivots, spreads, n = _pivots(plain, features)
     edges = _edges(plain, features, pivots, _slices(n, spreads))
     t = materialize(_with_cells(t, [f"t{p}" for p in pivots], edges, "tc"))
+    t = _prune_hot_cells(t, d, k, len(pivots), bool(exclude))
 
     qcols = [F.col(query_key).alias("qid")] + [F.col(f).cast("double").alias(f"q{i}") for i, f in enumerate(features)]
     if exclude:

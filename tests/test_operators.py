@@ -167,3 +167,16 @@ def test_rates_are_zero_without_denominators(spark):
     rows = spark.createDataFrame([("s", 1.0, 0.0), ("s", 0.0, 0.0)], "g string, label double, prediction double")
     r = metrics.rates(metrics.confusion_counts(rows, ["g"])).first()
     assert (r["precision"], r["recall"], r["f1"]) == (0.0, 0.0, 0.0)
+
+
+def test_neighbours_survive_a_mass_of_identical_training_rows(spark):
+    # A third of the training rows share one vector; only the lowest keys can be neighbours.
+    same = [(i, 1.0, 1.0, 0.0) for i in range(1, 1201)]
+    spread = [(5000 + i, float(i % 40), float(i // 40), 1.0) for i in range(2400)]
+    train = spark.createDataFrame(same + spread, "txn_id long, a double, b double, class double")
+    query = spark.createDataFrame([(1, 1.0, 1.0), (2, 30.5, 20.5)], "txn_id long, a double, b double")
+    got = neighbors.exact_knn(train, query, ["a", "b"], 3).orderBy("qid", "rank").collect()
+    first = [r["tid"] for r in got if r["qid"] == 1]
+    assert first == [1, 2, 3]
+    second = [(r["tid"], r["distance"]) for r in got if r["qid"] == 2]
+    assert len(second) == 3 and all(dist == pytest.approx(math.sqrt(0.5)) for _, dist in second)
