@@ -7,7 +7,8 @@ group (hyperparameter candidates) and several groups may share the frame
 (cross-validation folds). Each pass joins the design with a tiny table of
 the active models' coefficients on ``_grp`` (broadcast, at most one row per
 model) and aggregates per model, so one scan serves every model and the
-generated code is identical from one iteration to the next.
+generated code is identical from one iteration to the next. Each pass is
+one SQL statement over temporary views, analysed once.
 
 Per iteration of logistic gradient descent one scan evaluates the loss and
 gradient of every active model at a whole block of backtracking candidates
@@ -22,6 +23,7 @@ the driver; the data never does.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -90,22 +92,39 @@ def _models_frame(spark: SparkSession, rows: Sequence[ModelRow], d: int, n_steps
     return spark.createDataFrame(data, ", ".join(schema))
 
 
-def _joined(data: DataFrame, models: DataFrame) -> DataFrame:
-    # The models frame is built on the driver from one row per active model,
-    # so its size is known and bounded by the number of fits.
-    return data.join(F.broadcast(models), "_grp", "inner")
+def _run_pass(spark: SparkSession, data: DataFrame, models: DataFrame, sql: str) -> list:
+    """Run one aggregation pass written as a single SQL statement.
+
+    ``sql`` names the design ``{design}`` and the models ``{models}``. One
+    statement is analysed once, where a chain of DataFrame calls would be
+    re-analysed at every step; passes run many times, so this matters.
+    """
+    tag = uuid.uuid4().hex
+    design_view, models_view = f"_design_{tag}", f"_models_{tag}"
+    data.createOrReplaceTempView(design_view)
+    models.createOrReplaceTempView(models_view)
+    try:
+        return spark.sql(sql.format(design=design_view, models=models_view)).collect()
+    finally:
+        spark.catalog.dropTempView(design_view)
+        spark.catalog.dropTempView(models_view)
+
+
+def _joined_sql(d: int, extra: str) -> str:
+    """Design rows joined with the broadcast models on their group, plus ``extra`` columns."""
+    xs = ", ".join(f"d.x{i}" for i in range(d))
+    return (
+        f"SELECT /*+ BROADCAST(m) */ m._key, d._y, d._w, {xs}, {extra} "
+        "FROM {design} d JOIN {models} m ON d._grp = m._grp"
+    )
 
 
-def margin_sql(d: int, coef_prefix: str = "b", intercept: str | None = "_c") -> str:
+def margin_sql(d: int, coef_prefix: str = "b", intercept: str | None = "_c", x_prefix: str = "x") -> str:
     """SQL text of sum_i x_i * coef_i (+ intercept), evaluated left to right."""
-    m = " + ".join(f"x{i} * {coef_prefix}{i}" for i in range(d))
+    m = " + ".join(f"{x_prefix}{i} * {coef_prefix}{i}" for i in range(d))
     return f"{m} + {intercept}" if intercept else m
 
 
-def margin(d: int, coef_prefix: str = "b", intercept: str | None = "_c") -> Column:
-    return F.expr(margin_sql(d, coef_prefix, intercept))
-
-
 SOFTPLUS_SQL = "(greatest({z}, 0D) + log1p(exp(-abs({z}))))"
 
 
@@ -128,22 +147,21 @@ def logistic_at_steps(
     per candidate, in candidate order.
     """
     k = max(len(r.steps) for r in rows)
-    j = _joined(data, _models_frame(spark, rows, d, k))
-    t_array = ", ".join(f"t{i}" for i in range(k))
-    j = j.selectExpr(
-        "_key",
-        "_y",
-        "_w",
-        *feature_names(d),
-        f"{margin_sql(d)} AS _m0",
-        f"{margin_sql(d, 'g', None)} AS _d",
-        f"posexplode(array({t_array})) AS (_j, _t)",
-    ).selectExpr("_key", "_j", "_y", "_w", *feature_names(d), "_m0 - _t * _d AS _m")
-    aggs = ["count(1) AS _n", f"sum(_w * {SOFTPLUS_SQL.format(z='(-_y * _m)')}) AS _loss"]
-    aggs += [f"sum(-_w * _y / (1D + exp(_y * _m)) * x{i}) AS _g{i}" for i in range(d)]
-    j = j.groupBy("_key", "_j").agg(*[F.expr(a) for a in aggs])
+    models = _models_frame(spark, rows, d, k)
+    steps = ", ".join(f"m.t{i}" for i in range(k))
+    inner = _joined_sql(
+        d,
+        f"{margin_sql(d, 'm.b', 'm._c', 'd.x')} AS _m0, {margin_sql(d, 'm.g', None, 'd.x')} AS _d, array({steps}) AS _ts",
+    )
+    xs = ", ".join(f"x{i}" for i in range(d))
+    grads = ", ".join(f"sum(-_w * _y / (1D + exp(_y * _m)) * x{i}) AS _g{i}" for i in range(d))
+    sql = (
+        f"SELECT _key, _j, count(1) AS _n, sum(_w * {SOFTPLUS_SQL.format(z='(-_y * _m)')}) AS _loss, {grads} "
+        f"FROM (SELECT _key, _j, _y, _w, {xs}, _m0 - _t * _d AS _m "
+        f"FROM ({inner}) LATERAL VIEW posexplode(_ts) e AS _j, _t) GROUP BY _key, _j"
+    )
     out: dict[int, list] = {}
-    for row in j.collect():
+    for row in _run_pass(spark, data, models, sql):
         grad = np.array([row[f"_g{i}"] for i in range(d)], dtype=float)
         out.setdefault(row["_key"], []).append((row["_j"], (row["_n"], float(row["_loss"]), grad)))
     return {key: [v for _, v in sorted(vals, key=lambda e: e[0])] for key, vals in out.items()}
@@ -292,12 +310,11 @@ def hinge_subgradient(
     spark: SparkSession, data: DataFrame, rows: Sequence[ModelRow], d: int
 ) -> dict[int, tuple[int, np.ndarray]]:
     """Per model: rows and sum over rows with y m < 1 of -y x (the hinge subgradient)."""
-    j = _joined(data, _models_frame(spark, rows, d)).selectExpr(
-        "_key", "_y", *feature_names(d), f"{margin_sql(d)} AS _m"
-    )
-    aggs = ["count(1) AS _n"] + [f"sum(CASE WHEN _y * _m < 1D THEN -_y * x{i} ELSE 0D END) AS _s{i}" for i in range(d)]
+    inner = _joined_sql(d, f"{margin_sql(d, 'm.b', 'm._c', 'd.x')} AS _m")
+    sums = ", ".join(f"sum(CASE WHEN _y * _m < 1D THEN -_y * x{i} ELSE 0D END) AS _s{i}" for i in range(d))
+    sql = f"SELECT _key, count(1) AS _n, {sums} FROM ({inner}) GROUP BY _key"
     out = {}
-    for row in j.groupBy("_key").agg(*[F.expr(a) for a in aggs]).collect():
+    for row in _run_pass(spark, data, _models_frame(spark, rows, d), sql):
         out[row["_key"]] = (row["_n"], np.array([row[f"_s{i}"] for i in range(d)], dtype=float))
     return out
 
@@ -344,16 +361,16 @@ def evaluate_linear(
     rows: Sequence[ModelRow],
     d: int,
     inclusive: bool = True,
-) -> DataFrame:
-    """Per model key: tp, fp, tn, fn of sign(beta.x + c) against y = +1 (lazy frame)."""
-    j = _joined(data, _models_frame(spark, rows, d)).withColumn("_m", margin(d))
-    pred = (F.col("_m") >= 0) if inclusive else (F.col("_m") > 0)
-    pos = F.col("_y") == 1.0
-    return j.groupBy("_key").agg(
-        F.count_if(pred & pos).alias("tp"),
-        F.count_if(pred & ~pos).alias("fp"),
-        F.count_if(~pred & ~pos).alias("tn"),
-        F.count_if(~pred & pos).alias("fn"),
-        F.sum(F.col("_w") * softplus(-F.col("_y") * F.col("_m"))).alias("loss"),
-        F.count(F.lit(1)).alias("n"),
+) -> list:
+    """Per model key: tp, fp, tn, fn of sign(beta.x + c) against y = +1, the
+    weighted logistic loss and the row count."""
+    inner = _joined_sql(d, f"{margin_sql(d, 'm.b', 'm._c', 'd.x')} AS _m")
+    pred = "_m >= 0" if inclusive else "_m > 0"
+    sql = (
+        "SELECT _key, "
+        f"count_if(({pred}) AND _y = 1D) AS tp, count_if(({pred}) AND _y <> 1D) AS fp, "
+        f"count_if(NOT ({pred}) AND _y <> 1D) AS tn, count_if(NOT ({pred}) AND _y = 1D) AS fn, "
+        f"sum(_w * {SOFTPLUS_SQL.format(z='(-_y * _m)')}) AS loss, count(1) AS n "
+        f"FROM ({inner}) GROUP BY _key"
     )
+    return _run_pass(spark, data, _models_frame(spark, rows, d), sql)

@@ -146,7 +146,7 @@ def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
     with cached(dz) as data:
         states = descent.fit_logistic(spark, data, specs, D)
         rows = [descent.ModelRow(s.spec.key, 1, s.beta) for s in states.values()]
-        ev = {r["_key"]: r for r in descent.evaluate_linear(spark, data, rows, D).collect()} if rows else {}
+        ev = {r["_key"]: r for r in descent.evaluate_linear(spark, data, rows, D)} if rows else {}
     out = []
     for s in states.values():
         r = ev.get(s.spec.key)
@@ -195,7 +195,7 @@ def cross_validated_logistic(spark: SparkSession, data_dir: str, k: int = 5) ->
         states = descent.fit_logistic(spark, data, specs, D)
     with cached(held_design) as held:
         rows = [descent.ModelRow(s.spec.key, s.spec.group, s.beta) for s in states.values()]
-        ev = {r["_key"]: r for r in descent.evaluate_linear(spark, held, rows, D).collect()} if rows else {}
+        ev = {r["_key"]: r for r in descent.evaluate_linear(spark, held, rows, D)} if rows else {}
     out = []
     for c in cands:
         accs = []
@@ -220,7 +220,7 @@ def _train_eval(spark: SparkSession, data_dir: str, weighted: bool, job: str) ->
     with cached(dz) as data:
         states = descent.fit_logistic(spark, data, [descent.FitSpec(0, 0, 0.0, 40, 0.01)], D)
         s = states[0]
-        ev = descent.evaluate_linear(spark, data, [descent.ModelRow(0, 1, s.beta)], D).collect()
+        ev = descent.evaluate_linear(spark, data, [descent.ModelRow(0, 1, s.beta)], D)
     _write_fit(spark, job, s.beta, FEATURES, s.trace)
     r = ev[0] if ev else None
     tp, fp, tn, fn, n = (r["tp"], r["fp"], r["tn"], r["fn"], r["n"]) if r else (0, 0, 0, 0, 0)
