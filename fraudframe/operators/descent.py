@@ -215,12 +215,20 @@ def search_steps(
     penalised gradient at the accepted point comes back with the step.
     """
     pending = {it[0]: it for it in items}
-    start = {key: 0 for key in pending}
+    # The loss is a sum of non-negative terms, so a step t with
+    # L(beta) - a t |g|^2 < 0 cannot pass; such candidates are counted as
+    # tried without scanning. For unscaled features this skips dozens.
+    start = {}
+    for key, (_, _, _, g, loss0, _) in pending.items():
+        gg, j = float(g @ g), 0
+        while j < MAX_TRIES and loss0 - ARMIJO * SHRINK**j * gg < 0:
+            j += 1
+        start[key] = j
     found: dict[int, StepResult] = {}
     while pending:
         # Block sizes come in a few fixed widths so the generated code of a
         # pass is reused across iterations instead of recompiled.
-        need = max([(block_hint or {}).get(key, 0) + 8 for key in pending] + [STEP_BLOCK])
+        need = max([(block_hint or {}).get(key, 0) - start[key] + 8 for key in pending] + [STEP_BLOCK])
         size = STEP_BLOCK
         while size < need and size < MAX_STEP_BLOCK:
             size *= 2
