@@ -327,6 +327,9 @@ def hinge_subgradient(
     return out
 
 
+SPECULATE = 16
+
+
 def fit_svm_subgradient(
     spark: SparkSession,
     data: DataFrame,
@@ -336,6 +339,7 @@ def fit_svm_subgradient(
     reg: float = 0.01,
     iterations: int = 100,
     tol: float = 0.001,
+    speculate: int = SPECULATE,
 ) -> dict[int, np.ndarray]:
     """Deterministic full-batch subgradient descent on mean hinge + reg/2 |beta|^2.
 
@@ -343,23 +347,66 @@ def fit_svm_subgradient(
     beta' = (1 - reg eta) beta - eta * mean subgradient; a model stops after
     the first step with |beta' - beta| < tol * max(|beta'|, 1).
     ``keys`` are (model key, data group).
+
+    The subgradient depends on beta only through the set of rows with
+    y m < 1. Each scan therefore evaluates the exact subgradient at up to
+    ``speculate`` future iterates, predicted by assuming that set does not
+    change; the prefix of predictions whose computed subgradient equals the
+    assumed one is exactly the sequential sequence, so several iterations
+    cost one scan once the set settles.
     """
-    beta = {k: np.zeros(d) for k, _ in keys}
     group = dict(keys)
+    beta = {k: np.zeros(d) for k, _ in keys}
+    known: dict[int, tuple[int, np.ndarray]] = {}
+    done_at = {k: 0 for k in beta}  # iterations completed
     active = set(beta)
-    for i in range(1, iterations + 1):
-        if not active:
-            break
-        eta = step / math.sqrt(i)
-        sub = hinge_subgradient(spark, data, [ModelRow(k, group[k], beta[k]) for k in active], d)
+    slots = max(1, speculate) + 1  # slot 0 re-evaluates the current beta as the reference
+    depth = {k: 2 for k in beta}  # predictions per scan, adapted to how many were accepted
+    while active:
+        chains: dict[int, list[np.ndarray]] = {}
+        rows = []
+        for k in active:
+            if k not in known:
+                chain = []
+            else:
+                n, total = known[k]
+                mean = total / n if n else np.zeros(d)
+                chain, b, i = [], beta[k], done_at[k] + 1
+                while len(chain) < min(depth[k], slots - 1) and i <= iterations:
+                    eta = step / math.sqrt(i)
+                    nb = (1.0 - reg * eta) * b - eta * mean
+                    chain.append(nb)
+                    if float(np.linalg.norm(nb - b)) < tol * max(float(np.linalg.norm(nb)), 1.0):
+                        break
+                    b, i = nb, i + 1
+            chains[k] = chain
+            rows += [ModelRow(k * slots + j, group[k], c) for j, c in enumerate([beta[k], *chain])]
+        sub = hinge_subgradient(spark, data, rows, d)
         for k in list(active):
-            n, s = sub.get(k, (0, np.zeros(d)))
-            mean = s / n if n else np.zeros(d)
-            nb = (1.0 - reg * eta) * beta[k] - eta * mean
-            diff = float(np.linalg.norm(nb - beta[k]))
-            beta[k] = nb
-            if diff < tol * max(float(np.linalg.norm(nb)), 1.0):
-                active.discard(k)
+            chain = chains[k]
+            reference = sub.get(k * slots, (0, np.zeros(d)))
+            if k not in known:
+                known[k] = reference
+                continue
+            # Compare within this scan: equal sums mean an unchanged violator set.
+            assumed = reference
+            prev = beta[k]
+            accepted = 0
+            for j, c in enumerate(chain):
+                accepted = j + 1
+                # c is exact: it followed from an exact subgradient.
+                done_at[k] += 1
+                beta[k] = c
+                exact = sub.get(k * slots + j + 1, (0, np.zeros(d)))
+                stop = float(np.linalg.norm(c - prev)) < tol * max(float(np.linalg.norm(c)), 1.0)
+                if stop or done_at[k] >= iterations:
+                    active.discard(k)
+                    break
+                known[k] = exact
+                prev = c
+                if exact[0] != assumed[0] or not np.array_equal(exact[1], assumed[1]):
+                    break
+            depth[k] = max(2, min(slots - 1, 2 * accepted))
     return beta
 
 
