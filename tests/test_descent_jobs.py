@@ -60,3 +60,23 @@ def test_signed_file_trace_matches_numpy(spark):
         assert r["loss"] == pytest.approx(loss, rel=1e-6)
         assert r["grad_norm"] == pytest.approx(gn, rel=1e-6)
         assert r["step"] == pytest.approx(t, rel=1e-9)
+
+
+def test_svm_fit_matches_sequential_numpy(spark):
+    import math
+
+    z = training._standardized_split(spark, data_dir("sf0.01")).where(F.col("split") == "train")
+    rows = z.select(*FEATURES, "class").collect()
+    x = np.array([[r[f] for f in FEATURES] for r in rows])
+    y = np.array([1.0 if r["class"] == 1.0 else -1.0 for r in rows])
+    b = np.zeros(x.shape[1])
+    for i in range(1, 101):
+        eta = 1.0 / math.sqrt(i)
+        sub = (np.where(y * (x @ b) < 1, -y, 0.0)[:, None] * x).mean(axis=0)
+        nb = (1 - 0.01 * eta) * b - eta * sub
+        stop = np.linalg.norm(nb - b) < 0.001 * max(np.linalg.norm(nb), 1.0)
+        b = nb
+        if stop:
+            break
+    got = training.svm_fit(spark, data_dir("sf0.01")).orderBy("feature_idx").collect()
+    assert np.array([r["coefficient"] for r in got]) == pytest.approx(b, rel=1e-7, abs=1e-10)
