@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PACKAGE_FOLDER = "fraudframe"
+# Version of the layout of resumable state (training traces, stream outputs).
+# Part of every state folder's key, so state written by another layout is
+# never resumed.
+STATE_VERSION = 3
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,8 +43,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fingerprint(*parts: object) -> str:
-    """Short stable digest of the parts, used to name resumable state folders."""
-    text = "\x1f".join(str(p) for p in parts)
+    """Short stable digest of the parts (and the state layout version), used to
+    name resumable state folders."""
+    text = "\x1f".join(str(p) for p in (STATE_VERSION, *parts))
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
