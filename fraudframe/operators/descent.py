@@ -31,8 +31,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudframe.functions.columns import dot, logistic_factor, softplus
-
 ARMIJO = 0.2
 SHRINK = 0.6
 STEP_BLOCK = 32

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir, duck
 from fraudframe.functions.columns import FEATURES
-from fraudframe.operators import scaling, splits
+from fraudframe.operators import splits
 from fraudframe.operators.examples import valid_examples
 from fraudframe.plans import evaluation, neighbors, preparation, stored_models, training
 from fraudframe.sources import tables
