@@ -110,8 +110,7 @@ def _with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_transactions(spark, data_dir).withColumn("split", splits.train_test())
 
 
-def _feature_rows(stats: scaling.FeatureStats, a: str, b: str) -> DataFrame:
-    spark = SparkSession.getActiveSession()
+def _feature_rows(spark: SparkSession, stats: scaling.FeatureStats, a: str, b: str) -> DataFrame:
     rows = [
         (i, f, stats.center[i], stats.spread[i]) for i, f in enumerate(stats.features)
     ]
@@ -121,7 +120,7 @@ def _feature_rows(stats: scaling.FeatureStats, a: str, b: str) -> DataFrame:
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample deviation of each feature over the training rows."""
     train = _with_split(spark, data_dir).where(F.col("split") == "train")
-    return _feature_rows(scaling.moments(train), "mean", "stddev")
+    return _feature_rows(spark, scaling.moments(train), "mean", "stddev")
 
 
 def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

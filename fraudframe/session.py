@@ -29,15 +29,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     an executor goes away.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext handle
+        sc = None
     if not root:
-        current = sc.getCheckpointDir()
+        current = sc.getCheckpointDir() if sc is not None else None
         if current:
             return current.rstrip("/")
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
-    if sc.getCheckpointDir() is None:
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
