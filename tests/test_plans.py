@@ -44,3 +44,15 @@ def test_neighbour_search_never_pairs_everything(spark):
     text = plan(nb)
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "WindowGroupLimit" in text or "Window" in text
+
+
+def test_exact_split_never_uses_a_single_partition(spark):
+    text = plan(preparation.split_exact(spark, data_dir("sf0.01")))
+    assert "SinglePartition" not in text
+    assert "Window" in text
+
+
+def test_roc_running_totals_are_bucketed(spark):
+    text = plan(evaluation.roc_curve(spark, data_dir("sf0.01")))
+    # The only global window is over bucket totals; row-level windows are per bucket.
+    assert "_bk" in text
