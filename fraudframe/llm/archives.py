@@ -17,6 +17,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudframe.session import broadcast_if_small, materialize
+
+FEW_REVISITS = 500_000
 END = "\r\n"
 GAP = END + END
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -35,16 +38,16 @@ def resolve_revisits(records: DataFrame, key: str, payload: str, least_bytes: in
 
     Of records whose equal payloads have at least ``least_bytes`` bytes, the one
     with the largest key is the response and the others revisit it. Null
-    payloads count as empty. Only keys and digests are grouped, and partly
-    before the shuffle, so a very common payload is no burden.
+    payloads count as empty; a record without a key is always a response. Only
+    keys and digests are shuffled to find revisits, so a very common payload is
+    no burden, and payloads move only if there are too many revisits to broadcast.
     """
     full = records.withColumn(payload, F.coalesce(F.col(payload), F.lit("")))
     full = full.withColumns({"payload_bytes": F.octet_length(payload).cast("bigint"), "payload_digest": payload_digest(F.col(payload))})
-    copies = full.filter(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
-    copies = copies.agg(F.max(key).alias("_response"), F.count("*").alias("_copies")).filter("_copies > 1")
-    full = full.join(copies.drop("_copies"), "payload_digest", "left")
-    revisits = (F.col("payload_bytes") >= least_bytes) & (F.col(key) != F.col("_response"))
-    full = full.withColumn("refers_to", F.when(revisits, F.col("_response"))).drop("_response")
+    headers = materialize(full.filter(F.col("payload_bytes") >= least_bytes).select(key, "payload_digest"))
+    copies = headers.groupBy("payload_digest").agg(F.max(key).alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
+    revisits = headers.join(copies.drop("n"), "payload_digest").filter(F.col(key) != F.col("refers_to")).distinct()
+    full = full.join(broadcast_if_small(materialize(revisits), FEW_REVISITS), [key, "payload_digest"], "left")
     return full.withColumn("record_type", F.when(F.col("refers_to").isNull(), "response").otherwise("revisit"))
 
 

@@ -1,0 +1,14 @@
+"""Tables of the corpus jobs for tests."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small tables with nulls and repeated rows where there are some, else plain small ones."""
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return odd if os.path.isdir(odd) else os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
