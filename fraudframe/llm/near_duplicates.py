@@ -160,9 +160,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.min(F.struct("private", "node", "component")).alias("c"), F.min("component").alias("lo"), F.max("component").alias("hi")
     )
     mixed = mixed.filter("lo <> hi").select("bucket", F.col("c.component").alias("main"))
-    labelled = materialize(labelled.join(mixed, "bucket"))
+    labelled = materialize(labelled.join(mixed, "bucket").join(nodes.select("node", "bands"), "node"))
     apart = F.expr("l.bucket = r.bucket and l.component <> r.component and (r.component = r.main or l.node < r.node)")
-    rest = labelled.filter("component <> main").alias("l").join(labelled.alias("r"), apart & _may_link(percent))
+    # A pair counts only in the first band that both share.
+    once = F.expr("array_intersect(l.bands, r.bands)[0] = l.bucket")
+    rest = labelled.filter("component <> main").alias("l").join(labelled.alias("r"), apart & _may_link(percent) & once)
     more = _confirmed(rest.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct(), sets, percent)
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 

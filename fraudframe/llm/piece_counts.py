@@ -79,9 +79,10 @@ class PieceCounter:
         words = text.replace(" ", SPACE).removeprefix(SPACE).split(SPACE)
         if self.held > _CACHE_CHARS:
             self.known, self.held = {}, 0
-        for word in set(words) - self.known.keys():
-            self.known[word] = self.word(SPACE + word)
-            self.held += len(word) + 100
+        for word in words:
+            if word not in self.known:
+                self.known[word] = self.word(SPACE + word)
+                self.held += len(word) + 100
         found = list(map(self.known.__getitem__, words))
         return math.fsum(s for s, _ in found), sum(n for _, n in found)
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +13,13 @@ from pyspark.sql import DataFrame
 
 from fraudframe.llm.arrow import map_batches
 
-BYTE_BPE = "byte_bpe_50k.json"
+BYTE_BPE = "byte_bpe_50k.tiktoken"
+END_OF_TEXT = "<|endoftext|>"
+# How byte-level BPE vocabularies of this kind split text before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Byte-level BPE never joins text across a space that a non-space follows.
 _WORD_START = re.compile(r" (?=\S)")
-_CACHE_BYTES = 24 << 20
+_CACHE_BYTES = 96 << 20
 
 
 def tokenizer_file(name: str = BYTE_BPE, folder: str | None = None) -> str:
@@ -30,26 +35,34 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(path)
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
+        self.encoding = tiktoken.Encoding(
+            os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
+        )
         self.known: dict[str, bytes] = {}
         self.held = 0
 
+    def _ids(self, word: str) -> bytes:
+        found = self.encoding.encode(word, allowed_special="all") if END_OF_TEXT in word else self.encoding.encode_ordinary(word)
+        return array("I", found).tobytes()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of every text; none for null."""
-        split = []
-        for text in texts:
-            first, *rest = _WORD_START.split(text or "")
-            split.append([first, *map(" ".__add__, rest)])
         if self.held > _CACHE_BYTES:
             self.known, self.held = {}, 0
-        new = list(set().union(*split) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = ids = np.array(found.ids, dtype="<u4").tobytes()
-            self.held += len(word) + len(ids)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        known, out = self.known, []
+        for text in texts:
+            first, *rest = _WORD_START.split(text or "")
+            words = [first, *map(" ".__add__, rest)]
+            for word in words:
+                if word not in known:
+                    known[word] = ids = self._ids(word)
+                    self.held += len(word) + len(ids) + 200
+            out.append(b"".join(map(known.__getitem__, words)))
+        return out
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:

@@ -159,7 +159,7 @@ def test_packed_sequences_give_back_the_ids(spark, odd_dir):
     docs = docs.union(spark.createDataFrame([(-1, None)], "doc_id long, text string")).checkpoint()
     pieces = tokens.token_pieces(docs, tokens.tokenizer_file(), 512).checkpoint()
     sequences = packing.packed_sequences(packing.pack(pieces, 512, ["doc_id", "piece"])).collect()
-    whole = Tokenizer.from_file(tokens.tokenizer_file())
+    whole = Tokenizer.from_file(tokens.tokenizer_file("byte_bpe_50k.json"))
     want = {r["doc_id"]: [*whole.encode(r["text"] or "", add_special_tokens=False).ids, 0] for r in docs.collect()}
     got = {k: [0] * len(v) for k, v in want.items()}
     for s in sequences:

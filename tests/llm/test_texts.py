@@ -132,7 +132,7 @@ ODD_TEXTS = ["a  b   c \n d\n \n e  ", "x <|endoftext|> y", " lead", "tab\t x",
 def test_word_wise_ids_are_the_tokenizers():
     rng = random.Random(3)
     texts = ODD_TEXTS + ["".join(rng.choice([" ", " ", "\n", "\t", "a", "'s", "1", "!", "é", "\x1f", "\x85"]) for _ in range(30)) for _ in range(1500)]
-    whole = Tokenizer.from_file(tokens.tokenizer_file())
+    whole = Tokenizer.from_file(tokens.tokenizer_file("byte_bpe_50k.json"))
     want = [np.array(whole.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
     assert tokens.WordEncoder(tokens.tokenizer_file()).encode(texts) == want
 
