@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from array import array
 
 import numpy as np
@@ -17,9 +16,6 @@ BYTE_BPE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
 # How byte-level BPE vocabularies of this kind split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Byte-level BPE never joins text across a space that a non-space follows.
-_WORD_START = re.compile(r" (?=\S)")
-_CACHE_BYTES = 96 << 20
 
 
 def tokenizer_file(name: str = BYTE_BPE, folder: str | None = None) -> str:
@@ -27,12 +23,8 @@ def tokenizer_file(name: str = BYTE_BPE, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words seen before.
-
-    The ids are those of the tokenizer on the whole text. What is remembered
-    is dropped whenever it outgrows a fixed size.
-    """
+class TextEncoder:
+    """Encodes whole texts with the vocabulary of a rank file."""
 
     def __init__(self, path: str):
         import tiktoken
@@ -42,27 +34,12 @@ class WordEncoder:
         self.encoding = tiktoken.Encoding(
             os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
         )
-        self.known: dict[str, bytes] = {}
-        self.held = 0
-
-    def _ids(self, word: str) -> bytes:
-        found = self.encoding.encode(word, allowed_special="all") if END_OF_TEXT in word else self.encoding.encode_ordinary(word)
-        return array("I", found).tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of every text; none for null."""
-        if self.held > _CACHE_BYTES:
-            self.known, self.held = {}, 0
-        known, out = self.known, []
-        for text in texts:
-            first, *rest = _WORD_START.split(text or "")
-            words = [first, *map(" ".__add__, rest)]
-            for word in words:
-                if word not in known:
-                    known[word] = ids = self._ids(word)
-                    self.held += len(word) + len(ids) + 200
-            out.append(b"".join(map(known.__getitem__, words)))
-        return out
+
+    def encode(self, text: str | None) -> bytes:
+        """Little-endian unsigned 32-bit ids; none for null. An end-of-text mark in the text is one id."""
+        if text and END_OF_TEXT in text:
+            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
+        return array("I", self.encoding.encode_ordinary(text or "")).tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
@@ -73,14 +50,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     shorter than ``capacity``. Returns doc_id, piece, start, length and
     ``ids``, the piece's little-endian unsigned 32-bit ids.
     """
-    encoders: list[WordEncoder] = []  # one for each Python worker, made there
+    encoders: list[TextEncoder] = []  # one for each Python worker, made there
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         if not encoders:
-            encoders.append(WordEncoder(tokenizer))
+            encoders.append(TextEncoder(tokenizer))
         rows, pieces, starts, ids = [], [], [], []
-        for row, found in enumerate(encoders[0].encode(batch.column("text").to_pylist())):
+        for row, found in enumerate(map(encoders[0].encode, batch.column("text").to_pylist())):
             found += end
             total = len(found) // 4
             first = total % capacity or capacity
@@ -105,12 +82,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
 
 def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """The other columns of ``docs`` and, in place of ``text``, its ``tokens`` with the end id."""
-    encoders: list[WordEncoder] = []
+    encoders: list[TextEncoder] = []
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         if not encoders:
-            encoders.append(WordEncoder(tokenizer))
-        sizes = [len(x) // 4 + 1 for x in encoders[0].encode(batch.column("text").to_pylist())]
+            encoders.append(TextEncoder(tokenizer))
+        sizes = [len(x) // 4 + 1 for x in map(encoders[0].encode, batch.column("text").to_pylist())]
         kept = [c for c in batch.schema.names if c != "text"]
         return pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in kept), pa.array(sizes, pa.int64())], names=[*kept, "tokens"]

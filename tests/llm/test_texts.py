@@ -18,6 +18,13 @@ from fraudframe.llm.near_duplicates import near_duplicates
 DOCS = "doc_id long, text string, lang string, source string, size int, node string"
 
 
+@pytest.fixture(scope="module")
+def odd_dir() -> str:
+    """Small tables with nulls and repeated rows where there are some, else plain small ones."""
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return odd if os.path.isdir(odd) else os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 def _texts() -> list[str | None]:
     """Made-up texts: unrelated ones, chains and large groups of edited copies, and odd ones."""
     rng = random.Random(5)
@@ -129,12 +136,12 @@ def test_outliers_go_and_the_bulk_stays(spark):
 ODD_TEXTS = ["a  b   c \n d\n \n e  ", "x <|endoftext|> y", " lead", "tab\t x", " ", "", "\x1c a \x1d b", "don't 's 's", "é 你 好  你"]
 
 
-def test_word_wise_ids_are_the_tokenizers():
+def test_ids_are_the_tokenizers():
     rng = random.Random(3)
     texts = ODD_TEXTS + ["".join(rng.choice([" ", " ", "\n", "\t", "a", "'s", "1", "!", "é", "\x1f", "\x85"]) for _ in range(30)) for _ in range(1500)]
     whole = Tokenizer.from_file(tokens.tokenizer_file("byte_bpe_50k.json"))
     want = [np.array(whole.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes() for t in texts]
-    assert tokens.WordEncoder(tokens.tokenizer_file()).encode(texts) == want
+    assert list(map(tokens.TextEncoder(tokens.tokenizer_file()).encode, texts)) == want
 
 
 def test_piece_counts_are_the_unigram_tokenizers(spark):
