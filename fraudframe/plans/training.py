@@ -270,14 +270,14 @@ def resume_logistic_fit(
     """Gradient-descent fit that persists beta and the trace after every iteration.
 
     State lives in a folder keyed by the input path and a digest of the
-    training rows, one committed Parquet folder per completed iteration. A
+    training rows' whole content, one committed Parquet folder per completed iteration. A
     rerun (after a crash, or after ``stop_after`` iterations on purpose)
     reads the last completed iteration and continues from its beta, so the
     rows returned never depend on whether or where the run was interrupted.
     ``state_dir`` overrides the state folder.
     """
     rows = _split_rows(spark, data_dir).where(F.col("split") == "train")
-    digest = rows.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("txn_id")).alias("h")).first()
+    digest = rows.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*rows.columns)).alias("h")).first()
     key = fingerprint(data_dir, digest["n"], digest["h"], "max_iter=40", "eps=0.01")
     state_dir = state_dir or job_folder(spark, "resume_logistic_fit", key)
 

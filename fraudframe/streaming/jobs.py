@@ -1,7 +1,6 @@
 """Structured Streaming versions of ingestion, scoring and evaluation.
 
-Sources are file streams over the landing folder (``data_dir``), filtered to
-one table's files. Each job keeps its checkpoint under the shared checkpoint
+Sources are file streams over one table's files. Each job keeps its checkpoint under the shared checkpoint
 folder in a location keyed by its input, so stopping and rerunning resumes
 from the last committed micro-batch. Outputs go to Parquet file sinks, whose
 commit log makes them exactly-once: readers see each committed batch once,
@@ -22,12 +21,12 @@ from fraudframe.sources import exports, tables
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream of one table's Parquet files in ``data_dir``."""
+    """A stream of one table's Parquet files; the table is a single file or a folder that can grow."""
     schema = tables.read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(tables.table_path(data_dir, name))
 
 
 def _state(spark: SparkSession, job: str, data_dir: str) -> str:
