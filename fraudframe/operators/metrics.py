@@ -19,8 +19,6 @@ from fraudframe.session import broadcast_if_small, materialize
 MAX_CLASSES = 1_000
 # Groups (e.g. scorers) whose per-group statistics are broadcast.
 MAX_GROUPS = 100_000
-# Score buckets for distributed running totals over distinct scores.
-ROC_BUCKETS = 4096
 
 
 def ratio(num: Column, den: Column) -> Column:
@@ -159,36 +157,33 @@ def score_points(rows: DataFrame, by: Sequence[str], score: str = "score", label
     )
 
 
-def running_totals_desc(points: DataFrame, by: Sequence[str], score: str, buckets: int = ROC_BUCKETS) -> DataFrame:
+def running_totals_desc(points: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     """Adds cum_pos / cum_neg: totals over scores >= this one, within the group.
 
     A window over all distinct scores of a group would run in one task, so
-    scores are cut into ``buckets`` equal-width ranges per group: bucket
-    totals (a small table) give each bucket's starting offset, and a window
-    runs only within a bucket.
+    Spark first deals the points to ranges of about equal row count, however
+    the scores are spread. Range totals (a small table) give each range its
+    starting offset, and a window runs only within a range.
     """
-    lim = points.groupBy(*by).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    frac = F.when(width > 0, (F.col("_hi") - F.col(score)) / width).otherwise(F.lit(0.0))
-    bucket = F.least(F.floor(frac * buckets), F.lit(buckets - 1)).cast("int")
-    with_b = points.join(broadcast_if_small(lim, MAX_GROUPS), list(by), "inner").withColumn("_bk", bucket).drop("_lo", "_hi")
-    totals = with_b.groupBy(*by, "_bk").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    before = Window.partitionBy(*by).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    ranged = points.repartitionByRange(*by, F.col(score).desc()).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
+    totals = ranged.groupBy(*by, "_range").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
+    before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *by,
-        "_bk",
+        "_range",
         F.coalesce(F.sum("_bp").over(before), F.lit(0)).alias("_op"),
         F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"),
     )
     offsets = broadcast_if_small(offsets, 1_000_000)
-    inside = Window.partitionBy(*by, "_bk").orderBy(F.col(score).desc()).rowsBetween(
+    inside = Window.partitionBy(*by, "_range").orderBy(F.col(score).desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return (
-        with_b.join(offsets, [*by, "_bk"], "inner")
+        ranged.join(offsets, [*by, "_range"], "inner")
         .withColumn("cum_pos", F.col("_op") + F.sum("pos").over(inside))
         .withColumn("cum_neg", F.col("_on") + F.sum("neg").over(inside))
-        .drop("_bk", "_op", "_on")
+        .drop("_range", "_op", "_on")
     )
 
 
@@ -214,8 +209,7 @@ def roc_curve(rows: DataFrame, by: Sequence[str], score: str = "score", label: s
 
 def roc_auc(rows: DataFrame, by: Sequence[str], score: str = "score", label: str = "label") -> DataFrame:
     """Exact trapezoid area: P(positive outscores negative), ties counting half."""
-    points = materialize(score_points(rows, by, score, label))
-    cum = running_totals_desc(points, by, score)
+    cum = running_totals_desc(score_points(rows, by, score, label), by, score)
     # Each distinct score adds neg_s * (positives strictly above + pos_s / 2).
     contrib = F.col("neg") * (F.col("cum_pos") - F.col("pos") + F.col("pos") / F.lit(2.0))
     agg = cum.groupBy(*by).agg(
@@ -224,28 +218,16 @@ def roc_auc(rows: DataFrame, by: Sequence[str], score: str = "score", label: str
     return agg.select(*by, ratio_or_null(F.col("_area"), F.col("P") * F.col("N")).alias("auc"))
 
 
-def binned_roc_auc(rows: DataFrame, by: Sequence[str], score: str = "score", label: str = "label", bins: int = 4096) -> DataFrame:
-    """ROC area from ``bins`` equal-width score bins per group.
+def binned_roc_auc(rows: DataFrame, by: Sequence[str], score: str = "score", label: str = "label", bins: int = 1000) -> DataFrame:
+    """ROC area from ``bins`` equal-count score bins of each class.
 
-    Only bin counts are shuffled (at most ``bins`` rows per group). Pairs in
-    the same bin count half, so the error is at most the share of
-    positive-negative pairs sharing a bin, which is zero whenever each bin
-    holds one distinct score.
+    A quantile sketch per group and class gives the middle score of each bin,
+    and the area is exact over those. Whatever the scores' distribution, each
+    class's share of scores up to any point is off by at most 1 / bins, so
+    the area is off by at most 2 / bins.
     """
-    pos = F.col(label) == 1.0
-    width = F.col("_hi") - F.col("_lo")
-    frac = F.when(width > 0, (F.col(score) - F.col("_lo")) / width).otherwise(F.lit(0.0))
-    b = F.least(F.floor(frac * bins), F.lit(bins - 1)).cast("int")
-    rows = materialize(rows.select(*by, score, label))
-    lim = rows.groupBy(*by).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    counts = (
-        rows.join(broadcast_if_small(lim, MAX_GROUPS), list(by), "inner")
-        .withColumn("_bin", b)
-        .groupBy(*by, "_bin")
-        .agg(F.count_if(pos).alias("pos"), F.count_if(~pos).alias("neg"))
-    )
-    above = Window.partitionBy(*by).orderBy(F.col("_bin").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    with_above = counts.withColumn("_above", F.coalesce(F.sum("pos").over(above), F.lit(0)))
-    contrib = F.col("neg") * (F.col("_above") + F.col("pos") / F.lit(2.0))
-    agg = with_above.groupBy(*by).agg(F.sum(contrib).alias("_area"), F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return agg.select(*by, ratio_or_null(F.col("_area"), F.col("P") * F.col("N")).alias("auc"))
+    middles = [(i + 0.5) / bins for i in range(bins)]
+    positive = F.coalesce(F.col(label) == 1.0, F.lit(False)).cast("double")
+    drawn = rows.select(*by, score, positive.alias(label)).groupBy(*by, label)
+    drawn = drawn.agg(F.percentile_approx(score, middles, 2 * bins).alias("_middles"))
+    return roc_auc(drawn.select(*by, label, F.explode("_middles").alias(score)), by, score, label)

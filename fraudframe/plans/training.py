@@ -48,7 +48,7 @@ def cached(df: DataFrame):
 
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable transactions with their keyed train/test split."""
-    usable = valid_examples(tables.transactions(spark, data_dir))
+    usable = valid_examples(tables.labelled_transactions(spark, data_dir))
     return materialize(usable.withColumn("split", splits.train_test()))
 
 
@@ -122,6 +122,23 @@ def logistic_fit_lbfgs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coefficient_frame(spark, beta, FEATURES)
 
 
+def weighted_logistic_lbfgs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-balanced logistic regression with an intercept, solved to convergence.
+
+    Minimises the weighted mean loss + 0.005 |beta|^2 on z-scored training
+    rows. No rows if the training rows lack a class.
+    """
+    z = _standardized_split(spark, data_dir).withColumn("_label01", (F.col("class") == 1.0).cast("double"))
+    train = z.where(F.col("split") == "train")
+    names = [*FEATURES, "intercept"]
+    if train.select("_label01").distinct().count() < 2:
+        return spark.createDataFrame([], COEF_SCHEMA)
+    weighted = train.withColumn("weight", _balanced_weight(train))
+    with cached(models.ml_frame(weighted, FEATURES, keep=["weight"])) as data:
+        beta, b = models.fit_weighted_logistic(data, reg=0.01)
+    return _coefficient_frame(spark, np.append(beta, b), names)
+
+
 def _logistic_candidates(spark: SparkSession, data_dir: str) -> list:
     grid = tables.tuning_grid(spark, data_dir).where(F.col("family") == "logistic")
     rows = grid.select("candidate_id", "lam", "max_iter", "eps").limit(10_001).collect()
@@ -225,7 +242,9 @@ def _train_eval(spark: SparkSession, data_dir: str, weighted: bool, job: str) ->
     r = ev[0] if ev else None
     tp, fp, tn, fn, n = (r["tp"], r["fp"], r["tn"], r["fn"], r["n"]) if r else (0, 0, 0, 0, 0)
     rml = float(np.sqrt(r["loss"] / n)) if n else None
-    row = (s.k, s.grad_norm, tp, fp, tn, fn, _share(tp + tn, n), _share(tp, tp + fp), _share(tp, tp + fn), rml)
+    # A fit that ends by its iteration limit reports the norm it last checked.
+    grad_norm = s.trace[-1][2] if s.k == s.spec.max_iter else s.grad_norm
+    row = (s.k, grad_norm, tp, fp, tn, fn, _share(tp + tn, n), _share(tp, tp + fp), _share(tp, tp + fn), rml)
     return spark.createDataFrame(
         [row],
         "iterations int, grad_norm double, tp bigint, fp bigint, tn bigint, fn bigint, "

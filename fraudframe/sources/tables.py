@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudframe.functions.columns import FEATURES
+
 TRANSACTIONS = "card_txn"
 SCORES = "txn_score"
 EXPORT_LINES = "raw_lines"
@@ -28,6 +30,12 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TRANSACTIONS)
 
 
+def labelled_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """txn_id, features and class of the export, read with a fixed schema."""
+    schema = ", ".join(["txn_id bigint", *(f"{f} double" for f in FEATURES), "class double"])
+    return spark.read.schema(schema).parquet(table_path(data_dir, TRANSACTIONS))
+
+
 def scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decisions of the deployed scorers, at most one per (txn_id, scorer)."""
     return read_table(spark, data_dir, SCORES)
