@@ -47,8 +47,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Training sequences of up to 2048 token ids, each with the documents in it."""
-    pieces = materialize(tokens.token_pieces(docs, tokens.tokenizer_file(), jobs.SEQUENCE_TOKENS))
-    return packing.packed_sequences(packing.pack(pieces, jobs.SEQUENCE_TOKENS, ["doc_id", "piece", "start", "ids"]))
+    pieces = tokens.token_pieces(docs, tokens.tokenizer_file(), jobs.SEQUENCE_TOKENS)
+    pieces = materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
+    # Places are found without the ids, which then move only to join them and to form sequences.
+    placed = packing.pack(pieces.drop("ids"), jobs.SEQUENCE_TOKENS, ["row"])
+    return packing.packed_sequences(placed.join(pieces.select("row", "ids"), "row"))
 
 
 STAGES = [
