@@ -10,16 +10,19 @@ whose counts these are.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from fraudframe.llm.arrow import map_batches
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-_CACHE_CHARS = 16 << 20
+_CACHE_CHARS = 64 << 20
 
 
 def piece_scores(model_file: str) -> dict[str, float]:
@@ -53,23 +56,23 @@ class PieceCounter:
         self.held = 0
 
     def word(self, text: str) -> tuple[float, int]:
-        ends: list[list[tuple[int, float]]] = [[] for _ in text]
-        single = [False] * len(text)
-        for end, (length, score) in self.automaton.iter(text):
-            ends[end].append((length, score))
-            single[end] |= length == 1
         best, pieces, unknown = [0.0], [0], [False]
-        for end, matches in enumerate(ends):
-            top, count, odd = -math.inf, 0, False
-            for length, score in sorted(matches, reverse=True):
+        top, count, single, at = -math.inf, 0, False, 0
+        # Matches come by their last character, the longest first.
+        for end, (length, score) in chain(self.automaton.iter(text), [(len(text), (0, 0.0))]):
+            while at < end:
+                odd = not single and best[at] + self.unknown > top
+                if odd:
+                    top, count = best[at] + self.unknown, pieces[at] + (not unknown[at])
+                best.append(top)
+                pieces.append(count)
+                unknown.append(odd)
+                top, count, single, at = -math.inf, 0, False, at + 1
+            if length:
                 start = end + 1 - length
                 if best[start] + score > top:
-                    top, count, odd = best[start] + score, pieces[start] + 1, False
-            if not single[end] and best[end] + self.unknown > top:
-                top, count, odd = best[end] + self.unknown, pieces[end] + (not unknown[end]), True
-            best.append(top)
-            pieces.append(count)
-            unknown.append(odd)
+                    top, count = best[start] + score, pieces[start] + 1
+                single = length == 1
         return best[-1], pieces[-1]
 
     def text(self, text: str | None) -> tuple[float, int]:
@@ -79,12 +82,17 @@ class PieceCounter:
         words = text.replace(" ", SPACE).removeprefix(SPACE).split(SPACE)
         if self.held > _CACHE_CHARS:
             self.known, self.held = {}, 0
-        for word in words:
-            if word not in self.known:
-                self.known[word] = self.word(SPACE + word)
-                self.held += len(word) + 100
-        found = list(map(self.known.__getitem__, words))
-        return math.fsum(s for s, _ in found), sum(n for _, n in found)
+        for word in set(words).difference(self.known):
+            self.known[word] = self.word(SPACE + word)
+            self.held += len(word) + 100
+        scores, pieces = zip(*map(self.known.__getitem__, words))
+        return math.fsum(scores), sum(pieces)
+
+
+@lru_cache(maxsize=1)
+def _counter(pieces: Broadcast) -> PieceCounter:
+    """The counter of this Python worker; the words it knows serve all its tasks."""
+    return PieceCounter(pieces.value)
 
 
 def count_pieces(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
@@ -93,12 +101,10 @@ def count_pieces(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
     Null and empty texts have no tokens and a score of 0.
     """
     pieces = docs.sparkSession.sparkContext.broadcast(scores)  # as large as the vocabulary
-    counters: list[PieceCounter] = []
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not counters:
-            counters.append(PieceCounter(pieces.value))
-        found = np.array([counters[0].text(t) for t in batch.column("text").to_pylist()], dtype=float).reshape(-1, 2)
+        counter = _counter(pieces)
+        found = np.array([counter.text(t) for t in batch.column("text").to_pylist()], dtype=float).reshape(-1, 2)
         kept = [c for c in batch.schema.names if c != "text"]
         return pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in kept), pa.array(found[:, 1].astype(np.int64)), pa.array(found[:, 0])],
