@@ -46,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Training sequences of up to 2048 token ids, each with the documents in it."""
-    pieces = tokens.token_pieces(docs, tokens.tokenizer_file(), jobs.SEQUENCE_TOKENS)
+    """Training sequences of up to 2048 token ids, 16 bits each, with the documents in them."""
+    pieces = tokens.token_pieces(docs, tokens.tokenizer_file(), jobs.SEQUENCE_TOKENS, id_bytes=2)
     pieces = materialize(pieces.withColumn("row", F.monotonically_increasing_id()))
     # Places are found without the ids, which then move only to join them and to form sequences.
     placed = packing.pack(pieces.drop("ids"), jobs.SEQUENCE_TOKENS, ["row"])

@@ -42,35 +42,40 @@ class TextEncoder:
         return array("I", self.encoding.encode_ordinary(text or "")).tobytes()
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, id_bytes: int = 4) -> DataFrame:
     """Token ids of every row of ``docs`` (doc_id, text), in pieces of at most ``capacity``.
 
     A document is its ids followed by ``end_id``; null and empty texts have
     that one id. Longer documents are cut so that only the first piece can be
     shorter than ``capacity``. Returns doc_id, piece, start, length and
-    ``ids``, the piece's little-endian unsigned 32-bit ids.
+    ``ids``, the piece's little-endian unsigned ids of ``id_bytes`` bytes each:
+    2 halve what is stored and shuffled, for vocabularies of up to 65,536 ids.
     """
     encoders: list[TextEncoder] = []  # one for each Python worker, made there
-    end = np.array([end_id], dtype="<u4").tobytes()
+    end = np.array([end_id], dtype=f"<u{id_bytes}").tobytes()
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         if not encoders:
             encoders.append(TextEncoder(tokenizer))
+            if encoders[0].encoding.n_vocab > 256**id_bytes:
+                raise ValueError(f"ids of this vocabulary do not fit into {id_bytes} bytes")
         rows, pieces, starts, ids = [], [], [], []
         for row, found in enumerate(map(encoders[0].encode, batch.column("text").to_pylist())):
+            if id_bytes != 4:
+                found = np.frombuffer(found, "<u4").astype(f"<u{id_bytes}").tobytes()
             found += end
-            total = len(found) // 4
+            total = len(found) // id_bytes
             first = total % capacity or capacity
             edges = [0, *range(first, total + 1, capacity)]
             for piece, (start, stop) in enumerate(zip(edges, edges[1:])):
                 rows.append(row)
                 pieces.append(piece)
                 starts.append(start)
-                ids.append(found[4 * start : 4 * stop])
+                ids.append(found[id_bytes * start : id_bytes * stop])
         return pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(pieces, pa.int32()),
-                pa.array(starts, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
+                pa.array(starts, pa.int64()), pa.array([len(x) // id_bytes for x in ids], pa.int64()), pa.array(ids, pa.binary()),
             ],
             names=["doc_id", "piece", "start", "length", "ids"],
         )

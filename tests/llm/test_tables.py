@@ -162,16 +162,17 @@ def test_search_beats_best_fit():
     assert sum(n for _, n in packing.best_fit(counts, 20)) >= sum(n for _, n in packing.sequence_patterns(counts, 20)) == 2
 
 
-def test_packed_sequences_give_back_the_ids(spark, odd_dir):
+@pytest.mark.parametrize("id_bytes", [2, 4])
+def test_packed_sequences_give_back_the_ids(spark, odd_dir, id_bytes):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").limit(120)
     docs = docs.union(spark.createDataFrame([(-1, None)], "doc_id long, text string")).checkpoint()
-    pieces = tokens.token_pieces(docs, tokens.tokenizer_file(), 512).checkpoint()
+    pieces = tokens.token_pieces(docs, tokens.tokenizer_file(), 512, id_bytes=id_bytes).checkpoint()
     sequences = packing.packed_sequences(packing.pack(pieces, 512, ["doc_id", "piece"])).collect()
     whole = Tokenizer.from_file(tokens.tokenizer_file("byte_bpe_50k.json"))
     want = {r["doc_id"]: [*whole.encode(r["text"] or "", add_special_tokens=False).ids, 0] for r in docs.collect()}
     got = {k: [0] * len(v) for k, v in want.items()}
     for s in sequences:
-        ids = np.frombuffer(s["ids"], dtype="<u4").tolist()
+        ids = np.frombuffer(s["ids"], dtype=f"<u{id_bytes}").tolist()
         assert len(ids) == sum(d["length"] for d in s["documents"]) <= 512
         for d in s["documents"]:
             got[d["doc_id"]][d["start"] : d["start"] + d["length"]] = ids[d["offset"] : d["offset"] + d["length"]]
