@@ -26,7 +26,7 @@ from fraudframe.functions.columns import (
     keyed_uniform,
     signed_label,
 )
-from fraudframe.operators import descent, metrics, models, scaling, splits
+from fraudframe.operators import descent, hinge, metrics, models, scaling, splits
 from fraudframe.operators.examples import valid_examples
 from fraudframe.session import fingerprint, job_folder, materialize
 from fraudframe.sources import exports, tables
@@ -369,9 +369,8 @@ def svm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def svm_fit_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM with unpenalised intercept on population-standardised training rows."""
     z = _standardized_split(spark, data_dir, population=True)
-    z = z.withColumn("_label01", (F.col("class") == 1.0).cast("double"))
-    with cached(models.ml_frame(z.where(F.col("split") == "train"), FEATURES)) as data:
-        beta, b = models.fit_linear_svc(data, reg=1e-4)
+    with cached(hinge.svm_frame(z.where(F.col("split") == "train"), FEATURES, F.col("class") == 1.0)) as data:
+        beta, b = hinge.fit_linear_svm(data, D, reg=1e-4)
     return _coefficient_frame(spark, np.append(beta, b), [*FEATURES, "intercept"])
 
 
@@ -426,9 +425,8 @@ def intercept_svm_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     split = materialize(split.withColumn("_train", F.col("split") == "train"))
     stats = scaling.moments(split.where(F.col("_train")), population=True)
     z = materialize(scaling.standardized(split, stats, keep=("line_id", "_train", "label")))
-    z = z.withColumn("_label01", (F.col("label") == 1.0).cast("double"))
-    with cached(models.ml_frame(z.where(F.col("_train")), FEATURES)) as data:
-        beta, b = models.fit_linear_svc(data, reg=1e-4)
+    with cached(hinge.svm_frame(z.where(F.col("_train")), FEATURES, F.col("label") == 1.0)) as data:
+        beta, b = hinge.fit_linear_svm(data, D, reg=1e-4)
     m = descent_margin_literal(beta, b)
     test = z.where(~F.col("_train")).select("label", (m > 0).cast("double").alias("prediction"))
     counts = metrics.rates(metrics.confusion_counts(test, []))

@@ -75,11 +75,6 @@ def test_lbfgs_fit_is_stationary(spark):
     assert np.linalg.norm(grad) < 1e-5
 
 
-@pytest.mark.xfail(
-    reason="Spark ML LinearSVC stops at a kink of the hinge on nearly separable rows; "
-    "nearby points can be up to about 1% better",
-    strict=False,
-)
 def test_intercept_svm_is_near_optimal(spark):
     coefs = training.svm_fit_intercept(spark, data_dir("sf0.01")).orderBy("feature_idx").collect()
     beta, b = np.array([r["coefficient"] for r in coefs[:-1]]), coefs[-1]["coefficient"]
