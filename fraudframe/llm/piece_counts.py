@@ -28,15 +28,17 @@ _CACHE_CHARS = 64 << 20
 def piece_scores(model_file: str) -> dict[str, float]:
     """Pieces of a SentencePiece model file with log-probabilities.
 
-    A unigram model's own scores are used. Other models only rank their pieces;
-    those get a Zipf estimate, the negative logarithm of the rank.
+    A model's own scores are used, but those of a BPE model only say in which
+    order to merge. Its pieces get a Zipf estimate, the negative logarithm of the
+    rank, which is their place in the vocabulary.
     """
     import sentencepiece
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = [i for i in range(len(model)) if not (model.IsControl(i) or model.IsUnknown(i) or model.IsByte(i) or model.IsUnused(i))]
     scores = {model.IdToPiece(i): model.GetScore(i) for i in ids}
-    if all(s == -rank for rank, s in enumerate(scores.values())):
+    if ModelProto.FromString(model.serialized_model_proto()).trainer_spec.model_type == TrainerSpec.BPE:
         return {piece: -math.log(rank + 2) for rank, piece in enumerate(scores)}
     return scores
 

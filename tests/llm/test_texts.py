@@ -144,6 +144,12 @@ def test_ids_are_the_tokenizers():
     assert list(map(tokens.TextEncoder(tokens.tokenizer_file()).encode, texts)) == want
 
 
+def test_merge_ranks_become_log_probabilities():
+    scores = piece_counts.piece_scores(tokens.tokenizer_file("piece_bpe_32k.model"))
+    assert list(scores.values()) == pytest.approx([-np.log(rank + 2) for rank in range(len(scores))])
+    assert piece_counts.PieceCounter(scores).text("different")[1] == 1
+
+
 def test_piece_counts_are_the_unigram_tokenizers(spark):
     scores = piece_counts.piece_scores(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     even = {"▁": -2.0, "a": -2.0, "b": -2.0, "ab": -4.0, "ba": -4.0, "▁a": -4.0, "aba": -6.0}  # many ties
