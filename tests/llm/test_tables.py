@@ -122,6 +122,19 @@ def test_long_dialogues_come_in_bounded_parts(spark):
     assert found.n_turns.max() < 400 and found[found.speaker == "s0"].n_turns.sum() == 3000
 
 
+def test_every_part_has_all_speakers_and_earlier_system_messages(spark):
+    # Made-up chat turns: "late" speaks only at the end, and turn 5 is claimed by 400 rows.
+    turns = [(1, 0, "system", "Be brief.")] + [(1, i, "ann", f"n{i:03}") for i in range(1, 300)]
+    turns += [(1, 5, "bob", f"b{i:03}") for i in range(400)] + [(1, 300, "late", "Hi"), (1, None, "ann", "Bye")]
+    found = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), 100).toPandas()
+    said = [t for _, _, _, t in sorted(turns[1:], key=lambda t: (t[1] is None, t[1] or 0, t[2], t[3]))]
+    assert set(found.speaker) == {"ann", "bob", "late"} and found.n_turns.max() <= 202
+    for _, views in found.sort_values(["block", "part"]).groupby("speaker"):
+        bodies = [[t.split("\n")[1] for t in text.removesuffix("<|im_end|>").split("<|im_end|>\n")] for text in views.text]
+        assert len(bodies) > 4 and all(b[0] == "Be brief." for b in bodies)
+        assert [t for b in bodies for t in b[1:]] == said
+
+
 def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, 90), (90, 100), (5, 5), (7, None)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
