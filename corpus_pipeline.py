@@ -15,34 +15,49 @@ from fraudframe.session import job_folder, materialize
 from fraudframe.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``key``: the id and a digest of the whole row.
+
+    Ids can be null or name several texts. Only rows that are equal in every
+    column share a key, and those deserve the same verdict.
+    """
+    digest = F.unhex(F.md5(F.to_json(F.struct(*docs.columns)).cast("binary")))
+    return docs.withColumn("key", F.struct("doc_id", digest.alias("digest")))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is rejected; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose key is rejected."""
+    return docs.join(rejected.select("key").distinct(), "key", "left_anti").drop("key")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or lie far outside their language and source."""
-    judged = outliers.quality_rules(docs.select("doc_id", "lang", "source", "text"), ["lang", "source"])
-    return _without(docs, judged.filter("not kept"))
+    keyed = _keyed(docs)
+    judged = outliers.quality_rules(keyed.select("key", "lang", "source", "text"), ["lang", "source"])
+    return _without(keyed, judged.filter("not kept"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose lines look bad to the line model fitted on this run's labelled documents."""
-    texts = docs.select("doc_id", "text")
+    keyed = _keyed(docs)
     model = line_quality.train_line_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    return _without(docs, line_quality.score_quality(texts, model).filter(F.col("score") < jobs.GOOD))
+    return _without(keyed, line_quality.score_quality(keyed.select("key", "text"), model).filter(F.col("score") < jobs.GOOD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 in 100 five-word shingles."""
-    return _without(docs, near_duplicates.near_duplicates(docs, percent=80).filter("not kept"))
+    """Keep one row of each group that shares 80 in 100 five-word shingles, and of equal rows."""
+    keyed = _keyed(docs)
+    found = near_duplicates.near_duplicates(keyed, "key", percent=80)
+    return _without(keyed.dropDuplicates(["key"]), found.filter("not kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep nine tenths of the tokens, so that domains, languages and sources come closer to their weights."""
-    sized = materialize(tokens.token_counts(jobs.in_source_tree(docs), tokens.tokenizer_file()))
+    keyed = _keyed(docs)
+    tree = jobs.in_source_tree(keyed.withColumn("doc_id", F.col("key")))
+    sized = materialize(tokens.token_counts(tree, tokens.tokenizer_file()))
     mixed = mixing.mix(sized, "doc_id", jobs.MIX_LEVELS, jobs.MIX_WEIGHTS, share=0.9)
-    return docs.join(mixed.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    return keyed.join(mixed.select(F.col("doc_id").alias("key")).distinct(), "key", "left_semi").drop("key")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -206,3 +206,17 @@ def test_pipeline_stages(spark, odd_dir):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, odd_dir).count() == 0
+
+
+def test_pipeline_judges_rows_not_ids(spark, odd_dir):
+    # Made-up documents: repeated and missing ids, good and far too short texts.
+    rng = random.Random(6)
+    good = [" ".join(f"w{rng.randrange(5000)}" for _ in range(60)) for _ in range(4)]
+    rows = [(1, good[0]), (1, good[0]), (1, "short"), (2, good[1]), (None, good[2]), (None, "brief"), (None, good[3]), (3, good[3])]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], "doc_id long, text string, lang string, source string")
+    ruled = corpus_pipeline.apply_quality_rules(spark, docs, odd_dir).checkpoint()
+    assert Counter(r["text"] for r in ruled.collect()) == Counter(t for _, t in rows if t in good)
+    single = corpus_pipeline.drop_near_duplicates(spark, ruled, odd_dir).checkpoint()
+    assert sorted(r["text"] for r in single.collect()) == sorted(good)
+    mixed = [r["doc_id"] for r in corpus_pipeline.mix_sources(spark, single, odd_dir).collect()]
+    assert None in mixed
