@@ -52,12 +52,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep nine tenths of the tokens, so that domains, languages and sources come closer to their weights."""
+    """Keep every document and repeat those of scarce sources, up to four times in all, to reach the weights."""
     keyed = _keyed(docs)
     tree = jobs.in_source_tree(keyed.withColumn("doc_id", F.col("key")))
     sized = materialize(tokens.token_counts(tree, tokens.tokenizer_file()))
-    mixed = mixing.mix(sized, "doc_id", jobs.MIX_LEVELS, jobs.MIX_WEIGHTS, share=0.9)
-    return keyed.join(mixed.select(F.col("doc_id").alias("key")).distinct(), "key", "left_semi").drop("key")
+    mixed = mixing.mix(sized, "doc_id", jobs.MIX_LEVELS, jobs.MIX_WEIGHTS, share=None, epochs=4)
+    return keyed.join(mixed.select(F.col("doc_id").alias("key"), "epoch").distinct(), "key").drop("key", "epoch")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

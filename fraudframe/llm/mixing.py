@@ -63,12 +63,16 @@ def mix(
     id_column: str,
     levels: Sequence[str],
     weights: Mapping[str, Mapping[str, float]],
-    share: float,
+    share: float | None,
     epochs: float = 1,
     seed: int = 0,
 ) -> DataFrame:
     """The rows of ``docs`` that fill a budget of ``share`` times all tokens.
 
+    Without a ``share``, the budget is the least that meets the weights and takes
+    every document of every leaf (of weight above zero) once or more; leaves too
+    scarce for their weight repeat, up to ``epochs`` times.
+
     ``docs`` has ``tokens`` and the string columns ``levels``, outermost first.
     ``weights`` maps a level to the weights of its names. A row comes once for
     each ``epoch`` (from 0) that takes it. The document in which a leaf's budget
@@ -80,7 +84,13 @@ def mix(
     named = named.withColumn("tokens", F.coalesce(F.col("tokens").cast("bigint"), F.lit(0)))
     leaves = materialize(named.groupBy(*levels).agg(F.sum("tokens").alias("size")).filter("size > 0"))
     total = leaves.agg(F.sum("size")).first()[0] or 0
-    budgets = leaf_budgets(leaves, levels, weights, F.lit(share * total), epochs)
+    if share is None:
+        # A budget of one token is below every capacity, so it splits by weight alone.
+        parts = leaf_budgets(leaves, levels, weights, F.lit(1.0), 1).filter("budget > 0")
+        budget = parts.agg(F.max(F.col("size") / F.col("budget"))).first()[0] or 0.0
+    else:
+        budget = share * total
+    budgets = leaf_budgets(leaves, levels, weights, F.lit(budget), epochs)
     budgets = budgets.withColumn("rounds", F.floor(F.col("budget") / F.col("size")))
     budgets = materialize(budgets.withColumn("rest", F.col("budget") - F.col("rounds") * F.col("size")))
 

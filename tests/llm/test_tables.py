@@ -103,6 +103,12 @@ def test_mix_takes_whole_epochs_and_a_prefix(spark):
     assert not found.duplicated(["id", "epoch"]).any() and 5000 not in set(found.id)
 
 
+def test_mix_without_share_takes_everything_and_meets_weights(spark):
+    docs = spark.range(1000).selectExpr("id", "if(id < 800, 'a', 'b') source", "10 tokens")
+    found = mixing.mix(docs, "id", ["source"], {}, share=None, epochs=4).toPandas()
+    assert set(found.id) == set(range(1000)) and found.source.value_counts().to_dict() == {"a": 800, "b": 800}
+
+
 def test_every_speaker_becomes_the_assistant(spark):
     # Made-up chat turns.
     turns = [(1, 0, "system", "Be brief."), (1, 2, "bob", "Hi\nAnn"), (1, 1, "ann", "Hello"), (1, 1, "ann", "Hello"), (1, None, None, None), (2, 0, "system", "Alone")]
@@ -200,7 +206,11 @@ def test_pipeline_stages(spark, odd_dir):
         docs = stage(spark, docs, odd_dir).checkpoint()
         assert docs.columns == columns
         sizes.append(docs.count())
-    assert all(a > b > 0 for a, b in zip(sizes, sizes[1:]))
+        if stage is corpus_pipeline.mix_sources:
+            times = Counter(r["doc_id"] for r in docs.select("doc_id").collect())
+            assert set(times) == before and max(times.values()) > 1
+        before = {r["doc_id"] for r in docs.select("doc_id").collect()}
+    assert all(a > b > 0 for a, b in zip(sizes[:-1], sizes[1:-1]))
     held = {d["doc_id"] for r in corpus_pipeline.pack_sequences(spark, docs, odd_dir).select("documents").collect() for d in r["documents"]}
     assert held == {r["doc_id"] for r in docs.select("doc_id").collect()}
     empty = docs.limit(0)
@@ -218,5 +228,4 @@ def test_pipeline_judges_rows_not_ids(spark, odd_dir):
     assert Counter(r["text"] for r in ruled.collect()) == Counter(t for _, t in rows if t in good)
     single = corpus_pipeline.drop_near_duplicates(spark, ruled, odd_dir).checkpoint()
     assert sorted(r["text"] for r in single.collect()) == sorted(good)
-    mixed = [r["doc_id"] for r in corpus_pipeline.mix_sources(spark, single, odd_dir).collect()]
-    assert None in mixed
+    assert {r["text"] for r in corpus_pipeline.mix_sources(spark, single, odd_dir).collect()} == set(good)
