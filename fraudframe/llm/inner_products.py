@@ -10,6 +10,7 @@ score. A query stops once those are few, and only they are scored exactly.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,6 +78,9 @@ def top_inner_products(
     hold a null or non-finite component, take no part, and vectors of different
     width never meet. Returns query_id, rank (from 1), id and score.
 
+    Equal query rows are one query. Different vectors under one id are queries of
+    their own, each with its ranks from 1. As candidates, all rows count.
+
     Each block's index meets each block of queries once, so a task holds one
     block of either, whatever the size of the table.
     """
@@ -86,7 +90,7 @@ def top_inner_products(
     rows = materialize(rows.withColumn("width", F.size("values")))
     counts = rows.agg(F.count("*").alias("all"), F.count_if("asks").alias("asks")).first()
     index = _blocks(rows, block_rows, counts["all"], "block")
-    asked = _blocks(rows.filter("asks"), query_rows, counts["asks"], "asked")
+    asked = _blocks(rows.filter("asks").dropDuplicates(["id", "values"]), query_rows, counts["asks"], "asked")
     index = index.withColumn("asked", F.explode(F.sequence(F.lit(0), F.lit(-(-counts["asks"] // query_rows) or 1) - 1)))
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(-(-counts["all"] // block_rows) or 1) - 1)))
     keys = [F.col(c).cast("bigint").alias(c) for c in ("width", "block", "asked")]
@@ -98,14 +102,19 @@ def top_inner_products(
                 ids, values, asks, queries = (
                     batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("block_ids", "block_values", "asked_ids", "asked_values")
                 )
-                best = ImpactIndex(ids, values.reshape(len(ids), -1)).search(queries.reshape(len(asks), -1), asks, k)
+                queries = queries.reshape(len(asks), -1)
+                best = ImpactIndex(ids, values.reshape(len(ids), -1)).search(queries, asks, k)
                 sizes = [len(x) for x, _ in best]
+                digests = np.array([hashlib.blake2b(q.tobytes(), digest_size=16).digest() for q in queries], dtype=object)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(asks, sizes)), pa.array(np.concatenate([x for x, _ in best])), pa.array(np.concatenate([s for _, s in best]))],
-                    names=["query_id", "id", "score"],
+                    [
+                        pa.array(np.repeat(asks, sizes)), pa.array(np.repeat(digests, sizes), pa.binary()),
+                        pa.array(np.concatenate([x for x, _ in best])), pa.array(np.concatenate([s for _, s in best])),
+                    ],
+                    names=["query_id", "vector", "id", "score"],
                 )
 
     kind = rows.schema["id"].dataType.simpleString()
-    hits = pairs.select("block_ids", "block_values", "asked_ids", "asked_values").mapInArrow(search, f"query_id {kind}, id {kind}, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    hits = pairs.select("block_ids", "block_values", "asked_ids", "asked_values").mapInArrow(search, f"query_id {kind}, vector binary, id {kind}, score bigint")
+    rank = F.row_number().over(Window.partitionBy("query_id", "vector").orderBy(F.desc("score"), "id"))
     return hits.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -163,6 +163,13 @@ def test_top_products_match_brute_force(spark):
     assert found[found.query_id == 650].id.tolist() == [651] and not set(found.id) & {600, 601, 602, 700}
 
 
+def test_repeated_queries_keep_all_ranks(spark):
+    rows = [(0, [1.0, 0.0])] * 2 + [(0, [0.0, 1.0])] + [(i, [float(i), float(-i)]) for i in range(1, 6)]
+    vectors = spark.createDataFrame(rows, "id long, embedding array<double>")
+    found = inner_products.top_inner_products(vectors, F.col("id") == 0, 3, scale=1).collect()
+    assert sorted((r["rank"], r["id"]) for r in found) == [(1, 1), (1, 5), (2, 2), (2, 4), (3, 3), (3, 3)]
+
+
 def test_patterns_hold_every_piece():
     rng = random.Random(1)
     for _ in range(20):
