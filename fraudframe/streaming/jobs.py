@@ -21,12 +21,18 @@ from fraudframe.sources import exports, tables
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stream of one table's Parquet files; the table is a single file or a folder that can grow."""
-    schema = tables.read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema)
+    """A stream of one table's Parquet files; the table is a single file or a folder that can grow.
+
+    Streams watch folders, so a single file is the one matching its name in the folder around it.
+    """
+    table, path = tables.read_table(spark, data_dir, name), tables.table_path(data_dir, name)
+    reader = spark.readStream.schema(table.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables.table_path(data_dir, name))
+    folder, _, file_name = path.rpartition("/")
+    if [f.rpartition("/")[2] for f in table.inputFiles()] == [file_name]:
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
+    return reader.parquet(path)
 
 
 def _state(spark: SparkSession, job: str, data_dir: str) -> str:

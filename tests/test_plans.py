@@ -52,7 +52,7 @@ def test_exact_split_never_uses_a_single_partition(spark):
     assert "Window" in text
 
 
-def test_roc_running_totals_are_bucketed(spark):
-    text = plan(evaluation.roc_curve(spark, data_dir("sf0.01")))
-    # The only global window is over bucket totals; row-level windows are per bucket.
-    assert "_bk" in text
+def test_roc_running_totals_run_over_ranges(spark):
+    """Rows are ranked inside score ranges; only the ranges' totals are summed per scorer."""
+    windows = [line for line in plan(evaluation.roc_curve(spark, data_dir("sf0.01"))).splitlines() if "Window [" in line]
+    assert windows and all("_range#" in line and ("(scorer" not in line or "sum(_b" in line or ", _range#" in line) for line in windows)
