@@ -63,47 +63,49 @@ def mix(
     id_column: str,
     levels: Sequence[str],
     weights: Mapping[str, Mapping[str, float]],
-    share: float | None,
+    share: float,
     epochs: float = 1,
+    least: float = 0,
     seed: int = 0,
 ) -> DataFrame:
     """The rows of ``docs`` that fill a budget of ``share`` times all tokens.
 
-    Without a ``share``, the budget is the least that meets the weights and takes
-    every document of every leaf (of weight above zero) once or more; leaves too
-    scarce for their weight repeat, up to ``epochs`` times.
-
     ``docs`` has ``tokens`` and the string columns ``levels``, outermost first.
-    ``weights`` maps a level to the weights of its names. A row comes once for
-    each ``epoch`` (from 0) that takes it. The document in which a leaf's budget
-    ends is taken whole. Null names count as empty ones, null tokens as 0, and
-    leaves without tokens give no rows. ``docs`` is read several times and must
-    not change in between.
+    ``weights`` maps a level to the weights of its names. No leaf repeats more
+    than ``epochs`` times, and each gets ``least`` epochs even where its weight
+    gives it less: with 1, every document is taken, and a budget of one corpus
+    grows to less than two.
+
+    A row comes once for each ``epoch`` (from 0) that takes it; ``docs`` should
+    have no other column of that name, which would be replaced. The document in
+    which a leaf's budget ends is taken whole. Null names count as empty ones,
+    null tokens as 0, and leaves without tokens give no rows. ``docs`` is read
+    several times and must not change in between.
     """
+    names = [f"level{i}" for i in range(len(levels))]
     named = docs.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in levels})
     named = named.withColumn("tokens", F.coalesce(F.col("tokens").cast("bigint"), F.lit(0)))
-    leaves = materialize(named.groupBy(*levels).agg(F.sum("tokens").alias("size")).filter("size > 0"))
+    # The caller's columns travel in one struct, so that none can clash with those below.
+    named = named.select(
+        F.struct(*docs.columns).alias("row"), F.col(id_column).alias("id"), "tokens", *(F.col(c).alias(n) for c, n in zip(levels, names))
+    )
+    leaves = materialize(named.groupBy(*names).agg(F.sum("tokens").alias("size")).filter("size > 0"))
     total = leaves.agg(F.sum("size")).first()[0] or 0
-    if share is None:
-        # A budget of one token is below every capacity, so it splits by weight alone.
-        parts = leaf_budgets(leaves, levels, weights, F.lit(1.0), 1).filter("budget > 0")
-        budget = parts.agg(F.max(F.col("size") / F.col("budget"))).first()[0] or 0.0
-    else:
-        budget = share * total
-    budgets = leaf_budgets(leaves, levels, weights, F.lit(budget), epochs)
+    budgets = leaf_budgets(leaves, names, {n: weights.get(c, {}) for c, n in zip(levels, names)}, F.lit(share * total), epochs)
+    budgets = budgets.withColumn("budget", F.greatest("budget", F.col("size") * F.lit(float(least))))
     budgets = budgets.withColumn("rounds", F.floor(F.col("budget") / F.col("size")))
     budgets = materialize(budgets.withColumn("rest", F.col("budget") - F.col("rounds") * F.col("size")))
 
-    draw = F.xxhash64(F.lit(seed), "rounds", id_column)
-    rows = named.join(broadcast_if_small(budgets.drop("budget", "size"), SMALL_TREE), list(levels))
+    draw = F.xxhash64(F.lit(seed), "rounds", "id")
+    rows = named.join(broadcast_if_small(budgets.drop("budget", "size"), SMALL_TREE), names)
     rows = rows.withColumn("draw", draw).withColumn("bucket", F.pmod(F.shiftrightunsigned("draw", 40), F.lit(BUCKETS)))
-    sums = rows.groupBy(*levels, "bucket", "rest").agg(F.sum("tokens").alias("in_bucket"))
-    up_to = F.sum("in_bucket").over(Window.partitionBy(*levels).orderBy("bucket"))
-    cut = sums.withColumn("before", up_to - F.col("in_bucket")).filter("before < rest").groupBy(*levels)
+    sums = rows.groupBy(*names, "bucket", "rest").agg(F.sum("tokens").alias("in_bucket"))
+    up_to = F.sum("in_bucket").over(Window.partitionBy(*names).orderBy("bucket"))
+    cut = sums.withColumn("before", up_to - F.col("in_bucket")).filter("before < rest").groupBy(*names)
     cut = materialize(cut.agg(F.max(F.struct("bucket", "before")).alias("cut")))
-    rows = rows.join(broadcast_if_small(cut, SMALL_TREE), list(levels), "left")
+    rows = rows.join(broadcast_if_small(cut, SMALL_TREE), names, "left")
 
-    inside = Window.partitionBy(*levels).orderBy("draw", id_column, "tokens")
+    inside = Window.partitionBy(*names).orderBy("draw", "id", "tokens")
     ends = rows.filter("bucket = cut.bucket")
     ends = ends.withColumn("start", F.col("cut.before") + F.sum("tokens").over(inside) - F.col("tokens"))
     ends = ends.withColumn("times", F.col("rounds") + (F.col("start") < F.col("rest")).cast("int")).drop("start")
@@ -111,4 +113,4 @@ def mix(
     whole = whole.withColumn("times", F.col("rounds") + F.coalesce(F.expr("bucket < cut.bucket"), F.lit(False)).cast("int"))
     taken = whole.unionByName(ends).filter("times > 0")
     taken = taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), (F.col("times") - 1).cast("int"))))
-    return taken.drop("rounds", "rest", "draw", "bucket", "cut", "times")
+    return taken.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "epoch"), "epoch")

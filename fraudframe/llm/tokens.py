@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,8 @@ from fraudframe.llm.arrow import map_batches
 
 BYTE_BPE = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
+# White space so long that the fast encoder's pattern search runs out of steps.
+LONG_SPACE = re.compile(r"\s{100000}")
 # How byte-level BPE vocabularies of this kind split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -24,7 +28,11 @@ def tokenizer_file(name: str = BYTE_BPE, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes whole texts with the vocabulary of a rank file."""
+    """Encodes whole texts with the vocabulary of a rank file.
+
+    Texts with very long white space go to the slower tokenizer in the ``.json``
+    file beside it, which has the same vocabulary and gives the same ids.
+    """
 
     def __init__(self, path: str):
         import tiktoken
@@ -34,9 +42,18 @@ class TextEncoder:
         self.encoding = tiktoken.Encoding(
             os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
         )
+        self.patient_path = os.path.splitext(path)[0] + ".json"
+
+    @cached_property
+    def patient(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(self.patient_path)
 
     def encode(self, text: str | None) -> bytes:
         """Little-endian unsigned 32-bit ids; none for null. An end-of-text mark in the text is one id."""
+        if text and LONG_SPACE.search(text):
+            return array("I", self.patient.encode(text, add_special_tokens=False).ids).tobytes()
         if text and END_OF_TEXT in text:
             return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
         return array("I", self.encoding.encode_ordinary(text or "")).tobytes()

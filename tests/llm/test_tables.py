@@ -103,10 +103,16 @@ def test_mix_takes_whole_epochs_and_a_prefix(spark):
     assert not found.duplicated(["id", "epoch"]).any() and 5000 not in set(found.id)
 
 
-def test_mix_without_share_takes_everything_and_meets_weights(spark):
-    docs = spark.range(1000).selectExpr("id", "if(id < 800, 'a', 'b') source", "10 tokens")
-    found = mixing.mix(docs, "id", ["source"], {}, share=None, epochs=4).toPandas()
-    assert set(found.id) == set(range(1000)) and found.source.value_counts().to_dict() == {"a": 800, "b": 800}
+def test_mix_with_a_least_epoch_keeps_everything(spark):
+    """Uneven leaves: nothing is lost, the total stays below two corpora and shares move towards the weights."""
+    docs = spark.range(1000).selectExpr("id", "if(id < 900, 'a', if(id < 990, 'b', 'c')) source", "10 tokens", "'x' row", "1 draw", "2 times")
+    weights = {"a": 1.0, "b": 1.0, "c": 1.0}
+    found = mixing.mix(docs, "id", ["source"], {"source": weights}, share=1.0, epochs=4, least=1)
+    assert found.columns == [*docs.columns, "epoch"]
+    found = found.toPandas()
+    assert set(found.id) == set(range(1000)) and len(found) < 2000 and not found.duplicated(["id", "epoch"]).any()
+    before, after = {"a": 0.9, "b": 0.09, "c": 0.01}, found.source.value_counts(normalize=True).to_dict()
+    assert all(abs(after[s] - 1 / 3) < abs(before[s] - 1 / 3) for s in weights)
 
 
 def test_every_speaker_becomes_the_assistant(spark):

@@ -144,6 +144,13 @@ def test_ids_are_the_tokenizers():
     assert list(map(tokens.TextEncoder(tokens.tokenizer_file()).encode, texts)) == want
 
 
+def test_ids_of_very_long_white_space():
+    text = "a" + " " * 2_000_000 + "b\n"
+    whole = Tokenizer.from_file(tokens.tokenizer_file("byte_bpe_50k.json"))
+    found = tokens.TextEncoder(tokens.tokenizer_file()).encode(text)
+    assert np.array_equal(np.frombuffer(found, "<u4"), whole.encode(text, add_special_tokens=False).ids)
+
+
 def test_merge_ranks_become_log_probabilities():
     scores = piece_counts.piece_scores(tokens.tokenizer_file("piece_bpe_32k.model"))
     assert list(scores.values()) == pytest.approx([-np.log(rank + 2) for rank in range(len(scores))])
