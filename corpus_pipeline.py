@@ -15,25 +15,28 @@ from fraudframe.session import job_folder, materialize
 from fraudframe.sources.tables import read_table
 
 
+KEY = "_row_key"  # no column of documents has this name
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``key``: the id and a digest of the whole row.
+    """``docs`` with a key: the id and a digest of the whole row.
 
     Ids can be null or name several texts. Only rows that are equal in every
     column share a key, and those deserve the same verdict.
     """
     digest = F.unhex(F.md5(F.to_json(F.struct(*docs.columns)).cast("binary")))
-    return docs.withColumn("key", F.struct("doc_id", digest.alias("digest")))
+    return docs.withColumn(KEY, F.struct("doc_id", digest.alias("digest")))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose key is rejected."""
-    return docs.join(rejected.select("key").distinct(), "key", "left_anti").drop("key")
+    return docs.join(rejected.select(KEY).distinct(), KEY, "left_anti").drop(KEY)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or lie far outside their language and source."""
     keyed = _keyed(docs)
-    judged = outliers.quality_rules(keyed.select("key", "lang", "source", "text"), ["lang", "source"])
+    judged = outliers.quality_rules(keyed.select(KEY, "lang", "source", "text"), ["lang", "source"])
     return _without(keyed, judged.filter("not kept"))
 
 
@@ -41,23 +44,29 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Drop documents whose lines look bad to the line model fitted on this run's labelled documents."""
     keyed = _keyed(docs)
     model = line_quality.train_line_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
-    return _without(keyed, line_quality.score_quality(keyed.select("key", "text"), model).filter(F.col("score") < jobs.GOOD))
+    return _without(keyed, line_quality.score_quality(keyed.select(KEY, "text"), model).filter(F.col("score") < jobs.GOOD))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group that shares 80 in 100 five-word shingles, and of equal rows."""
     keyed = _keyed(docs)
-    found = near_duplicates.near_duplicates(keyed, "key", percent=80)
-    return _without(keyed.dropDuplicates(["key"]), found.filter("not kept"))
+    found = near_duplicates.near_duplicates(keyed, KEY, percent=80)
+    return _without(keyed.dropDuplicates([KEY]), found.filter("not kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep every document and repeat those of scarce sources, up to four times in all, to reach the weights."""
+    """Keep every document, and repeat those of scarce sources up to four times in all.
+
+    One corpus of tokens is shared out by weight, and a source whose share is
+    below its size still keeps all it has, so the result is less than twice the input.
+    """
     keyed = _keyed(docs)
-    tree = jobs.in_source_tree(keyed.withColumn("doc_id", F.col("key")))
+    tree = jobs.in_source_tree(keyed.withColumn("doc_id", F.col(KEY)))
     sized = materialize(tokens.token_counts(tree, tokens.tokenizer_file()))
-    mixed = mixing.mix(sized, "doc_id", jobs.MIX_LEVELS, jobs.MIX_WEIGHTS, share=None, epochs=4)
-    return keyed.join(mixed.select(F.col("doc_id").alias("key"), "epoch").distinct(), "key").drop("key", "epoch")
+    mixed = mixing.mix(sized, "doc_id", jobs.MIX_LEVELS, jobs.MIX_WEIGHTS, share=1.0, epochs=4, least=1)
+    times = mixed.groupBy(F.col("doc_id").alias(KEY)).agg((F.max("epoch") + 1).cast("int").alias("_times"))
+    copies = keyed.join(times, KEY).select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_times"))).alias("_copy"))
+    return copies.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
