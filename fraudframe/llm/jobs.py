@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from fraudframe.llm import (
     archives,
+    centroids,
+    exact_duplicates,
     inner_products,
     line_quality,
+    manifest,
     mixing,
     near_duplicates,
     outliers,
@@ -119,3 +122,29 @@ def check_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.quality_rules(docs, ["lang", "source"]).select(
         "doc_id", *outliers.COUNTS, "base_failed", "kept", "distance"
     )
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all vectors of 64 components around eight centroids, in ten rounds."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), "embedding")
+    return centroids.cluster_vectors(vectors, k=8, rounds=10, width=64, seed=3).withColumnRenamed("id", "vec_id")
+
+
+def check_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash all documents into one root, and show which copies fail once half of them have lost their line breaks."""
+    docs = read_table(spark, data_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copy = F.when(tampered, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    found = manifest.merkle_manifest(
+        docs, "source", "doc_id", manifest.record_hash([*fields, F.col("text")]), manifest.record_hash([*fields, copy])
+    )
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_hash(F.col("path")).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents of identical text, of which the latest id stays."""
+    found = exact_duplicates.exact_duplicates(read_table(spark, data_dir, "documents"), keep="largest")
+    return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
