@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import bisect
 from collections.abc import Iterator
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
@@ -59,30 +60,29 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[Pattern]:
 def _fillings(
     lengths: list[int], counts: dict[int, int], room: int, waste: int, effort: list[int]
 ) -> Iterator[tuple[int, ...]]:
-    """Undominated sets of pieces that leave at most ``waste`` of ``room``.
+    """Undominated sets of pieces that leave at most ``waste`` of ``room``, those that leave less first.
 
     A set is dominated if a piece still fits into what it leaves, or could take
-    the place of a shorter one in it. Each step taken lowers ``effort``.
+    the place of a shorter one in it. Sets are looked for only as they are asked
+    for. Each step taken lowers ``effort``, and nothing else ends the search.
     """
-    found: list[tuple[int, tuple[int, ...]]] = []
-    stack: list[tuple[int, int, tuple[int, ...]]] = [(0, room, ())]
-    steps = 500
-    while stack and steps and effort[0] > 0 and len(found) < 8:
-        steps -= 1
-        effort[0] -= 1
-        at, space, chosen = stack.pop()
-        while at < len(lengths) and lengths[at] > space:
-            at += 1
-        if at == len(lengths):
-            if space <= waste and not _dominated(lengths, counts, chosen, space):
-                found.append((space, chosen))
-                if not space:
-                    break
-            continue
-        length = lengths[at]
-        for n in range(min(counts[length], space // length) + 1):
-            stack.append((at + 1, space - n * length, chosen + (length,) * n))
-    yield from (chosen for _, chosen in sorted(found, key=lambda x: (x[0], len(x[1]))))
+    above, limit = -1, 0
+    while above < waste:
+        stack: list[tuple[int, int, tuple[int, ...]]] = [(0, room, ())]
+        while stack:
+            if effort[0] <= 0:
+                return
+            effort[0] -= 1
+            at, space, chosen = stack.pop()
+            at = bisect.bisect_left(lengths, -space, lo=at, key=neg)
+            if at == len(lengths):
+                if above < space <= limit and not _dominated(lengths, counts, chosen, space):
+                    yield chosen
+                continue
+            length = lengths[at]
+            for n in range(min(counts[length], space // length) + 1):
+                stack.append((at + 1, space - n * length, chosen + (length,) * n))
+        above, limit = limit, min(waste, 2 * limit + 1)
 
 
 def _dominated(lengths: list[int], counts: dict[int, int], chosen: tuple[int, ...], space: int) -> bool:
