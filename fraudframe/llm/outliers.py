@@ -2,9 +2,10 @@
 
 Every document gets a vector of transformed statistics. For each language and
 source, a minimum-covariance-determinant estimate describes the bulk of the
-documents: starting from medians, repeated concentration steps re-estimate mean
-and covariance from the closest three quarters. Documents far from it by
-Mahalanobis distance are rejected, as are those that fail the base rules.
+documents. Several starts each take concentration steps, which re-estimate mean
+and covariance from the closest three quarters; the start whose covariance has
+the smallest determinant goes on. Documents far from it by Mahalanobis distance
+are rejected, as are those that fail the base rules.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-# Transformed statistics, and the spread that each one is granted at least.
-# Without it, a rule that nearly all documents satisfy exactly would make every
-# small departure an outlier.
+# Transformed statistics, and the spread that each one is granted at least. A
+# narrower one is widened to it, or a rule that nearly all documents satisfy
+# exactly would make every small departure an outlier.
 FEATURES = {
     "ln(1 + n_words)": 0.5,
     "word_chars / greatest(n_words, 1)": 0.5,
@@ -38,7 +39,8 @@ FEATURES = {
     "sqrt(n_repeat_words / greatest(n_words, 1))": 0.12,
 }
 CORE_SHARE = 0.75
-STEPS = 4
+STARTS = 4  # medians, all rows, and two random eighths of the rows
+FIRST_STEPS, LAST_STEPS = 2, 2  # for every start, then for the best one
 SMALL_GROUPS = 10_000
 
 
@@ -100,61 +102,81 @@ def _distance(center: str, inverse: str) -> F.Column:
     return sum(terms[1:], terms[0])
 
 
-def _inverted(moments: DataFrame) -> DataFrame:
-    """Center and inverse covariance of each group from its sums, all in tasks."""
-    d, floors = len(FEATURES), np.diag(np.square(list(FEATURES.values())))
+def _estimates(rows: DataFrame) -> DataFrame:
+    """Center, inverse covariance and log determinant of the ``x`` of each group and start."""
+    d, floors = len(FEATURES), np.square(list(FEATURES.values()))
+    sums = F.array(*(F.sum(F.col("x")[i]) for i in range(d)))
+    squares = F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(d) for j in range(d)))
+    moments = rows.groupBy("g", "start").agg(F.count("*").alias("n"), sums.alias("sums"), squares.alias("squares"))
 
     def invert(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            centers, inverses = [], []
+            centers, inverses, sizes = [], [], []
             for n, sums, squares in zip(f["n"], f["sums"], f["squares"]):
                 mean = np.asarray(sums, dtype=float) / n
                 cov = np.asarray(squares, dtype=float).reshape(d, d) / n - np.outer(mean, mean)
+                cov += np.diag(np.maximum(floors - np.diag(cov), 1e-6 * floors))
                 centers.append(mean)
-                inverses.append(np.linalg.inv(cov + floors).ravel())
-            yield pd.DataFrame({"g": f["g"], "center": centers, "inverse": inverses})
+                inverses.append(np.linalg.inv(cov).ravel())
+                sizes.append(np.linalg.slogdet(cov)[1])
+            yield pd.DataFrame({"g": f["g"], "start": f["start"], "center": centers, "inverse": inverses, "size": sizes})
 
-    return moments.mapInPandas(invert, "g bigint, center array<double>, inverse array<double>")
+    return materialize(moments.mapInPandas(invert, "g bigint, start int, center array<double>, inverse array<double>, size double"))
+
+
+def _first_estimates(rows: DataFrame) -> DataFrame:
+    """One estimate for each group and start, from ``rows`` (g, x)."""
+    d = len(FEATURES)
+    medians = F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in range(d)))
+    eye = F.array(*(F.lit(1.0 / f**2 if i == j else 0.0) for i, f in enumerate(FEATURES.values()) for j in range(d)))
+    middle = rows.groupBy("g").agg(medians.alias("center"))
+    middle = middle.select("g", F.lit(0).alias("start"), "center", eye.alias("inverse"), F.lit(0.0).alias("size"))
+    eighth = F.pmod(F.xxhash64("x"), F.lit(8)).cast("int")
+    members = F.filter(F.sequence(F.lit(1), F.lit(STARTS - 1)), lambda s: (s == 1) | (eighth == s))
+    return materialize(middle).unionByName(_estimates(rows.select("g", "x", F.explode(members).alias("start"))))
+
+
+def _distances(rows: DataFrame, model: DataFrame, share: float) -> tuple[DataFrame, DataFrame]:
+    """Distance of every row from each of its group's estimates, and the ``cut`` below which ``share`` of them lie."""
+    near = rows.join(broadcast_if_small(model, STARTS * SMALL_GROUPS), "g").select("g", "start", "x", _distance("center", "inverse").alias("distance"))
+    return near, materialize(near.groupBy("g", "start").agg(F.percentile_approx("distance", share).alias("cut")))
+
+
+def bulk_estimates(rows: DataFrame) -> DataFrame:
+    """Minimum covariance determinant of each group of ``rows`` (g, x): g, center, inverse and size."""
+
+    def concentrate(model: DataFrame, steps: int) -> DataFrame:
+        for _ in range(steps):
+            near, cut = _distances(rows, model, CORE_SHARE)
+            model = _estimates(near.join(broadcast_if_small(cut, STARTS * SMALL_GROUPS), ["g", "start"]).filter("distance <= cut"))
+        return model
+
+    tried = concentrate(_first_estimates(rows), FIRST_STEPS)
+    best = tried.groupBy("g").agg(F.min(F.struct("size", "start", "center", "inverse")).alias("best"))
+    return concentrate(materialize(best.select("g", "best.*")), LAST_STEPS)
 
 
 def mahalanobis(stats: DataFrame, groups: list[str]) -> DataFrame:
     """``stats`` with ``distance``, squared and scaled so that a normal bulk follows chi-square.
 
     Rows whose group columns are null form groups of their own. The estimate
-    uses every row; only one row per group is ever broadcast, and only if there
-    are few groups.
+    uses every row; only a few rows per group are ever broadcast, and only if
+    there are few groups.
     """
     d = len(FEATURES)
     x = F.array(*(F.expr(e).cast("double") for e in FEATURES))
-    rows = materialize(stats.withColumn("g", F.xxhash64(*(F.struct(F.col(c).isNull(), c) for c in groups))).withColumn("x", x))
-    narrow = rows.select("g", "x")
-
-    def per_group(table: DataFrame, of: DataFrame) -> DataFrame:
-        return table.join(broadcast_if_small(of, SMALL_GROUPS), "g")
-
-    medians = F.array(*(F.percentile_approx(F.col("x")[i], 0.5) for i in range(d)))
-    start = materialize(narrow.groupBy("g").agg(medians.alias("center")))
-    eye = F.array(*(F.lit(1.0 / f**2 if i == j else 0.0) for i, f in enumerate(FEATURES.values()) for j in range(d)))
-    model = start.withColumn("inverse", eye)
-    for step in range(STEPS + 1):
-        near = per_group(narrow, model).select("g", "x", _distance("center", "inverse").alias("distance"))
-        share = CORE_SHARE if step < STEPS else 0.5
-        cut = materialize(near.groupBy("g").agg(F.percentile_approx("distance", share).alias("cut")))
-        if step == STEPS:
-            break
-        core = per_group(near, cut).filter("distance <= cut")
-        sums = F.array(*(F.sum(F.col("x")[i]) for i in range(d)))
-        squares = F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(d) for j in range(d)))
-        model = materialize(
-            _inverted(core.groupBy("g").agg(F.count("*").alias("n"), sums.alias("sums"), squares.alias("squares")))
-        )
+    group = F.xxhash64(*(F.struct(F.col(c).isNull(), c) for c in groups))
+    # The caller's columns travel in one struct, so that none can clash with those below.
+    rows = materialize(stats.select(F.struct(*stats.columns).alias("row"), group.alias("g"), x.alias("x")))
+    model = bulk_estimates(rows.select("g", "x"))
+    _, cut = _distances(rows.select("g", "x"), model, 0.5)
     # A core narrower than a normal bulk is widened to it, never the other way.
-    scaled = model.join(cut, "g").withColumn("scale", F.greatest(F.lit(1.0), F.col("cut") / chi_square_quantile(0.5, d)))
-    found = per_group(rows, scaled).withColumn("distance", _distance("center", "inverse") / F.col("scale"))
-    return found.drop("g", "x", "center", "inverse", "cut", "scale")
+    scaled = model.join(cut, ["g", "start"]).withColumn("scale", F.greatest(F.lit(1.0), F.col("cut") / chi_square_quantile(0.5, d)))
+    found = rows.join(broadcast_if_small(scaled, SMALL_GROUPS), "g")
+    return found.select("row.*", (_distance("center", "inverse") / F.col("scale")).alias("distance"))
 
 
-def quality_rules(docs: DataFrame, groups: list[str], share: float = 1 - 1e-7) -> DataFrame:
+def quality_rules(docs: DataFrame, groups: list[str], share: float = 1 - 1e-5) -> DataFrame:
     """The base counts, ``base_failed``, ``distance`` and ``kept`` of every row.
 
     ``docs`` has ``text``, the ``groups`` columns and any others, which pass

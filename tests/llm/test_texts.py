@@ -133,6 +133,19 @@ def test_outliers_go_and_the_bulk_stays(spark):
     assert outliers.quality_rules(docs.limit(0), ["lang", "source"]).count() == 0
 
 
+def test_estimates_describe_the_bulk(spark):
+    """A quarter of far-off rows moves plain moments, but not the estimate with the smallest determinant."""
+    rng = np.random.default_rng(6)
+    bulk = rng.normal(size=(1500, 5)) * [1, 2, 3, 1, 1] + 4
+    x = np.concatenate([bulk, rng.normal(size=(400, 5)) * 0.7 + [20, -9, 4, 15, 4]])
+    rows = spark.createDataFrame([(1, v.tolist()) for v in x] + [(2, [0.0] * 5)], "g long, x array<double>").repartition(4)
+    found = {r["g"]: r for r in outliers.bulk_estimates(rows.checkpoint()).collect()}
+    assert np.allclose(found[1]["center"], bulk.mean(axis=0), atol=0.25)
+    near = bulk[np.argsort(((bulk - found[1]["center"]) @ np.reshape(found[1]["inverse"], (5, 5)) * (bulk - found[1]["center"])).sum(axis=1))[:1425]]
+    assert np.linalg.slogdet(np.cov(near.T, bias=True))[1] == pytest.approx(found[1]["size"], abs=0.05)
+    assert found[1]["size"] < np.linalg.slogdet(np.cov(x.T))[1] - 3 and found[2]["center"] == [0.0] * 5
+
+
 ODD_TEXTS = ["a  b   c \n d\n \n e  ", "x <|endoftext|> y", " lead", "tab\t x", " ", "", "\x1c a \x1d b", "don't 's 's", "é 你 好  你"]
 
 
