@@ -7,7 +7,10 @@ by line length, of the forward-backward probabilities that its lines are good.
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ _SHOUTS = b"!?"
 _STOPS = b".,;:"
 SHAPE = 11  # features of a line on its own
 WIDTH = 3 * SHAPE
+BLOCK_LINES = 4096
 
 
 def _shape(line: bytes, seen: set[bytes]) -> tuple[float, ...]:
@@ -36,18 +40,45 @@ def _shape(line: bytes, seen: set[bytes]) -> tuple[float, ...]:
     return (1.0, np.log1p(len(words)) / 5, size / len(words) / 10, distinct, *share, float(line.rstrip()[-1:] in b".!?"), again)
 
 
-def line_features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Features of each line, neighbours' included, and the lines' weights.
+def _lines(text: str | None) -> Iterator[bytes]:
+    """Lines one by one; null and empty texts are one empty line."""
+    data = (text or "").encode("utf-8", "surrogatepass")
+    for line in io.BytesIO(data):
+        yield line.removesuffix(b"\n")
+    if not data or data.endswith(b"\n"):
+        yield b""
 
-    Null and empty texts are one empty line.
-    """
-    lines, seen = (text or "").encode("utf-8", "surrogatepass").split(b"\n"), set()
-    own = np.array([_shape(x, seen) for x in lines])
-    full = np.zeros((len(lines), WIDTH))
+
+def line_shapes(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each line's own features and weight, in blocks of lines."""
+    lines, seen = _lines(text), set()
+    while block := list(islice(lines, BLOCK_LINES)):
+        yield np.array([_shape(x, seen) for x in block]), np.array([len(x) + 1.0 for x in block])
+
+
+def with_neighbours(own: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Features of lines and of those next to them, for texts of the given lengths one after another."""
+    full = np.zeros((len(own), WIDTH))
     full[:, :SHAPE] = own
     full[1:, SHAPE : 2 * SHAPE] = own[:-1]
     full[:-1, 2 * SHAPE :] = own[1:]
-    return full, np.array([len(x) + 1.0 for x in lines])
+    ends = np.cumsum(lengths)
+    full[ends - lengths, SHAPE : 2 * SHAPE] = 0
+    full[ends - 1, 2 * SHAPE :] = 0
+    return full
+
+
+def line_scores(text: str | None, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How good each line looks by its own and its neighbours' features, and the lines' weights.
+
+    Only a few numbers per line are held, however long the text.
+    """
+    parts = [(own @ weights.reshape(3, SHAPE).T, sizes) for own, sizes in line_shapes(text)]
+    said = np.concatenate([x for x, _ in parts])
+    good = said[:, 0].copy()
+    good[1:] += said[:-1, 1]
+    good[:-1] += said[1:, 2]
+    return good, np.concatenate([x for _, x in parts])
 
 
 @dataclass
@@ -101,13 +132,14 @@ def fit_line_model(features: np.ndarray, lengths: np.ndarray, labels: np.ndarray
 
 
 def train_line_model(
-    docs: DataFrame, labels: DataFrame, sample: int = 6000, max_lines: int = 2000
+    docs: DataFrame, labels: DataFrame, sample: int = 6000, max_lines: int = 300
 ) -> LineModel:
     """Fit on a bounded sample of labelled documents.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and quality (0 or 1;
     null is no label). At most ``sample`` labelled documents are used, picked by
-    a hash of the id, and of those the ones of at most ``max_lines`` lines.
+    a hash of the id, and of those the ones of at most ``max_lines`` lines: eleven
+    numbers a line, or 160 MB at most, are sent to the driver.
     Without any label, every score is one half.
     """
     picked = labels.filter("quality in (0, 1) and doc_id is not null").select("doc_id", "quality")
@@ -115,8 +147,9 @@ def train_line_model(
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("quality", "text")
 
     def features(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [line_features(t)[0].ravel() for t in batch.column("text").to_pylist()]
-        keep = [i for i, x in enumerate(found) if len(x) <= max_lines * WIDTH]
+        texts = batch.column("text").to_pylist()
+        keep = [i for i, t in enumerate(texts) if (t or "").count("\n") < max_lines]
+        found = {i: np.concatenate([own for own, _ in line_shapes(texts[i])]).ravel() for i in keep}
         return pa.RecordBatch.from_arrays(
             [batch.column("quality").take(pa.array(keep, pa.int64())), lists([found[i] for i in keep], pa.float64())],
             names=["quality", "features"],
@@ -126,17 +159,18 @@ def train_line_model(
     if not len(table):
         return LineModel(np.zeros(WIDTH), np.zeros((2, 2)))
     column = table.column("features").combine_chunks()
-    lengths = np.diff(column.offsets.to_numpy()) // WIDTH
-    return fit_line_model(column.flatten().to_numpy().reshape(-1, WIDTH), lengths, table.column("quality").to_numpy())
+    lengths = np.diff(column.offsets.to_numpy()) // SHAPE
+    features = with_neighbours(column.flatten().to_numpy().reshape(-1, SHAPE), lengths)
+    return fit_line_model(features, lengths, table.column("quality").to_numpy())
 
 
 def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
     """The other columns of ``docs`` and, in place of ``text``, its ``score`` from 0 to 1."""
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [line_features(t) for t in batch.column("text").to_pylist()]
+        found = [line_scores(t, model.weights) for t in batch.column("text").to_pylist()]
         lengths = np.array([len(w) for _, w in found])
-        good, _ = forward_backward(np.concatenate([f for f, _ in found]) @ model.weights, lengths, model.moves)
+        good, _ = forward_backward(np.concatenate([g for g, _ in found]), lengths, model.moves)
         weights, starts = np.concatenate([w for _, w in found]), np.cumsum(lengths) - lengths
         scores = np.add.reduceat(good * weights, starts) / np.add.reduceat(weights, starts)
         kept = [c for c in batch.schema.names if c != "text"]

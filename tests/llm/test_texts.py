@@ -88,6 +88,17 @@ def test_chain_probabilities_match_enumeration():
     assert np.allclose(line_quality.forward_backward(scores, lengths, moves)[0], want)
 
 
+def test_line_scores_use_both_neighbours():
+    rng = np.random.default_rng(3)
+    weights = rng.normal(size=line_quality.WIDTH)
+    texts = [None, "", "\n", "one", "A b.\n\nA b.\nlast\n", "l\n" * 9000]
+    own = [np.concatenate([x for x, _ in line_quality.line_shapes(t)]) for t in texts]
+    assert [len(x) for x in own] == [len((t or "").split("\n")) for t in texts]
+    full = line_quality.with_neighbours(np.concatenate(own), np.array([len(x) for x in own]))
+    assert np.allclose(full @ weights, np.concatenate([line_quality.line_scores(t, weights)[0] for t in texts]))
+    assert np.allclose(full[6], np.concatenate([own[4][1], own[4][0], own[4][2]]))
+
+
 def test_held_out_quality(spark, odd_dir):
     found = jobs.score_documents(spark, odd_dir).toPandas()
     assert len(found) == spark.read.parquet(f"{odd_dir}/documents.parquet").count()
