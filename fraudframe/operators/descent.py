@@ -10,11 +10,13 @@ model) and aggregates per model, so one scan serves every model and the
 generated code is identical from one iteration to the next. Each pass is
 one SQL statement over temporary views, analysed once.
 
-Per iteration of logistic gradient descent one scan evaluates the loss and
-gradient of every active model at a whole block of backtracking candidates
-t = b^j, using (beta - t g).x = beta.x - t (g.x). The first acceptable
-candidate gives the new beta together with its loss and gradient, so the
-next iteration needs no separate gradient scan.
+Per iteration of logistic gradient descent one scan evaluates the loss of every
+active model at a window of backtracking candidates t = b^j, using
+(beta - t g).x = beta.x - t (g.x). The loss is convex, so once a candidate fails,
+all longer steps do, and only the candidates around the expected one are looked
+at. The same scan sums the gradient at the step accepted two iterations ago: steps
+soon repeat or alternate, so that is nearly always the next one too, and only
+otherwise does the gradient take a scan of its own.
 
 Only coefficients, losses and gradients (a few numbers per model) travel to
 the driver; the data never does.
@@ -33,9 +35,8 @@ from pyspark.sql import functions as F
 
 ARMIJO = 0.2
 SHRINK = 0.6
-STEP_BLOCK = 32
-MAX_STEP_BLOCK = 128
-MAX_TRIES = 1_000
+WINDOW = 8
+MODELS_AT_ONCE = 1000  # models of one scan, whose coefficients are broadcast
 
 
 def feature_names(d: int) -> list[str]:
@@ -71,6 +72,7 @@ class ModelRow:
     intercept: float = 0.0
     direction: np.ndarray | None = None
     steps: Sequence[float] = ()
+    gradient_steps: Sequence[float] = ()
 
 
 def _models_frame(spark: SparkSession, rows: Sequence[ModelRow], d: int, n_steps: int = 0) -> DataFrame:
@@ -90,8 +92,8 @@ def _models_frame(spark: SparkSession, rows: Sequence[ModelRow], d: int, n_steps
     return spark.createDataFrame(data, ", ".join(schema))
 
 
-def _run_pass(spark: SparkSession, data: DataFrame, models: DataFrame, sql: str) -> list:
-    """Run one aggregation pass written as a single SQL statement.
+def _run_pass(spark: SparkSession, data: DataFrame, models: DataFrame, sql: str, fetch: Callable = DataFrame.collect):
+    """Run one pass written as a single SQL statement, and ``fetch`` its small result.
 
     ``sql`` names the design ``{design}`` and the models ``{models}``. One
     statement is analysed once, where a chain of DataFrame calls would be
@@ -102,7 +104,7 @@ def _run_pass(spark: SparkSession, data: DataFrame, models: DataFrame, sql: str)
     data.createOrReplaceTempView(design_view)
     models.createOrReplaceTempView(models_view)
     try:
-        return spark.sql(sql.format(design=design_view, models=models_view)).collect()
+        return fetch(spark.sql(sql.format(design=design_view, models=models_view)))
     finally:
         spark.catalog.dropTempView(design_view)
         spark.catalog.dropTempView(models_view)
@@ -130,39 +132,36 @@ def logistic_objective(
     spark: SparkSession, data: DataFrame, rows: Sequence[ModelRow], d: int
 ) -> dict[int, tuple[int, float, np.ndarray]]:
     """Per model: (rows, sum of w*softplus(-y m), gradient of that sum) at its beta."""
-    at_beta = [ModelRow(r.key, r.group, r.beta, r.intercept, np.zeros(d), [0.0]) for r in rows]
-    return {key: vals[0] for key, vals in logistic_at_steps(spark, data, at_beta, d).items()}
+    at_beta = [ModelRow(r.key, r.group, r.beta, r.intercept, np.zeros(d), [0.0], [0.0]) for r in rows]
+    return {key: (n, losses[0], grads[0]) for key, (n, losses, grads) in logistic_at_steps(spark, data, at_beta, d).items()}
 
 
 def logistic_at_steps(
     spark: SparkSession, data: DataFrame, rows: Sequence[ModelRow], d: int
-) -> dict[int, list[tuple[int, float, np.ndarray]]]:
-    """One scan: per model and candidate step t, loss and gradient at beta - t g.
+) -> dict[int, tuple[int, list[float], list[np.ndarray]]]:
+    """One scan: per model the rows, the loss at beta - t g for each of its steps t,
+    and the gradient there for each of its gradient steps.
 
-    The margin at the candidate is m - t (g.x), so each row computes two dot
-    products and then, per candidate (an in-task explode, no shuffle), one
-    softplus and one logistic factor. Returns (rows, loss sum, gradient sum)
-    per candidate, in candidate order.
+    The margin at a step is m - t (g.x), so each row computes two dot products,
+    one softplus per step and one gradient per gradient step.
     """
-    k = max(len(r.steps) for r in rows)
-    models = _models_frame(spark, rows, d, k)
-    steps = ", ".join(f"m.t{i}" for i in range(k))
+    k, extra = len(rows[0].steps), len(rows[0].gradient_steps)
+    at = [ModelRow(r.key, r.group, r.beta, r.intercept, r.direction, [*r.steps, *r.gradient_steps]) for r in rows]
     inner = _joined_sql(
         d,
-        f"{margin_sql(d, 'm.b', 'm._c', 'd.x')} AS _m0, {margin_sql(d, 'm.g', None, 'd.x')} AS _d, array({steps}) AS _ts",
+        f"{margin_sql(d, 'm.b', 'm._c', 'd.x')} AS _m0, {margin_sql(d, 'm.g', None, 'd.x')} AS _d, "
+        + ", ".join(f"m.t{j} AS _t{j}" for j in range(k + extra)),
     )
-    xs = ", ".join(f"x{i}" for i in range(d))
-    grads = ", ".join(f"sum(-_w * _y / (1D + exp(_y * _m)) * x{i}) AS _g{i}" for i in range(d))
-    sql = (
-        f"SELECT _key, _j, count(1) AS _n, sum(_w * {SOFTPLUS_SQL.format(z='(-_y * _m)')}) AS _loss, {grads} "
-        f"FROM (SELECT _key, _j, _y, _w, {xs}, _m0 - _t * _d AS _m "
-        f"FROM ({inner}) LATERAL VIEW posexplode(_ts) e AS _j, _t) GROUP BY _key, _j"
-    )
-    out: dict[int, list] = {}
-    for row in _run_pass(spark, data, models, sql):
-        grad = np.array([row[f"_g{i}"] for i in range(d)], dtype=float)
-        out.setdefault(row["_key"], []).append((row["_j"], (row["_n"], float(row["_loss"]), grad)))
-    return {key: [v for _, v in sorted(vals, key=lambda e: e[0])] for key, vals in out.items()}
+    losses = [f"sum(_w * {SOFTPLUS_SQL.format(z=f'(-_y * (_m0 - _t{j} * _d))')}) AS _l{j}" for j in range(k)]
+    pulls = ", ".join(f"-_w * _y / (1D + exp(_y * (_m0 - _t{k + j} * _d))) AS _p{j}" for j in range(extra))
+    grads = [f"sum(_p{j} * x{i}) AS _g{j}_{i}" for j in range(extra) for i in range(d)]
+    sql = f"SELECT _key, count(1) AS _n, {', '.join(losses + grads)} FROM (SELECT *, {pulls} FROM ({inner})) GROUP BY _key"
+    return {
+        r["_key"]: (
+            r["_n"], [r[f"_l{j}"] for j in range(k)], [np.array([r[f"_g{j}_{i}"] for i in range(d)], dtype=float) for j in range(extra)]
+        )
+        for r in _run_pass(spark, data, _models_frame(spark, at, d, k + extra), sql)
+    }
 
 
 @dataclass
@@ -186,7 +185,7 @@ class FitState:
     grad: np.ndarray | None = None
     grad_norm: float | None = None
     n: int = 0
-    last_tries: int = 0
+    tries: list[int] = field(default_factory=list)
     trace: list[tuple[int, float, float, float]] = field(default_factory=list)
 
 
@@ -195,7 +194,7 @@ class StepResult:
     step: float
     tries: int
     loss_after: float
-    grad_after: np.ndarray
+    grad_after: np.ndarray | None
 
 
 def search_steps(
@@ -203,55 +202,65 @@ def search_steps(
     data: DataFrame,
     items: Sequence[tuple[int, int, np.ndarray, np.ndarray, float, float]],
     d: int,
-    block_hint: dict[int, int] | None = None,
+    recent: dict[int, list[int]] | None = None,
 ) -> dict[int, StepResult]:
     """Backtracking step per model: first t in 1, b, b^2, ... with
     L(beta - t g) <= L(beta) - a t |g|^2, where L includes lam |beta|^2.
 
-    ``items`` are (key, group, beta, g, L(beta), lam). A block of candidates
-    is tested per scan; later blocks only for models still unresolved. The
-    penalised gradient at the accepted point comes back with the step.
+    ``items`` are (key, group, beta, g, L(beta), lam), and ``recent`` the numbers
+    of tries that a model's last steps took. L is convex, so the steps that pass
+    are all those below a bound: a window of candidates settles the search when
+    it holds the last one that fails and the first that passes. The penalised
+    gradient at the accepted point comes back with the step. A model without rows
+    accepts the first step.
     """
     pending = {it[0]: it for it in items}
-    # The loss is a sum of non-negative terms, so a step t with
-    # L(beta) - a t |g|^2 < 0 cannot pass; such candidates are counted as
-    # tried without scanning. For unscaled features this skips dozens.
-    start = {}
+    lowest, first = {}, {}  # candidates before the lowest fail; the window begins at the first
     for key, (_, _, _, g, loss0, _) in pending.items():
+        if not math.isfinite(loss0):
+            raise FloatingPointError(f"non-finite loss for model {key}")
+        # The loss is a sum of non-negative terms, so L(beta) - a t |g|^2 < 0 cannot be met.
         gg, j = float(g @ g), 0
-        while j < MAX_TRIES and loss0 - ARMIJO * SHRINK**j * gg < 0:
+        while SHRINK**j > 0 and loss0 - ARMIJO * SHRINK**j * gg < 0:
             j += 1
-        start[key] = j
+        lowest[key] = j
+        hints = (recent or {}).get(key)
+        first[key] = max(j, min(hints[-2:]) - WINDOW // 2) if hints else j
     found: dict[int, StepResult] = {}
+    bare: list[ModelRow] = []
     while pending:
-        # Block sizes come in a few fixed widths so the generated code of a
-        # pass is reused across iterations instead of recompiled.
-        need = max([(block_hint or {}).get(key, 0) - start[key] + 8 for key in pending] + [STEP_BLOCK])
-        size = STEP_BLOCK
-        while size < need and size < MAX_STEP_BLOCK:
-            size *= 2
         rows = []
         for key, (_, grp, beta, g, _, _) in pending.items():
-            steps = [SHRINK ** (start[key] + i) for i in range(size)]
-            rows.append(ModelRow(key, grp, beta, 0.0, g, steps))
+            hints = (recent or {}).get(key)
+            likely = hints[-2:][0] - 1 if hints else first[key]
+            rows.append(ModelRow(key, grp, beta, 0.0, g, [SHRINK ** (first[key] + i) for i in range(WINDOW)], [SHRINK**likely]))
         evals = logistic_at_steps(spark, data, rows, d)
-        for key in list(pending):
-            _, _, beta, g, loss0, lam = pending[key]
+        for row in rows:
+            key, (_, grp, beta, g, loss0, lam) = row.key, pending[row.key]
             gg = float(g @ g)
-            if not math.isfinite(loss0):
-                raise FloatingPointError(f"non-finite loss for model {key}")
-            for i, (_, li, gi) in enumerate(evals.get(key, [])):
-                t = SHRINK ** (start[key] + i)
-                nb = beta - t * g
-                total = li + lam * float(nb @ nb)
-                if math.isfinite(total) and total <= loss0 - ARMIJO * t * gg:
-                    found[key] = StepResult(t, start[key] + i + 1, total, gi + 2.0 * lam * nb)
-                    del pending[key]
-                    break
+            _, losses, grads = evals.get(key, (0, [0.0] * WINDOW, [np.zeros(d)]))
+            totals = [loss + lam * float((beta - t * g) @ (beta - t * g)) for t, loss in zip(row.steps, losses)]
+            good = [i for i, (t, total) in enumerate(zip(row.steps, totals)) if math.isfinite(total) and total <= loss0 - ARMIJO * t * gg]
+            if not good:
+                lowest[key] = first[key] = first[key] + WINDOW
+                if SHRINK ** first[key] == 0:
+                    raise FloatingPointError(f"no acceptable step for model {key}")
+            elif good[0] == 0 and first[key] > lowest[key]:
+                first[key] = max(lowest[key], first[key] - WINDOW + 1)
             else:
-                start[key] += size
-                if start[key] >= MAX_TRIES:
-                    raise FloatingPointError(f"no acceptable step for model {key} in {MAX_TRIES} tries")
+                t, tries = row.steps[good[0]], first[key] + good[0] + 1
+                found[key] = StepResult(t, tries, totals[good[0]], None)
+                if t == row.gradient_steps[0]:
+                    found[key].grad_after = grads[0] + 2.0 * lam * (beta - t * g)
+                else:
+                    bare.append(ModelRow(key, grp, beta - t * g))
+                del pending[key]
+    if bare:
+        lams = {it[0]: it[5] for it in items}
+        sums = logistic_objective(spark, data, bare, d)
+        for r in bare:
+            _, _, grad = sums.get(r.key, (0, 0.0, np.zeros(d)))
+            found[r.key].grad_after = grad + 2.0 * lams[r.key] * r.beta
     return found
 
 
@@ -266,13 +275,15 @@ def fit_logistic(
     """Gradient descent with backtracking for every spec at once.
 
     Loop per model: while k < max_iter and |g| > eps at the current beta,
-    take the first acceptable backtracking step. One scan evaluates loss
-    and gradient at a block of candidate steps, so the accepted candidate
-    already carries the next iteration's gradient: about one scan per
+    take the first acceptable backtracking step, in about one scan per
     iteration. ``state.loss`` and ``state.grad_norm`` end at the final beta.
     ``start`` resumes models from saved states; ``on_iteration`` is called
-    after every completed update (to persist progress).
+    after every completed update (to persist progress). Beyond
+    ``MODELS_AT_ONCE``, specs are fitted in successive batches.
     """
+    if len(specs) > MODELS_AT_ONCE:
+        batches = (specs[i : i + MODELS_AT_ONCE] for i in range(0, len(specs), MODELS_AT_ONCE))
+        return {k: s for batch in batches for k, s in fit_logistic(spark, data, batch, d, None, on_iteration).items()}
     states = dict(start or {})
     for s in specs:
         states.setdefault(s.key, FitState(s, np.zeros(d)))
@@ -297,8 +308,7 @@ def fit_logistic(
         if not stepping:
             break
         items = [(s.spec.key, s.spec.group, s.beta, s.grad, s.loss, s.spec.lam) for s in stepping]
-        hints = {s.spec.key: s.last_tries for s in stepping}
-        steps = search_steps(spark, data, items, d, hints)
+        steps = search_steps(spark, data, items, d, {s.spec.key: s.tries for s in stepping})
         for s in stepping:
             res = steps[s.spec.key]
             s.trace.append((s.k, s.loss, s.grad_norm, res.step))
@@ -306,26 +316,57 @@ def fit_logistic(
             s.loss = res.loss_after
             s.grad = res.grad_after
             s.k += 1
-            s.last_tries = res.tries
+            s.tries = [*s.tries, res.tries][-2:]
             if on_iteration is not None:
                 on_iteration(s)
     return states
 
 
-def hinge_subgradient(
-    spark: SparkSession, data: DataFrame, rows: Sequence[ModelRow], d: int
-) -> dict[int, tuple[int, np.ndarray]]:
-    """Per model: rows and sum over rows with y m < 1 of -y x (the hinge subgradient)."""
-    inner = _joined_sql(d, f"{margin_sql(d, 'm.b', 'm._c', 'd.x')} AS _m")
-    sums = ", ".join(f"sum(CASE WHEN _y * _m < 1D THEN -_y * x{i} ELSE 0D END) AS _s{i}" for i in range(d))
-    sql = f"SELECT _key, count(1) AS _n, {sums} FROM ({inner}) GROUP BY _key"
-    out = {}
-    for row in _run_pass(spark, data, _models_frame(spark, rows, d), sql):
-        out[row["_key"]] = (row["_n"], np.array([row[f"_s{i}"] for i in range(d)], dtype=float))
-    return out
+NEAR_ROWS = 32_768
+# Rows are told apart by how far a model must move before they change sides, in steps of a quarter octave.
+REACH_STEPS = 4
+MAX_REACH = 400
+
+
+def _reach_sql(d: int) -> str:
+    """Design rows with ``_gap`` (above 0 for margin violators) and their range ``_b`` of reach."""
+    norm = " + ".join(f"d.x{i} * d.x{i}" for i in range(d))
+    inner = _joined_sql(d, f"m.t0 AS _cut, 1D - d._y * ({margin_sql(d, 'm.b', 'm._c', 'd.x')}) AS _gap, sqrt({norm}) AS _norm")
+    octave = f"floor({REACH_STEPS} * log2(abs(_gap) / _norm))"
+    bucket = (
+        f"CASE WHEN _norm = 0 THEN {MAX_REACH} WHEN _gap = 0 THEN {-MAX_REACH} "
+        f"ELSE greatest({-MAX_REACH}, least({MAX_REACH}, {octave})) END"
+    )
+    return f"SELECT *, cast({bucket} AS int) AS _b FROM ({inner})"
+
 
+def _screen(
+    spark: SparkSession, data: DataFrame, group: int, beta: np.ndarray, near: int
+) -> tuple[int, float, np.ndarray, np.ndarray]:
+    """Rows in all, how far the model may move, the far rows' subgradient sum, and the near rows as -y x.
 
-SPECULATE = 16
+    A row changes sides only if the model moves by |1 - y m| / |x|. Up to
+    ``near`` rows for which that is least are near; the others keep their part
+    in the sum for as long as the model stays within the distance returned.
+    """
+    sums = ", ".join(f"sum(CASE WHEN _gap > 0D THEN -_y * x{i} ELSE 0D END) AS _s{i}" for i in range(len(beta)))
+    model = [ModelRow(0, group, beta, steps=[0.0])]
+    found = _run_pass(spark, data, _models_frame(spark, model, len(beta), 1), f"SELECT _b, count(1) AS _n, {sums} FROM ({_reach_sql(len(beta))}) GROUP BY _b")
+    found.sort(key=lambda r: r["_b"])
+    ends = np.cumsum([r["_n"] for r in found])
+    first_far = int(np.searchsorted(ends, near, side="right"))
+    far = sum((np.array([r[f"_s{i}"] for i in range(len(beta))]) for r in found[first_far:]), np.zeros(len(beta)))
+    if first_far == len(found):
+        cut, distance = MAX_REACH + 1, math.inf
+    else:
+        cut = found[first_far]["_b"]
+        distance = 0.0 if cut == -MAX_REACH else 2.0 ** (cut / REACH_STEPS) * (1 - 1e-9)
+    if not first_far:
+        return int(ends[-1]) if len(ends) else 0, distance, far, np.empty((0, len(beta)))
+    model = [ModelRow(0, group, beta, steps=[float(cut)])]
+    columns = ", ".join(f"-_y * x{i} AS x{i}" for i in range(len(beta)))
+    rows = _run_pass(spark, data, _models_frame(spark, model, len(beta), 1), f"SELECT {columns} FROM ({_reach_sql(len(beta))}) WHERE _b < _cut", DataFrame.toArrow)
+    return int(ends[-1]), distance, far, np.column_stack([c.to_numpy() for c in rows.columns])
 
 
 def fit_svm_subgradient(
@@ -337,7 +378,7 @@ def fit_svm_subgradient(
     reg: float = 0.01,
     iterations: int = 100,
     tol: float = 0.001,
-    speculate: int = SPECULATE,
+    near: int = NEAR_ROWS,
 ) -> dict[int, np.ndarray]:
     """Deterministic full-batch subgradient descent on mean hinge + reg/2 |beta|^2.
 
@@ -346,66 +387,28 @@ def fit_svm_subgradient(
     the first step with |beta' - beta| < tol * max(|beta'|, 1).
     ``keys`` are (model key, data group).
 
-    The subgradient depends on beta only through the set of rows with
-    y m < 1. Each scan therefore evaluates the exact subgradient at up to
-    ``speculate`` future iterates, predicted by assuming that set does not
-    change; the prefix of predictions whose computed subgradient equals the
-    assumed one is exactly the sequential sequence, so several iterations
-    cost one scan once the set settles.
+    The subgradient depends on beta only through the set of rows with y m < 1.
+    After a pass over all rows, only those near that boundary can enter or leave
+    the set while the model moves a little, so steps need no further pass until it
+    has moved too far. At most ``near`` rows are held outside Spark.
     """
-    group = dict(keys)
-    beta = {k: np.zeros(d) for k, _ in keys}
-    known: dict[int, tuple[int, np.ndarray]] = {}
-    done_at = {k: 0 for k in beta}  # iterations completed
-    active = set(beta)
-    slots = max(1, speculate) + 1  # slot 0 re-evaluates the current beta as the reference
-    depth = {k: 2 for k in beta}  # predictions per scan, adapted to how many were accepted
-    while active:
-        chains: dict[int, list[np.ndarray]] = {}
-        rows = []
-        for k in active:
-            if k not in known:
-                chain = []
-            else:
-                n, total = known[k]
-                mean = total / n if n else np.zeros(d)
-                chain, b, i = [], beta[k], done_at[k] + 1
-                while len(chain) < min(depth[k], slots - 1) and i <= iterations:
-                    eta = step / math.sqrt(i)
-                    nb = (1.0 - reg * eta) * b - eta * mean
-                    chain.append(nb)
-                    if float(np.linalg.norm(nb - b)) < tol * max(float(np.linalg.norm(nb)), 1.0):
-                        break
-                    b, i = nb, i + 1
-            chains[k] = chain
-            rows += [ModelRow(k * slots + j, group[k], c) for j, c in enumerate([beta[k], *chain])]
-        sub = hinge_subgradient(spark, data, rows, d)
-        for k in list(active):
-            chain = chains[k]
-            reference = sub.get(k * slots, (0, np.zeros(d)))
-            if k not in known:
-                known[k] = reference
-                continue
-            # Compare within this scan: equal sums mean an unchanged violator set.
-            assumed = reference
-            prev = beta[k]
-            accepted = 0
-            for j, c in enumerate(chain):
-                accepted = j + 1
-                # c is exact: it followed from an exact subgradient.
-                done_at[k] += 1
-                beta[k] = c
-                exact = sub.get(k * slots + j + 1, (0, np.zeros(d)))
-                stop = float(np.linalg.norm(c - prev)) < tol * max(float(np.linalg.norm(c)), 1.0)
-                if stop or done_at[k] >= iterations:
-                    active.discard(k)
-                    break
-                known[k] = exact
-                prev = c
-                if exact[0] != assumed[0] or not np.array_equal(exact[1], assumed[1]):
+    out = {}
+    for key, group in keys:
+        beta, done, moving = np.zeros(d), 0, True
+        while moving and done < iterations:
+            start = beta
+            n, distance, far, rows = _screen(spark, data, group, start, near)
+            while True:
+                total = far + rows[rows @ beta > -1.0].sum(axis=0)  # rows are -y x, so this is y m < 1
+                done += 1
+                eta = step / math.sqrt(done)
+                moved = (1.0 - reg * eta) * beta - eta * (total / n if n else total)
+                moving = float(np.linalg.norm(moved - beta)) >= tol * max(float(np.linalg.norm(moved)), 1.0)
+                beta = moved
+                if not moving or done >= iterations or float(np.linalg.norm(beta - start)) >= distance:
                     break
-            depth[k] = max(2, min(slots - 1, 2 * accepted))
-    return beta
+        out[key] = beta
+    return out
 
 
 def evaluate_linear(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +62,14 @@ def zscore(col: str, center: float | None, spread: float | None) -> Column:
     return (F.col(col) - F.lit(center)) / F.lit(spread)
 
 
+def raw_scale(beta: np.ndarray, stats: FeatureStats) -> tuple[np.ndarray, float]:
+    """Coefficients and intercept for unscaled features, from coefficients for z-scores."""
+    spread = np.array([s or 0.0 for s in stats.spread])
+    center = np.array([c or 0.0 for c in stats.center])
+    raw = np.divide(beta, spread, out=np.zeros_like(beta), where=spread != 0)
+    return raw, -float(raw @ center)
+
+
 def minmax(col: str, low: float | None, width: float | None) -> Column:
     """(x - min) / (max - min), or 0.5 where max = min; values outside stay unclipped."""
     if low is None or width is None:

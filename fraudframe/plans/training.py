@@ -30,6 +30,7 @@ from fraudframe.operators import descent, hinge, metrics, models, scaling, split
 from fraudframe.operators.examples import valid_examples
 from fraudframe.session import fingerprint, job_folder, materialize
 from fraudframe.sources import exports, tables
+from fraudframe.sources.model_store import publish_model
 
 D = len(FEATURES)
 TRACE_SCHEMA = "iteration int, loss double, grad_norm double, step double"
@@ -52,10 +53,15 @@ def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(usable.withColumn("split", splits.train_test()))
 
 
-def _standardized_split(spark: SparkSession, data_dir: str, population: bool = False) -> DataFrame:
+def _scaled_split(spark: SparkSession, data_dir: str, population: bool = False) -> tuple[DataFrame, scaling.FeatureStats]:
+    """Z-scored rows with their split, and the statistics of the training rows behind them."""
     rows = _split_rows(spark, data_dir)
     stats = scaling.moments(rows.where(F.col("split") == "train"), population=population)
-    return scaling.standardized(rows, stats, keep=("txn_id", "split", "class"))
+    return scaling.standardized(rows, stats, keep=("txn_id", "split", "class")), stats
+
+
+def _standardized_split(spark: SparkSession, data_dir: str, population: bool = False) -> DataFrame:
+    return _scaled_split(spark, data_dir, population)[0]
 
 
 def _coefficient_frame(spark: SparkSession, beta: np.ndarray, names: Sequence[str]) -> DataFrame:
@@ -67,12 +73,27 @@ def _trace_frame(spark: SparkSession, trace) -> DataFrame:
     return spark.createDataFrame([(int(k), float(l), float(g), float(t)) for k, l, g, t in trace], TRACE_SCHEMA)
 
 
-def _write_fit(spark: SparkSession, job: str, beta: np.ndarray, names: Sequence[str], trace) -> str:
+def _keep_fit(
+    spark: SparkSession,
+    job: str,
+    beta: np.ndarray,
+    stats: scaling.FeatureStats | None = None,
+    intercept: float = 0.0,
+    kind: str = "logistic",
+    trace=None,
+    store: str | None = None,
+) -> None:
+    """Publish a model for unscaled features, from one for z-scores if ``stats`` are given, and write its trace.
+
+    Scoring jobs read it back from ``store``, by default a fresh one in the job's run folder.
+    """
     out = job_folder(spark, job)
-    _coefficient_frame(spark, beta, names).coalesce(1).write.parquet(f"{out}/coefficients")
+    if stats is not None:
+        beta, shift = scaling.raw_scale(beta, stats)
+        intercept += shift
+    publish_model(spark, store or f"{out}/models", kind, FEATURES, beta, intercept)
     if trace is not None:
         _trace_frame(spark, trace).coalesce(1).write.parquet(f"{out}/trace")
-    return out
 
 
 def _balanced_weight(train: DataFrame) -> F.Column:
@@ -93,24 +114,33 @@ def _gd_single(spark, design_df, d, max_iter=40, eps=0.01, lam=0.0):
     return states[0]
 
 
-def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gradient-descent logistic regression without intercept on z-scored training rows."""
-    z = _standardized_split(spark, data_dir)
+def logistic_fit(
+    spark: SparkSession, data_dir: str, lam: float = 0.0, max_iter: int = 40, eps: float = 0.01, store: str | None = None
+) -> DataFrame:
+    """Gradient-descent logistic regression without intercept on z-scored training rows.
+
+    ``lam`` penalises the squared coefficients; the fit ends after ``max_iter``
+    steps or once the gradient's norm is at most ``eps``. The model is published in ``store``.
+    """
+    z, stats = _scaled_split(spark, data_dir)
     train = z.where(F.col("split") == "train")
-    state = _gd_single(spark, descent.design(train, FEATURES, signed_label("class")), D)
-    out = _write_fit(spark, "logistic_fit", state.beta, FEATURES, state.trace)
-    return spark.read.parquet(f"{out}/coefficients")
+    state = _gd_single(spark, descent.design(train, FEATURES, signed_label("class")), D, max_iter, eps, lam)
+    _keep_fit(spark, "logistic_fit", state.beta, stats, trace=state.trace, store=store)
+    return _coefficient_frame(spark, state.beta, FEATURES)
 
 
-def weighted_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class-balanced gradient descent with an appended constant (intercept) feature."""
-    z = _standardized_split(spark, data_dir).withColumn("intercept", F.lit(1.0))
+def weighted_logistic_fit(
+    spark: SparkSession, data_dir: str, lam: float = 0.0, max_iter: int = 40, eps: float = 0.01, store: str | None = None
+) -> DataFrame:
+    """Class-balanced gradient descent with an appended constant (intercept) feature; settings as in ``logistic_fit``."""
+    z, stats = _scaled_split(spark, data_dir)
+    z = z.withColumn("intercept", F.lit(1.0))
     train = materialize(z.where(F.col("split") == "train"))
     names = [*FEATURES, "intercept"]
     dz = descent.design(train, names, signed_label("class"), _balanced_weight(train))
-    state = _gd_single(spark, dz, len(names))
-    out = _write_fit(spark, "weighted_logistic_fit", state.beta, names, state.trace)
-    return spark.read.parquet(f"{out}/coefficients")
+    state = _gd_single(spark, dz, len(names), max_iter, eps, lam)
+    _keep_fit(spark, "weighted_logistic_fit", state.beta[:-1], stats, float(state.beta[-1]), trace=state.trace, store=store)
+    return _coefficient_frame(spark, state.beta, names)
 
 
 def logistic_fit_lbfgs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,10 +171,7 @@ def weighted_logistic_lbfgs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _logistic_candidates(spark: SparkSession, data_dir: str) -> list:
     grid = tables.tuning_grid(spark, data_dir).where(F.col("family") == "logistic")
-    rows = grid.select("candidate_id", "lam", "max_iter", "eps").limit(10_001).collect()
-    if len(rows) > 10_000:
-        raise ValueError("too many tuning candidates")
-    return rows
+    return grid.select("candidate_id", "lam", "max_iter", "eps").collect()
 
 
 def regularization_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,16 +256,18 @@ def _share(a: float, b: float) -> float:
     return a / b if b else 0.0
 
 
-def _train_eval(spark: SparkSession, data_dir: str, weighted: bool, job: str) -> DataFrame:
+def _train_eval(
+    spark: SparkSession, data_dir: str, weighted: bool, job: str, lam: float, max_iter: int, eps: float, store: str | None
+) -> DataFrame:
     rows = _split_rows(spark, data_dir)
     y = signed_label("class")
     w = F.when(y > 0, F.lit(FIXED_POSITIVE_WEIGHT)).otherwise(F.lit(FIXED_NEGATIVE_WEIGHT)) if weighted else None
     dz = descent.design(rows, FEATURES, y, w, group=(F.col("split") == "test").cast("int"))
     with cached(dz) as data:
-        states = descent.fit_logistic(spark, data, [descent.FitSpec(0, 0, 0.0, 40, 0.01)], D)
+        states = descent.fit_logistic(spark, data, [descent.FitSpec(0, 0, lam, max_iter, eps)], D)
         s = states[0]
         ev = descent.evaluate_linear(spark, data, [descent.ModelRow(0, 1, s.beta)], D)
-    _write_fit(spark, job, s.beta, FEATURES, s.trace)
+    _keep_fit(spark, job, s.beta, trace=s.trace, store=store)
     r = ev[0] if ev else None
     tp, fp, tn, fn, n = (r["tp"], r["fp"], r["tn"], r["fn"], r["n"]) if r else (0, 0, 0, 0, 0)
     rml = float(np.sqrt(r["loss"] / n)) if n else None
@@ -252,14 +281,18 @@ def _train_eval(spark: SparkSession, data_dir: str, weighted: bool, job: str) ->
     )
 
 
-def gd_logistic_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+def gd_logistic_train_eval(
+    spark: SparkSession, data_dir: str, lam: float = 0.0, max_iter: int = 40, eps: float = 0.01, store: str | None = None
+) -> DataFrame:
     """Unscaled gradient-descent logistic regression with holdout counts and rates."""
-    return _train_eval(spark, data_dir, weighted=False, job="gd_logistic_train_eval")
+    return _train_eval(spark, data_dir, False, "gd_logistic_train_eval", lam, max_iter, eps, store)
 
 
-def weighted_gd_logistic_train_eval(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_gd_logistic_train_eval(
+    spark: SparkSession, data_dir: str, lam: float = 0.0, max_iter: int = 40, eps: float = 0.01, store: str | None = None
+) -> DataFrame:
     """As the unweighted trainer, with fixed class weights favouring fraud."""
-    return _train_eval(spark, data_dir, weighted=True, job="weighted_gd_logistic_train_eval")
+    return _train_eval(spark, data_dir, True, "weighted_gd_logistic_train_eval", lam, max_iter, eps, store)
 
 
 def signed_file_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,12 +390,13 @@ def _read_iterations(spark: SparkSession, state_dir: str) -> list:
     return out
 
 
-def svm_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear SVM without intercept by deterministic full-batch subgradient descent."""
-    z = _standardized_split(spark, data_dir)
+def svm_fit(spark: SparkSession, data_dir: str, reg: float = 0.01, iterations: int = 100, store: str | None = None) -> DataFrame:
+    """Linear SVM without intercept by deterministic full-batch subgradient descent; published in ``store``."""
+    z, stats = _scaled_split(spark, data_dir)
     dz = descent.design(z.where(F.col("split") == "train"), FEATURES, signed_label("class"))
     with cached(dz) as data:
-        beta = descent.fit_svm_subgradient(spark, data, [(0, 0)], D)[0]
+        beta = descent.fit_svm_subgradient(spark, data, [(0, 0)], D, reg=reg, iterations=iterations)[0]
+    _keep_fit(spark, "svm_fit", beta, stats, kind="svm", store=store)
     return _coefficient_frame(spark, beta, FEATURES)
 
 
