@@ -32,6 +32,8 @@ WORDS = SYMBOLS * BITS // 64
 # Standard deviations of the estimate by which a pair may fall short and still
 # be compared exactly; at five, one true link in millions is left out.
 SLACK = 5
+SKETCH_WORDS = 16  # 64-bit words of an odd sketch, enough for texts of some thousand words
+_SKETCH_COLUMNS = [f"odd{i}" for i in range(SKETCH_WORDS)]
 _BIT_COLUMNS = [f"bits{i}" for i in range(WORDS)]
 _NODE = ["node", "size", *_BIT_COLUMNS]
 
@@ -103,6 +105,18 @@ def _may_link(percent: int) -> Column:
     return (100 * common >= percent * union) & (estimated_similarity("l", "r") >= t - SLACK * spread)
 
 
+def _odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that an odd number of shingles hash to."""
+    counts = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").view("<i8")
+
+
+def _close_sketches(percent: int) -> Column:
+    """Whether rows ``l`` and ``r`` differ in few enough bits: each shingle that only one of them has flips one."""
+    differing = sum((F.bit_count(F.col(f"l.{c}").bitwiseXOR(F.col(f"r.{c}"))) for c in _SKETCH_COLUMNS), F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * F.expr("l.size + r.size")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach the threshold."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
@@ -114,10 +128,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [shingle_set(t).view(np.int64) for t in batch.column("text").to_pylist()]
-        return pa.RecordBatch.from_arrays([batch.column("id"), lists(found, pa.int64())], names=["node", "shingles"])
+        found = [shingle_set(t) for t in batch.column("text").to_pylist()]
+        sketches = np.array([_odd_sketch(x) for x in found], dtype=np.int64).reshape(-1, SKETCH_WORDS)
+        return pa.RecordBatch.from_arrays(
+            [batch.column("id"), lists([x.view(np.int64) for x in found], pa.int64()), *(pa.array(x) for x in sketches.T)],
+            names=["node", "shingles", *_SKETCH_COLUMNS],
+        )
 
-    return map_batches(docs, sets, f"node {docs.schema['id'].dataType.simpleString()}, shingles array<bigint>")
+    schema = f"node {docs.schema['id'].dataType.simpleString()}, shingles array<bigint>, "
+    return map_batches(docs, sets, schema + ", ".join(f"{c} bigint" for c in _SKETCH_COLUMNS))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:
@@ -160,11 +179,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.min(F.struct("private", "node", "component")).alias("c"), F.min("component").alias("lo"), F.max("component").alias("hi")
     )
     mixed = mixed.filter("lo <> hi").select("bucket", F.col("c.component").alias("main"))
-    labelled = materialize(labelled.join(mixed, "bucket").join(nodes.select("node", "bands"), "node"))
+    labelled = labelled.join(mixed, "bucket").join(nodes.select("node", "bands"), "node")
+    labelled = materialize(labelled.join(sets.select("node", *_SKETCH_COLUMNS).distinct(), "node"))
     apart = F.expr("l.bucket = r.bucket and l.component <> r.component and (r.component = r.main or l.node < r.node)")
     # A pair counts only in the first band that both share.
     once = F.expr("array_intersect(l.bands, r.bands)[0] = l.bucket")
-    rest = labelled.filter("component <> main").alias("l").join(labelled.alias("r"), apart & _may_link(percent) & once)
+    rest = labelled.filter("component <> main").alias("l").join(labelled.alias("r"), apart & _may_link(percent) & _close_sketches(percent) & once)
     more = _confirmed(rest.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct(), sets, percent)
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
