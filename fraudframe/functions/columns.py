@@ -27,18 +27,19 @@ FIXED_NEGATIVE_WEIGHT = 0.50086524
 TWO_POW_32 = 4294967296.0
 
 
-def keyed_hash(seed: int | str, key: Column | str) -> Column:
+def keyed_hash(seed: int | str | Column, key: Column | str) -> Column:
     """First eight hex digits of md5('seed:key') as a bigint in [0, 2^32).
 
     The value depends only on the seed and the key, never on partitioning,
     so splits built on it are reproducible on any cluster and in SQL.
     """
     key_col = F.col(key) if isinstance(key, str) else key
-    text = F.concat(F.lit(f"{seed}:"), key_col.cast("string"))
+    prefix = F.concat(seed, F.lit(":")) if isinstance(seed, Column) else F.lit(f"{seed}:")
+    text = F.concat(prefix, key_col.cast("string"))
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
 
 
-def keyed_uniform(seed: int | str, key: Column | str) -> Column:
+def keyed_uniform(seed: int | str | Column, key: Column | str) -> Column:
     """Reproducible per-key uniform in [0, 1): ``keyed_hash / 2^32``."""
     return keyed_hash(seed, key) / F.lit(TWO_POW_32)
 
