@@ -69,6 +69,11 @@ def accuracy(rows: DataFrame, by: Sequence[str], label: str = "label", predictio
     return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg(hit).alias("accuracy"))
 
 
+def class_counts(rows: DataFrame, by: Sequence[str], label: str, prediction: str) -> DataFrame:
+    """Rows ``n`` per group, label and prediction: a small table from which all class metrics follow."""
+    return materialize(rows.groupBy(*by, label, prediction).agg(F.count(F.lit(1)).alias("n")))
+
+
 def class_values(rows: DataFrame, label: str, prediction: str) -> list[float]:
     """Distinct label and prediction values (bounded; they are classes)."""
     vals = (
@@ -90,13 +95,12 @@ def confusion_matrix(rows: DataFrame, by: Sequence[str], label: str = "label", p
     The grid is each group's row expanded by an explode over the (few)
     class pairs, then left-joined to the counts.
     """
-    classes = class_values(rows, label, prediction)
+    cells = class_counts(rows, by, label, prediction)
+    classes = class_values(cells, label, prediction)
     pairs = F.array(*[F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted")) for a in classes for p in classes])
-    groups = rows.select(*by).distinct()
+    groups = cells.select(*by).distinct()
     grid = groups.select(*by, F.explode(pairs).alias("cell")).select(*by, "cell.actual", "cell.predicted")
-    counts = rows.groupBy(*by, F.col(label).alias("actual"), F.col(prediction).alias("predicted")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts = cells.select(*by, F.col(label).alias("actual"), F.col(prediction).alias("predicted"), "n")
     return grid.join(counts, [*by, "actual", "predicted"], "left").select(
         *by, "actual", "predicted", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
@@ -113,16 +117,21 @@ def per_class_metrics(
 
     Classes default to the distinct labels and predictions found.
     """
+    cells = class_counts(rows, by, label, prediction)
     if classes is None:
-        classes = class_values(rows, label, prediction)
-    aggs = [F.count(F.lit(1)).alias("_n"), F.count_if(F.col(label) == F.col(prediction)).alias("_hit")]
+        classes = class_values(cells, label, prediction)
+
+    def total(which: Column) -> Column:
+        return F.sum(F.when(which, F.col("n")).otherwise(F.lit(0)))
+
+    aggs = [F.sum("n").alias("_n"), total(F.col(label) == F.col(prediction)).alias("_hit")]
     for i, c in enumerate(classes):
         aggs += [
-            F.count_if((F.col(label) == c) & (F.col(prediction) == c)).alias(f"_ok{i}"),
-            F.count_if(F.col(prediction) == c).alias(f"_pred{i}"),
-            F.count_if(F.col(label) == c).alias(f"_act{i}"),
+            total((F.col(label) == c) & (F.col(prediction) == c)).alias(f"_ok{i}"),
+            total(F.col(prediction) == c).alias(f"_pred{i}"),
+            total(F.col(label) == c).alias(f"_act{i}"),
         ]
-    agg = rows.groupBy(*by).agg(*aggs)
+    agg = cells.groupBy(*by).agg(*aggs)
     entries = []
     for i, c in enumerate(classes):
         p = ratio(F.col(f"_ok{i}"), F.col(f"_pred{i}"))
