@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STEPS = np.append(2.0 ** np.arange(1, -30, -1), 0.0)
+# No step comes first, so that one that gains nothing is never taken.
+STEPS = np.append(0.0, 2.0 ** np.arange(1, -30, -1))
 NARROWEST = 1e-10
 
 
