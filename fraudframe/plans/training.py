@@ -10,8 +10,9 @@ small tables in a fresh run folder under the shared checkpoint folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 import uuid
+from collections.abc import Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -345,6 +346,8 @@ def resume_logistic_fit(
         st.loss = last["loss_after"]
         st.grad = np.array(last["grad_after"], dtype=float)
         st.n = last["n"]
+        # Earlier steps tell where the next search looks first and sums its gradient.
+        st.tries = [round(math.log(r["step"], descent.SHRINK)) + 1 for r in done[-2:]]
         start = {0: st}
 
     def persist(s: descent.FitState) -> None:
