@@ -1,18 +1,16 @@
-"""Exact k-nearest-neighbour search and votes, without emitting all pairs.
-
-Training rows are placed in a grid over the two features with the largest
-spread; cell edges are equi-depth (approximate quantiles), so cells hold
-similar numbers of rows. A query first meets only the training rows in its
-own and the adjacent cells (an equi-join on cell ids), keeps its ``k``
-nearest by (distance, training key), and is *final* when its k-th distance
-is strictly smaller than the distance from the query to the edge of the
-searched block -- no unsearched row can then be nearer, because the
-distance in two coordinates never exceeds the full distance. Other queries
-search again over the cells meeting a box whose half-width is their k-th
-distance so far, which contains the true neighbours, so that round is
-exact; a query with fewer than k candidates doubles its box until the grid
-is covered. Work per query is bounded by the rows near it, not by the
-size of the training set.
+"""Exact k-nearest-neighbour search around pivots, and votes of the neighbours.
+
+Up to ``MAX_PIVOTS`` training rows serve as pivots. Every row belongs to the cell
+of its nearest pivot and is ordered there by its distance to it, its radius. The
+triangle inequality then tells where neighbours can be:
+
+1. Training rows and queries are sorted together by cell and radius. The training
+   rows next to a query in that order bound the distance of its k-th neighbour.
+2. A query visits only the cells that can hold a row within its bound, and of each
+   only the rows whose radius differs from its own by no more than the bound.
+
+Cells travel as blocks of at most ``BLOCK_ROWS`` rows, so a task holds two blocks at
+a time. Pivots are drawn from the rows themselves, so dense regions get more cells.
 
 Ties: equal distances are ordered by the lower training key.
 """
@@ -20,128 +18,205 @@ Ties: equal distances are ordered by the lower training key.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.ml.feature import Bucketizer
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudframe.session import materialize
 
-PIVOTS = 2
-TARGET_CELL_ROWS = 32
-QUANTILE_ACCURACY = 10_000
-# Upper bound on slices per grid feature; cell faces are broadcast tables of this size.
-MAX_SLICES = 65_536
-# A cell with more training rows than this many times the target is hot.
-HOT_FACTOR = 16
-# Hot cells handled per search (their ids are broadcast).
-MAX_HOT_CELLS = 100_000
-INF = float("inf")
-
-
-def _pivots(train: DataFrame, features: Sequence[str]) -> tuple[list[int], list[float], int]:
-    """Indices and spreads of the features with the largest spread, and the row count."""
-    aggs = [F.count(F.lit(1)).alias("_n")] + [F.stddev_pop(f).alias(f"s{i}") for i, f in enumerate(features)]
-    row = train.agg(*aggs).first()
-    spread = [(row[f"s{i}"] or 0.0, i) for i in range(len(features))]
-    spread.sort(key=lambda e: (-e[0], e[1]))
-    top = spread[:PIVOTS]
-    return [i for _, i in top], [s for s, _ in top], row["_n"]
-
-
-def _slices(n: int, spreads: list[float]) -> list[int]:
-    """Slices per grid feature: about n / TARGET_CELL_ROWS cells, split in
-    proportion to each feature's spread so cells are roughly square in
-    distance units (the distance is Euclidean in raw units)."""
-    cells = max(1.0, n / TARGET_CELL_ROWS)
-    positive = [max(s, 1e-12) for s in spreads]
-    geo = math.prod(positive) ** (1.0 / len(positive))
-    base = cells ** (1.0 / len(positive))
-    return [max(1, min(int(cells), MAX_SLICES, int(round(base * s / geo)))) for s in positive]
-
-
-def _edges(train: DataFrame, features: Sequence[str], pivots: list[int], slices: list[int]) -> list[list[float]]:
-    """Inner equi-depth cell edges per grid feature (strictly increasing)."""
-    aggs = []
-    for j, (p, m) in enumerate(zip(pivots, slices, strict=True)):
-        if m > 1:
-            probs = F.array(*[F.lit(i / m) for i in range(1, m)])
-            accuracy = max(QUANTILE_ACCURACY, 8 * m)
-            aggs.append(F.percentile_approx(features[p], probs, accuracy).alias(f"e{j}"))
-    if not aggs:
-        return [[] for _ in pivots]
-    row = train.agg(*aggs).first().asDict()
-    out = []
-    for j in range(len(pivots)):
-        vals = row.get(f"e{j}") or []
-        out.append(sorted(set(v for v in vals if v is not None and math.isfinite(v))))
-    return out
-
-
-def _with_cells(df: DataFrame, cols: Sequence[str], edges: list[list[float]], prefix: str) -> DataFrame:
-    """Adds integer cell ids ``{prefix}0``, ``{prefix}1`` (edge e belongs to the cell above it)."""
-    cut = [j for j, e in enumerate(edges) if e]
-    out = df
-    if cut:
-        b = Bucketizer(
-            splitsArray=[[-INF, *edges[j], INF] for j in cut],
-            inputCols=[cols[j] for j in cut],
-            outputCols=[f"{prefix}{j}_f" for j in cut],
-            handleInvalid="keep",
-        )
-        out = b.transform(out)
-    for j in range(len(cols)):
-        cell = F.col(f"{prefix}{j}_f").cast("int") if j in cut else F.lit(0)
-        out = out.withColumn(f"{prefix}{j}", cell)
-    return out.drop(*[f"{prefix}{j}_f" for j in cut])
-
-
-def _prune_hot_cells(t: DataFrame, d: int, k: int, n_dims: int, excluding: bool) -> DataFrame:
-    """Drop training rows that can never be among any query's k nearest.
-
-    Equi-depth edges cannot split a mass of identical feature vectors, so
-    such a mass makes a hot cell. Identical vectors are equally far from
-    every query and ties go to the lower key, so only the k lowest keys of
-    each identical vector (per excluded group) can be neighbours. The
-    pruning runs only on rows of hot cells, found from per-cell counts.
-    """
-    cells = [f"tc{j}" for j in range(n_dims)]
-    limit = HOT_FACTOR * TARGET_CELL_ROWS
-    hot = t.groupBy(*cells).count().where(F.col("count") > limit).select(*cells).limit(MAX_HOT_CELLS + 1)
-    hot = materialize(hot)
-    if hot.count() == 0:
-        return t
-    hot = F.broadcast(hot)
-    same = [*cells, *[f"t{i}" for i in range(d)], *(["texcl"] if excluding else [])]
-    ranked = t.join(hot, cells, "left_semi").withColumn(
-        "_copy", F.row_number().over(Window.partitionBy(*same).orderBy("tid"))
+MAX_PIVOTS = 4096
+BLOCK_ROWS = 1024
+# Training rows that a query meets first, for a bound on its k-th distance: this many times k.
+FIRST_LOOK = 12
+# Room for rounding where distances to a pivot are compared.
+SLACK = 1e-9
+
+ROW = "id bigint, label double, fold bigint, asks boolean, vector array<double>"
+BLOCK = (
+    "asks boolean, cell int, low double, high double, ids array<bigint>, labels array<double>, "
+    "folds array<bigint>, radii array<double>, bounds array<double>, vectors array<double>"
+)
+
+
+def _distance(a: Iterable[np.ndarray], b: Iterable[np.ndarray]) -> np.ndarray:
+    """Euclidean distance of points given feature by feature; arrays broadcast."""
+    total = 0.0
+    for x, y in zip(a, b, strict=True):
+        total = total + np.square(x - y)
+    return np.sqrt(total)
+
+
+def _to_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return _distance((x[:, None] for x in vectors.T), pivots.T)
+
+
+def _kth(distances: np.ndarray, k: int) -> np.ndarray:
+    """The k-th smallest distance of each row; infinite where there are fewer."""
+    if distances.shape[1] < k:
+        return np.full(len(distances), np.inf)
+    return np.partition(distances, k - 1, axis=1)[:, k - 1]
+
+
+def _columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [batch.column(n).to_numpy(zero_copy_only=False) for n in names]
+
+
+def _vectors(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    return batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+class _Cells:
+    """Pivots with the fold and the reach of their cells: bounded tables that travel with the tasks."""
+
+    def __init__(self, pivots: np.ndarray, folds: np.ndarray, k: int):
+        self.pivots, self.folds, self.k = pivots, folds, k
+        self.low = np.full(len(pivots), np.inf)
+        self.high = np.full(len(pivots), -np.inf)
+
+    def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds each row's cell, its radius and, as pivots are training rows, a first bound."""
+        for whole in batches:
+            for start in range(0, whole.num_rows, BLOCK_ROWS):
+                batch = whole.slice(start, BLOCK_ROWS)
+                far = _to_pivots(_vectors(batch, self.pivots.shape[1]), self.pivots)
+                cell = far.argmin(axis=1)
+                radius = far[np.arange(len(far)), cell]
+                (folds,) = _columns(batch, "fold")
+                bound = _kth(np.where(folds[:, None] == self.folds, np.inf, far), self.k)
+                added = [pa.array(cell.astype(np.int32)), pa.array(radius), pa.array(bound)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, "cell", "radius", "bound"])
+
+    def visits(self, vectors: np.ndarray, own: np.ndarray, bound: np.ndarray, probes: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Distances to all pivots, and which cells can hold a row within each query's bound."""
+        far = _to_pivots(vectors, self.pivots)
+        room = (bound + SLACK * (1 + far.max(axis=1)))[:, None]
+        near = far[np.arange(len(far)), own][:, None]
+        # A row of another cell is no nearer to the query's pivot than to its own.
+        reach = (far - room <= self.high) & (far + room >= self.low) & (far - near <= 2 * room)
+        if probes is not None and probes < far.shape[1]:
+            reach &= far <= _kth(far, probes)[:, None]
+        return far, reach
+
+
+def _block(asks: bool, cell: int, at: np.ndarray, radii: np.ndarray, rows: dict[str, np.ndarray]) -> dict:
+    names = {"ids": "id", "labels": "label", "folds": "fold", "bounds": "bound"}
+    lists = {name: rows[column][at] for name, column in names.items()}
+    return {"asks": asks, "cell": cell, "low": radii.min(), "high": radii.max(), "radii": radii, "vectors": rows["vector"][at].ravel(), **lists}
+
+
+def _query_blocks(cells: _Cells, rows: dict[str, np.ndarray], probes: int | None) -> Iterator[dict]:
+    """The queries ``rows`` once for every cell they must visit, ordered by distance to its pivot."""
+    far, reach = cells.visits(rows["vector"], rows["cell"], rows["bound"], probes)
+    for cell in np.flatnonzero(reach.any(axis=0)):
+        at = np.flatnonzero(reach[:, cell])
+        at = at[np.argsort(far[at, cell], kind="stable")]
+        block = _block(True, cell, at, far[at, cell], rows)
+        room = rows["bound"][at] + SLACK * (1 + far[at, cell])
+        yield block | {"low": (far[at, cell] - room).min(), "high": (far[at, cell] + room).max()}
+
+
+def _blocks(cells: _Cells, probes: int | None):
+    """Cuts rows sorted by cell and radius into blocks, after tightening each query's bound."""
+    look = FIRST_LOOK * cells.k
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = None
+        last = None  # the training rows just before this batch
+        for batch in batches:
+            names = ["id", "label", "fold", "asks", "cell", "radius", "bound"]
+            rows = dict(zip(names, _columns(batch, *names), strict=True)) | {"vector": _vectors(batch, cells.pivots.shape[1])}
+            asks = rows.pop("asks").astype(bool)
+            train, queries = ({n: c[which] for n, c in rows.items()} for which in (~asks, asks))
+            out = []
+            edges = np.flatnonzero(np.diff(train["cell"], prepend=-1))
+            for start, stop in zip(edges, [*edges[1:], len(train["cell"])], strict=True):
+                for first in range(start, stop, BLOCK_ROWS):
+                    at = np.arange(first, min(first + BLOCK_ROWS, stop))
+                    out.append(_block(False, train["cell"][first], at, train["radius"][at], train))
+
+            seen = [np.concatenate([last[i], train[n]]) if last else train[n] for i, n in enumerate(("vector", "fold"))]
+            place = np.cumsum(~asks)[asks] + len(seen[1]) - len(train["fold"])
+            last = [c[-look:] for c in seen]
+            width = min(look, len(seen[1]))
+            for start in range(0, len(place), BLOCK_ROWS):
+                part = {n: c[start : start + BLOCK_ROWS] for n, c in queries.items()}
+                at = np.clip(place[start : start + BLOCK_ROWS] - width // 2, 0, len(seen[1]) - width)[:, None] + np.arange(width)
+                far = _distance((x[:, None] for x in part["vector"].T), (x[at] for x in seen[0].T))
+                found = _kth(np.where(part["fold"][:, None] == seen[1][at], np.inf, far), cells.k)
+                part["bound"] = np.minimum(part["bound"], found)
+                out.extend(_query_blocks(cells, part, probes))
+            schema = schema or pa.schema(
+                [("asks", pa.bool_()), ("cell", pa.int32()), ("low", pa.float64()), ("high", pa.float64())]
+                + [(n, pa.list_(pa.int64() if n in ("ids", "folds") else pa.float64())) for n in ("ids", "labels", "folds", "radii", "bounds", "vectors")]
+            )
+            for start in range(0, len(out), 64):
+                yield pa.RecordBatch.from_pylist(out[start : start + 64], schema=schema)
+
+    return run
+
+
+def _search(k: int):
+    """The k nearest rows of a training block for every query of a query block."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                q, t = (
+                    {n: batch.column(f"{side}_{n}")[i].values.to_numpy(zero_copy_only=False) for n in ("ids", "labels", "folds", "radii", "bounds", "vectors")}
+                    for side in "qt"
+                )
+                room = q["bounds"] + SLACK * (1 + q["radii"])
+                start = np.searchsorted(t["radii"], q["radii"] - room)
+                count = np.searchsorted(t["radii"], q["radii"] + room, side="right") - start
+                asked = np.repeat(np.arange(len(count)), count)
+                met = np.arange(len(asked)) + np.repeat(start - np.cumsum(count) + count, count)
+                here, there = (x["vectors"].reshape(len(x["ids"]), -1).T for x in (q, t))
+                far = _distance((x[asked] for x in here), (x[met] for x in there))
+                good = np.flatnonzero((far <= q["bounds"][asked]) & (q["folds"][asked] != t["folds"][met]))
+                good = good[np.lexsort((t["ids"][met[good]], far[good], asked[good]))]
+                rank = np.arange(len(good)) - np.searchsorted(asked[good], asked[good])
+                good = good[rank < k]
+                found = [q["ids"][asked[good]], t["ids"][met[good]], far[good], t["labels"][met[good]]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["qid", "tid", "distance", "tlabel"])
+
+    return run
+
+
+def _rows(df: DataFrame, features: Sequence[str], key: str, label: str | None, fold: F.Column) -> DataFrame:
+    vector = F.array(*[F.col(f).cast("double") for f in features])
+    label_column = F.col(label) if label else F.lit(None)
+    rows = df.select(
+        F.col(key).cast("bigint").alias("id"), F.coalesce(label_column.cast("double"), F.lit(math.nan)).alias("label"),
+        fold.alias("fold"), F.lit(label is None).alias("asks"), vector.alias("vector"),
     )
-    kept = ranked.where(F.col("_copy") <= k).drop("_copy")
-    return materialize(t.join(hot, cells, "left_anti").unionByName(kept))
+    return rows.where("id is not null and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
 
 
-def _distance_sql(d: int, a: str = "q", b: str = "t") -> str:
-    terms = " + ".join(f"({a}{i} - {b}{i}) * ({a}{i} - {b}{i})" for i in range(d))
-    return f"sqrt({terms})"
+def candidate_blocks(train: DataFrame, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame | None:
+    """Pairs of a query block (``q_`` columns) and a training block (``t_``) that can hold neighbours.
 
-
-def _faces(spark, edges: list[float], prefix: str) -> DataFrame:
-    """(cell, lower face, upper face) of every cell of one grid feature; open ends are infinite."""
-    bounds = [-INF, *edges, INF]
-    rows = [(c, bounds[c], bounds[c + 1]) for c in range(len(bounds) - 1)]
-    return spark.createDataFrame(rows, f"{prefix}_cell int, {prefix}_low double, {prefix}_high double")
-
-
-def _with_faces(df: DataFrame, faces: list[DataFrame], dims) -> DataFrame:
-    """Adds the outer faces of the searched block: lower face of cell lo_j, upper face of hi_j."""
-    out = df
-    for j in dims:
-        f = faces[j]
-        low = f.select(F.col(f"f{j}_cell").alias(f"lo{j}"), F.col(f"f{j}_low").alias(f"_face_lo{j}"))
-        high = f.select(F.col(f"f{j}_cell").alias(f"hi{j}"), F.col(f"f{j}_high").alias(f"_face_hi{j}"))
-        out = out.join(F.broadcast(low), f"lo{j}", "left").join(F.broadcast(high), f"hi{j}", "left")
-    return out
+    Both frames have the columns of ``ROW``. None if there are no training rows.
+    """
+    # Of equal vectors, only the k lowest keys can be neighbours.
+    same = Window.partitionBy(F.xxhash64("vector"), "fold", "vector").orderBy("id")
+    train = materialize(train.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k).drop("copy"))
+    wanted = min(MAX_PIVOTS, max(8 * k, math.isqrt(train.count()) // 2))
+    chosen = train.select("vector", "fold").orderBy(F.xxhash64("vector"), "fold", "id").limit(wanted).collect()
+    if not chosen:
+        return None
+    _, first = np.unique([r["vector"] for r in chosen], axis=0, return_index=True)
+    cells = _Cells(np.array([chosen[i]["vector"] for i in first]), np.array([chosen[i]["fold"] for i in first]), k)
+
+    placed = materialize(train.unionByName(queries).mapInArrow(cells.place, f"{ROW}, cell int, radius double, bound double"))
+    for r in placed.where("not asks").groupBy("cell").agg(F.min("radius").alias("low"), F.max("radius").alias("high")).collect():
+        cells.low[r["cell"]], cells.high[r["cell"]] = r["low"], r["high"]
+    order = ["cell", "radius", "id"]
+    blocks = materialize(placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_blocks(cells, probes), BLOCK))
+    q, t = (blocks.where(F.col("asks") == asks).select(*[F.col(c).alias(f"{side}_{c}") for c in blocks.columns]) for side, asks in (("q", True), ("t", False)))
+    return q.join(t, F.expr("q_cell = t_cell and q_low <= t_high and q_high >= t_low"))
 
 
 def exact_knn(
@@ -153,101 +228,28 @@ def exact_knn(
     query_key: str = "txn_id",
     train_label: str = "class",
     exclude: str | None = None,
-    max_rounds: int | None = None,
+    probes: int | None = None,
 ) -> DataFrame:
     """(qid, rank, tid, distance, tlabel) for the k nearest training rows of each query.
 
-    The first pass searches the query's cell and its neighbours. A query whose k-th
-    distance D is not provably final is searched again over every cell that
-    meets the box [q - D, q + D] in the two grid features: all rows within
-    D lie inside, so that round is exact. Queries that found fewer than k
-    rows widen their box by doubling until the grid is covered.
-    ``exclude`` names a column in both frames; training rows sharing the
-    query's value are skipped (cross-validation folds). ``max_rounds``
-    stops early and returns approximate neighbours.
+    Keys are whole numbers. Rows without a key or with a missing or non-finite
+    feature take no part; a query gets fewer than k rows only if there are fewer.
+    ``exclude`` names a whole-number column in both frames; training rows sharing
+    the query's value are skipped (cross-validation folds). With ``probes`` a
+    query visits only the cells of that many nearest pivots, which bounds its
+    work and makes the neighbours approximate.
     """
-    d = len(features)
-    tcols = [F.col(train_key).alias("tid"), F.col(train_label).alias("tlabel")]
-    tcols += [F.col(f).cast("double").alias(f"t{i}") for i, f in enumerate(features)]
-    if exclude:
-        tcols.append(F.col(exclude).alias("texcl"))
-    t = train.select(*tcols)
-    plain = t.select(*[F.col(f"t{i}").alias(f) for i, f in enumerate(features)])
-    pivots, spreads, n = _pivots(plain, features)
-    edges = _edges(plain, features, pivots, _slices(n, spreads))
-    t = materialize(_with_cells(t, [f"t{p}" for p in pivots], edges, "tc"))
-    t = _prune_hot_cells(t, d, k, len(pivots), bool(exclude))
-
-    qcols = [F.col(query_key).alias("qid")] + [F.col(f).cast("double").alias(f"q{i}") for i, f in enumerate(features)]
-    if exclude:
-        qcols.append(F.col(exclude).alias("qexcl"))
-    q = materialize(_with_cells(queries.select(*qcols), [f"q{p}" for p in pivots], edges, "qc"))
-
-    sizes = [len(e) + 1 for e in edges]
-    dims = range(len(sizes))
-    # One row per cell and feature (at most MAX_SLICES), so broadcasting is bounded.
-    faces = [_faces(train.sparkSession, edges[j], f"f{j}") for j in dims]
-    pending = q
-    for j, s in enumerate(sizes):
-        pending = pending.withColumn(f"lo{j}", F.greatest(F.col(f"qc{j}") - 1, F.lit(0))).withColumn(
-            f"hi{j}", F.least(F.col(f"qc{j}") + 1, F.lit(s - 1))
-        )
-    rounds, results = 0, []
-    while True:
-        rounds += 1
-        last = max_rounds is not None and rounds >= max_rounds
-        expanded = pending
-        for j in dims:
-            expanded = expanded.withColumn(f"nc{j}", F.explode(F.sequence(F.col(f"lo{j}"), F.col(f"hi{j}"))))
-        cond = F.col("nc0") == F.col("tc0")
-        for j in dims:
-            if j:
-                cond = cond & (F.col(f"nc{j}") == F.col(f"tc{j}"))
-        pairs = expanded.join(t, cond, "inner")
-        if exclude:
-            pairs = pairs.where(~F.col("qexcl").eqNullSafe(F.col("texcl")))
-        pairs = pairs.select("qid", "tid", "tlabel", F.expr(_distance_sql(d)).alias("distance"))
-        order = Window.partitionBy("qid").orderBy("distance", "tid")
-        top = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        if last:
-            results.append(top)
-            break
-        top = materialize(top)
-        bounded = _with_faces(pending, faces, dims)
-        gaps = []
-        for j, p in enumerate(pivots):
-            gaps += [F.col(f"q{p}") - F.col(f"_face_lo{j}"), F.col(f"_face_hi{j}") - F.col(f"q{p}")]
-        summary = top.groupBy("qid").agg(F.count(F.lit(1)).alias("_cnt"), F.max("distance").alias("_kth"))
-        status = bounded.withColumn("_bound", F.least(*gaps)).join(summary, "qid", "left")
-        full = F.coalesce(F.col("_cnt"), F.lit(0)) >= k
-        status = status.withColumn(
-            "_final", F.col("_bound").isin(INF) | (full & (F.col("_kth") < F.col("_bound")))
-        )
-        status = materialize(status)
-        results.append(top.join(status.where(F.col("_final")).select("qid"), "qid", "left_semi"))
-        left = status.where(~F.col("_final"))
-        if left.limit(1).count() == 0:
-            break
-        # Next box: radius just above the k-th distance found (exact), or
-        # twice the current box where fewer than k rows were found.
-        finite = [F.when(F.abs(g) < F.lit(INF), g).otherwise(F.lit(0.0)) for g in gaps]
-        spans = [F.lit((e[-1] - e[0]) / (2 * len(e)) if e else 0.0) for e in edges]
-        extent = F.greatest(*finite, *spans, F.lit(1e-9))
-        radius = F.when(full, F.col("_kth") * F.lit(1.0 + 1e-9) + F.lit(1e-9)).otherwise(F.lit(2.0) * extent)
-        nxt = left.withColumn("_r", radius)
-        lows = [f"q{p}" for p in pivots]
-        nxt = nxt.select(
-            "qid", *[f"q{i}" for i in range(d)], *(["qexcl"] if exclude else []), *[f"qc{j}" for j in dims],
-            *[(F.col(c) - F.col("_r")).alias(f"_lo{j}") for j, c in enumerate(lows)],
-            *[(F.col(c) + F.col("_r")).alias(f"_hi{j}") for j, c in enumerate(lows)],
-        )
-        nxt = _with_cells(nxt, [f"_lo{j}" for j in dims], edges, "lo")
-        nxt = _with_cells(nxt, [f"_hi{j}" for j in dims], edges, "hi")
-        pending = materialize(nxt.drop(*[f"_lo{j}" for j in dims], *[f"_hi{j}" for j in dims]))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select("qid", F.col("rank").cast("int"), "tid", "distance", "tlabel")
+    fold = F.coalesce(F.col(exclude).cast("bigint"), F.lit(-(2**63))) if exclude else None
+    known = _rows(train, features, train_key, train_label, F.lit(1).cast("bigint") if fold is None else fold)
+    asked = _rows(queries, features, query_key, None, F.lit(0).cast("bigint") if fold is None else fold)
+    pairs = candidate_blocks(known, asked, k, probes)
+    if pairs is None:
+        return train.sparkSession.createDataFrame([], "qid bigint, rank int, tid bigint, distance double, tlabel double")
+    lists = [f"{side}_{c}" for side in "qt" for c in ("ids", "labels", "folds", "radii", "bounds", "vectors")]
+    found = pairs.select(*lists).mapInArrow(_search(k), "qid bigint, tid bigint, distance double, tlabel double")
+    rank = F.row_number().over(Window.partitionBy("qid").orderBy("distance", "tid"))
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.select("qid", "rank", "tid", "distance", F.nullif("tlabel", F.lit(math.nan)).alias("tlabel"))
 
 
 def majority_vote(neighbors: DataFrame, k: int | None = None) -> DataFrame:

@@ -8,19 +8,28 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir, duck
 from fraudframe.functions.columns import FEATURES
+from fraudframe.operators import neighbors as operators
 from fraudframe.operators import splits
 from fraudframe.operators.examples import valid_examples
 from fraudframe.plans import evaluation, neighbors, preparation, stored_models, training
+from fraudframe.session import materialize
 from fraudframe.sources import tables
 from test_descent_jobs import numpy_descent
 
 
-def test_approximate_neighbours_mostly_agree_with_exact(spark):
+def test_approximate_search_finds_nine_in_ten_neighbours(spark):
+    rows = materialize(valid_examples(tables.transactions(spark, data_dir("sf0.01"))).withColumn("split", splits.train_test()))
+    train, queries = rows.where("split = 'train'"), rows.where("split = 'test'")
+    exact = {(r["qid"], r["tid"]) for r in operators.exact_knn(train, queries, FEATURES, 5).collect()}
+    found = {(r["qid"], r["tid"]) for r in operators.exact_knn(train, queries, FEATURES, 5, probes=neighbors.PROBES).collect()}
+    assert len(exact) == 5 * queries.count() and len(exact & found) >= 0.9 * len(exact)
+
+
+def test_approximate_votes_cover_every_query(spark):
     exact = {r[0]: r[2] for r in neighbors.knn_classify(spark, data_dir("sf0.01")).collect()}
     approx = {r[0]: r[2] for r in neighbors.approx_knn_classify(spark, data_dir("sf0.01")).collect()}
-    assert exact.keys() == approx.keys()
-    agree = sum(exact[k] == approx[k] for k in exact) / len(exact)
-    assert agree >= 0.95
+    assert exact.keys() == approx.keys() and None not in approx.values()
+    assert sum(exact[k] == approx[k] for k in exact) >= 0.95 * len(exact)
 
 
 def test_quantiles_are_within_rank_error(spark):

@@ -40,7 +40,7 @@ def test_neighbour_search_never_pairs_everything(spark):
     keyed = rows.withColumn("split", splits.train_test())
     train = keyed.where("split = 'train'")
     queries = keyed.where("split = 'test'")
-    nb = neighbors.exact_knn(train, queries, FEATURES, 5, max_rounds=1)
+    nb = neighbors.exact_knn(train, queries, FEATURES, 5)
     text = plan(nb)
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     assert "WindowGroupLimit" in text or "Window" in text
