@@ -1,11 +1,12 @@
 """Exact top-k inner products over an impact-ordered index.
 
-Candidates lie in blocks. A block's components are split into segments by
-quantised size, the largest first, and next to each segment stands the norm of
-what every vector has left in later ones. Queries add up segment after segment.
-What is left can change a score by no more than the product of the norms, so
-after each segment it is known which vectors can still reach the k-th best sure
-score. A query stops once those are few, and only they are scored exactly.
+Candidates lie in blocks. A block's index is a set of posting lists: for each
+component and each size of its values, quantised to powers of two, the rows that
+have such a value there. Queries add up the lists of the largest size first, then
+the next. After each size it is known how long the rest of every vector is; what is
+left can change a score by no more than the product of the two lengths. A query
+stops once few vectors can still reach its k-th best sure score, and only those are
+scored exactly.
 """
 
 from __future__ import annotations
@@ -24,32 +25,46 @@ AT_ONCE = 128  # queries scored together
 
 
 class ImpactIndex:
-    """Segments of a block of whole-number vectors, by descending component size."""
+    """Posting lists of a block of whole-number vectors, by descending size of their values."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        size = np.abs(vectors)
-        impact = np.frexp(size)[1]  # the power of two just above each component
-        self.segments = []
-        for level in np.unique(impact)[::-1]:
-            rest = np.sqrt((np.where(impact < level, size, 0.0) ** 2).sum(axis=1))
-            self.segments.append((np.where(impact == level, vectors, 0).astype(float), rest))
+        by_component = np.ascontiguousarray(vectors.T)
+        impact = np.frexp(np.abs(by_component).astype(float))[1].astype(np.int16)  # 0 only for zeros
+        order = np.argsort(-impact, axis=None, kind="stable")[: np.count_nonzero(impact)]
+        component, self.rows = np.divmod(order, len(ids))
+        self.values = by_component.ravel()[order].astype(float)
+        levels = impact.ravel()[order]
+        starts = np.flatnonzero((np.diff(levels, prepend=0) != 0) | (np.diff(component, prepend=-1) != 0))
+        stops = [*starts[1:], len(order)]
+        self.segments = []  # for each size its posting lists, and the length of what every vector has left after them
+        left = np.zeros(len(ids))
+        for level in np.unique(levels):
+            lists = [(component[a], slice(a, b)) for a, b in zip(starts, stops, strict=True) if levels[a] == level]
+            self.segments.insert(0, (lists, np.sqrt(left)))
+            at = slice(lists[0][1].start, lists[-1][1].stop)
+            left = left + np.bincount(self.rows[at], np.square(self.values[at]), len(ids))
+        if not self.segments:
+            self.segments.append(([], left))
 
     def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids and scores of each query's ``k`` best vectors, without those that have its own id."""
         found: list[tuple[np.ndarray, np.ndarray]] = [None] * len(queries)
         for start in range(0, len(queries), AT_ONCE):
             at = np.arange(start, min(start + AT_ONCE, len(queries)))
-            scores = np.where(self.ids == own[at, None], -np.inf, 0.0)
-            for segment, rest in self.segments:
-                scores += queries[at] @ segment.T
-                margin = np.linalg.norm(queries[at], axis=1)[:, None] * rest * (1 + 1e-9)
-                bar = np.partition(scores - margin, -min(k, len(rest)), axis=1)[:, -min(k, len(rest))]
-                possible = (scores + margin >= bar[:, None]) & (scores > -np.inf)
+            scores = np.where(self.ids[:, None] == own[at], -np.inf, 0.0)
+            for lists, rest in self.segments:
+                asked = queries[at].T.astype(float)
+                for component, postings in lists:
+                    scores[self.rows[postings]] += self.values[postings, None] * asked[component]
+                margin = np.linalg.norm(asked, axis=0)[:, None] * rest * (1 + 1e-9)
+                sure = scores.T - margin
+                bar = np.partition(sure, -min(k, len(rest)), axis=1)[:, -min(k, len(rest))]
+                possible = (scores.T + margin >= bar[:, None]) & (scores.T > -np.inf)
                 proven = (possible.sum(axis=1) <= 8 * k) | (not rest.any())
                 for i in np.flatnonzero(proven):
                     found[at[i]] = self._exact(queries[at[i]], np.flatnonzero(possible[i]), k)
-                at, scores = at[~proven], scores[~proven]
+                at, scores = at[~proven], scores[:, ~proven]
                 if not len(at):
                     break
         return found
@@ -68,7 +83,7 @@ def _blocks(vectors: DataFrame, rows: int, total: int, name: str) -> DataFrame:
 
 
 def top_inner_products(
-    vectors: DataFrame, is_query: F.Column, k: int, scale: int = 256, block_rows: int = 16_384, query_rows: int = 1024
+    vectors: DataFrame, is_query: F.Column, k: int, scale: int = 256, block_rows: int = 8192, query_rows: int = 1024
 ) -> DataFrame:
     """The ``k`` candidates of largest integer inner product for every query.
 
@@ -81,8 +96,9 @@ def top_inner_products(
     Equal query rows are one query. Different vectors under one id are queries of
     their own, each with its ranks from 1. As candidates, all rows count.
 
-    Each block's index meets each block of queries once, so a task holds one
-    block of either, whatever the size of the table.
+    A block of candidates is shuffled and indexed once and meets one block of
+    queries after the other, so a task holds one of either, whatever the size of
+    the table.
     """
     good = "size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("bigint"))
@@ -91,19 +107,22 @@ def top_inner_products(
     counts = rows.agg(F.count("*").alias("all"), F.count_if("asks").alias("asks")).first()
     index = _blocks(rows, block_rows, counts["all"], "block")
     asked = _blocks(rows.filter("asks").dropDuplicates(["id", "values"]), query_rows, counts["asks"], "asked")
-    index = index.withColumn("asked", F.explode(F.sequence(F.lit(0), F.lit(-(-counts["asks"] // query_rows) or 1) - 1)))
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(-(-counts["all"] // block_rows) or 1) - 1)))
-    keys = [F.col(c).cast("bigint").alias(c) for c in ("width", "block", "asked")]
-    pairs = index.select(*keys, "block_ids", "block_values").join(asked.select(*keys, "asked_ids", "asked_values"), ["width", "block", "asked"])
+    keys = [F.col(c).cast("bigint").alias(c) for c in ("width", "block")]
+    pairs = index.select(*keys, "block_ids", "block_values").join(asked.select(*keys, "asked_ids", "asked_values"), ["width", "block"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, found = None, None  # the block indexed last; equal blocks follow each other
         for batch in batches:
             for i in range(batch.num_rows):
                 ids, values, asks, queries = (
                     batch.column(c)[i].values.to_numpy(zero_copy_only=False) for c in ("block_ids", "block_values", "asked_ids", "asked_values")
                 )
                 queries = queries.reshape(len(asks), -1)
-                best = ImpactIndex(ids, values.reshape(len(ids), -1)).search(queries, asks, k)
+                here = (batch.column("width")[i].as_py(), batch.column("block")[i].as_py())
+                if here != at:
+                    at, found = here, ImpactIndex(ids, values.reshape(len(ids), -1))
+                best = found.search(queries, asks, k)
                 sizes = [len(x) for x, _ in best]
                 digests = np.array([hashlib.blake2b(q.tobytes(), digest_size=16).digest() for q in queries], dtype=object)
                 yield pa.RecordBatch.from_arrays(
@@ -115,6 +134,6 @@ def top_inner_products(
                 )
 
     kind = rows.schema["id"].dataType.simpleString()
-    hits = pairs.select("block_ids", "block_values", "asked_ids", "asked_values").mapInArrow(search, f"query_id {kind}, vector binary, id {kind}, score bigint")
+    hits = pairs.mapInArrow(search, f"query_id {kind}, vector binary, id {kind}, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id", "vector").orderBy(F.desc("score"), "id"))
     return hits.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -7,10 +7,11 @@ with the mark that ends them, lie in the text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudframe.llm.numbering import numbered_in_order
+from fraudframe.session import materialize
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 NARRATOR = "system"
@@ -28,17 +29,6 @@ def _rendered(speaker: Column) -> Column:
     return F.transform("turns", turn)
 
 
-def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """``rows`` with ``part``: 0, or in crowded blocks one number for each ``max_turns`` rows in order."""
-    crowded = rows.groupBy("conv_id", "block").agg(F.count("*").alias("n")).filter(F.col("n") > 2 * max_turns)
-    crowded = crowded.select(F.col("conv_id").alias("c"), F.col("block").alias("b"))
-    same = F.expr("conv_id <=> c and block = b")
-    whole = rows.join(crowded, same, "left_anti").withColumn("part", F.lit(0).cast("bigint"))
-    cut = rows.join(crowded, same, "left_semi").withColumn("within", F.struct("conv_id", "block"))
-    cut = numbered_in_order(cut, "within", ORDER, "number").withColumn("part", F.floor(F.col("number") / max_turns))
-    return whole.unionByName(cut.drop("within", "number"))
-
-
 def rotate_perspectives(turns: DataFrame, max_turns: int = 256) -> DataFrame:
     """One row per dialogue part and participant: its text, mask spans and turn count.
 
@@ -48,26 +38,22 @@ def rotate_perspectives(turns: DataFrame, max_turns: int = 256) -> DataFrame:
     of the role "system" stay system messages and have no perspective; a dialogue
     with no other speaker gives no row.
 
-    A dialogue is one part (``block`` and ``part`` 0) up to ``max_turns`` turn
-    numbers, and one block for each further ``max_turns``. A block of far more
-    rows than that is cut into parts of ``max_turns`` rows in a row, so that no
-    part's own turns grow with the table. Every speaker of the dialogue gets every
-    part, silent there or not, and each part opens with the system messages of all
-    parts before it; ``n_turns`` counts those too.
+    Parts are ``max_turns`` turns in a row, numbered from 0, so that no row grows
+    with the table; shorter dialogues are one part. Every speaker of the dialogue
+    gets every part, silent there or not. A later part opens with the last system
+    message before it, which ``n_turns`` counts too.
     """
     rows = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     ).distinct()
-    rows = rows.withColumn("block", F.floor(F.col("turn") / max_turns))
-    ends = rows.groupBy(F.col("conv_id").alias("c")).agg(F.coalesce(F.max("block"), F.lit(0)).alias("end"))
-    rows = rows.join(ends, F.expr("conv_id <=> c")).withColumn("block", F.coalesce("block", "end")).drop("c", "end")
-    rows = _in_parts(rows.withColumn("last", F.col("turn").isNull()), max_turns)
-
-    system = rows.filter(F.col("role") == NARRATOR)
-    places = rows.select(F.col("conv_id").alias("c"), F.struct("block", "part").alias("place")).distinct()
-    again = system.join(places, F.expr("conv_id <=> c and struct(block, part) < place"))
-    again = again.withColumns({"block": F.col("place.block"), "part": F.col("place.part")}).drop("c", "place")
-    parts = rows.unionByName(again).groupBy("conv_id", "block", "part")
+    rows = numbered_in_order(rows.withColumn("last", F.col("turn").isNull()), "conv_id", ORDER, "number")
+    rows = materialize(rows.withColumn("part", F.floor(F.col("number") / max_turns)).drop("number"))
+
+    latest = F.max(F.when(F.col("role") == NARRATOR, F.struct(*ORDER)))
+    ends = rows.groupBy("conv_id", "part").agg(latest.alias("latest"))
+    before = F.last("latest", ignorenulls=True).over(Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    again = ends.withColumn("latest", before).filter("latest is not null").select("conv_id", "part", "latest.*")
+    parts = rows.unionByName(again).groupBy("conv_id", "part")
     parts = parts.agg(F.sort_array(F.collect_list(F.struct(*ORDER))).alias("turns"))
     speakers = rows.filter(F.col("role") != NARRATOR).select(F.col("conv_id").alias("c"), F.col("role").alias("speaker")).distinct()
     views = parts.join(speakers, F.expr("conv_id <=> c")).withColumn("said", _rendered(F.col("speaker")))
@@ -83,6 +69,6 @@ def rotate_perspectives(turns: DataFrame, max_turns: int = 256) -> DataFrame:
         return F.struct((stop + 1).alias("at"), spans.alias("spans"))
 
     return views.select(
-        "conv_id", "block", "part", "speaker", F.size("turns").alias("n_turns"), text.alias("text"),
+        "conv_id", "part", "speaker", F.size("turns").alias("n_turns"), text.alias("text"),
         F.aggregate("said", empty, add, lambda seen: seen["spans"]).alias("mask"),
     )

@@ -131,22 +131,49 @@ def test_every_speaker_becomes_the_assistant(spark):
 def test_long_dialogues_come_in_bounded_parts(spark):
     turns = spark.range(3000).selectExpr("7L conv_id", "if(id < 2000, id, 1L) turn", "concat('s', id % 3) role", "string(id) text")
     found = perspectives.rotate_perspectives(turns, max_turns=100).toPandas()
-    assert found.n_turns.max() < 400 and found[found.speaker == "s0"].n_turns.sum() == 3000
+    assert found.n_turns.max() == 100 and found[found.speaker == "s0"].n_turns.sum() == 3000
 
 
-def test_every_part_has_all_speakers_and_earlier_system_messages(spark):
+def test_every_part_has_all_speakers_and_the_system_message(spark):
     # Made-up chat turns: "late" speaks only at the end, and turn 5 is claimed by 400 rows.
     turns = [(1, 0, "system", "Be brief.")] + [(1, i, "ann", f"n{i:03}") for i in range(1, 300)]
     turns += [(1, 5, "bob", f"b{i:03}") for i in range(400)] + [(1, 300, "late", "Hi"), (1, None, "ann", "Bye")]
     found = perspectives.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), 100).toPandas()
     said = [t for _, _, _, t in sorted(turns[1:], key=lambda t: (t[1] is None, t[1] or 0, t[2], t[3]))]
-    assert set(found.speaker) == {"ann", "bob", "late"} and found.n_turns.max() <= 202
-    for _, views in found.sort_values(["block", "part"]).groupby("speaker"):
+    assert set(found.speaker) == {"ann", "bob", "late"} and found.n_turns.max() == 101
+    for _, views in found.sort_values("part").groupby("speaker"):
         bodies = [[t.split("\n")[1] for t in text.removesuffix("<|im_end|>").split("<|im_end|>\n")] for text in views.text]
         assert len(bodies) > 4 and all(b[0] == "Be brief." for b in bodies)
         assert [t for b in bodies for t in b[1:]] == said
 
 
+def test_dialogues_are_cut_by_length_not_by_turn_numbers(spark):
+    # Made-up chat turns with high numbers, two system messages and a second, empty-handed dialogue.
+    turns = [(1, 250 + i, "ann" if i % 2 else "bob", f"n{i}") for i in range(10)]
+    turns += [(2, i, "system" if i in (0, 3) else "cy", f"m{i}") for i in range(8)] + [(3, 0, "system", "alone")]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = perspectives.rotate_perspectives(rows).collect()
+    assert sorted((r["conv_id"], r["part"], r["speaker"], r["n_turns"]) for r in found) == [(1, 0, "ann", 10), (1, 0, "bob", 10), (2, 0, "cy", 8)]
+    parts = {r["part"]: r for r in perspectives.rotate_perspectives(rows.filter("conv_id = 2"), max_turns=2).collect()}
+    opening = {part: r["text"].split("\n")[1].removesuffix("<|im_end|>") for part, r in parts.items()}
+    assert opening == {0: "m0", 1: "m0", 2: "m3", 3: "m3"} and [parts[p]["n_turns"] for p in range(4)] == [2, 3, 3, 3]
+    assert perspectives.rotate_perspectives(rows.limit(0)).count() == 0
+
+
+def test_posting_lists_hold_every_value_once():
+    rng = np.random.default_rng(3)
+    vectors = rng.integers(-300, 300, (50, 7)) * rng.integers(0, 2, (50, 7))
+    index = inner_products.ImpactIndex(np.arange(50), vectors)
+    rebuilt, sizes = np.zeros_like(vectors), []
+    for lists, rest in index.segments:
+        for component, postings in lists:
+            rebuilt[index.rows[postings], component] += index.values[postings].astype(int)
+            sizes.append(np.abs(index.values[postings]).max())
+        assert np.allclose(rest, np.linalg.norm(vectors - rebuilt, axis=1))
+    assert (rebuilt == vectors).all() and len(index.rows) == np.count_nonzero(vectors)
+    assert all(later < 2 * earlier for earlier, later in zip(sizes, sizes[1:]))
+
+
 def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, 90), (90, 100), (5, 5), (7, None)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
