@@ -17,6 +17,7 @@ Ties: equal distances are ordered by the lower training key.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -30,7 +31,7 @@ from fraudframe.session import materialize
 MAX_PIVOTS = 4096
 BLOCK_ROWS = 1024
 # Training rows that a query meets first, for a bound on its k-th distance: this many times k.
-FIRST_LOOK = 12
+FIRST_LOOK = 6
 # Room for rounding where distances to a pivot are compared.
 SLACK = 1e-9
 
@@ -89,16 +90,18 @@ class _Cells:
                 added = [pa.array(cell.astype(np.int32)), pa.array(radius), pa.array(bound)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, "cell", "radius", "bound"])
 
-    def visits(self, vectors: np.ndarray, own: np.ndarray, bound: np.ndarray, probes: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """Distances to all pivots, and which cells can hold a row within each query's bound."""
-        far = _to_pivots(vectors, self.pivots)
-        room = (bound + SLACK * (1 + far.max(axis=1)))[:, None]
-        near = far[np.arange(len(far)), own][:, None]
-        # A row of another cell is no nearer to the query's pivot than to its own.
-        reach = (far - room <= self.high) & (far + room >= self.low) & (far - near <= 2 * room)
-        if probes is not None and probes < far.shape[1]:
+    def visits(self, own: int, queries: dict[str, np.ndarray], probes: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The cells that queries of one cell may visit, the distances to their pivots, and who visits which."""
+        around = _to_pivots(self.pivots[own : own + 1], self.pivots)[0]
+        room = queries["bound"] + SLACK * (1 + queries["radius"])
+        # By the triangle inequality, cells of pivots farther off hold no row within the bounds.
+        near = np.flatnonzero(around <= 2 * (queries["radius"] + room).max() + SLACK * around)
+        far = _to_pivots(queries["vector"], self.pivots[near])
+        room = (room + SLACK * far.max(axis=1))[:, None]
+        reach = (far - room <= self.high[near]) & (far + room >= self.low[near]) & (far - queries["radius"][:, None] <= 2 * room)
+        if probes is not None and probes < len(near):
             reach &= far <= _kth(far, probes)[:, None]
-        return far, reach
+        return near, far, reach
 
 
 def _block(asks: bool, cell: int, at: np.ndarray, radii: np.ndarray, rows: dict[str, np.ndarray]) -> dict:
@@ -107,15 +110,23 @@ def _block(asks: bool, cell: int, at: np.ndarray, radii: np.ndarray, rows: dict[
     return {"asks": asks, "cell": cell, "low": radii.min(), "high": radii.max(), "radii": radii, "vectors": rows["vector"][at].ravel(), **lists}
 
 
+def _cuts(cell: np.ndarray) -> Iterator[slice]:
+    """Stretches of at most ``BLOCK_ROWS`` rows of one cell, in rows sorted by cell."""
+    edges = [*np.flatnonzero(np.diff(cell, prepend=-1)), len(cell)]
+    for start, stop in itertools.pairwise(edges):
+        for first in range(start, stop, BLOCK_ROWS):
+            yield slice(first, min(first + BLOCK_ROWS, stop))
+
+
 def _query_blocks(cells: _Cells, rows: dict[str, np.ndarray], probes: int | None) -> Iterator[dict]:
-    """The queries ``rows`` once for every cell they must visit, ordered by distance to its pivot."""
-    far, reach = cells.visits(rows["vector"], rows["cell"], rows["bound"], probes)
-    for cell in np.flatnonzero(reach.any(axis=0)):
-        at = np.flatnonzero(reach[:, cell])
-        at = at[np.argsort(far[at, cell], kind="stable")]
-        block = _block(True, cell, at, far[at, cell], rows)
-        room = rows["bound"][at] + SLACK * (1 + far[at, cell])
-        yield block | {"low": (far[at, cell] - room).min(), "high": (far[at, cell] + room).max()}
+    """Queries of one cell once for every cell they must visit, ordered by distance to its pivot."""
+    near, distances, reach = cells.visits(rows["cell"][0], rows, probes)
+    for i in np.flatnonzero(reach.any(axis=0)):
+        at = np.flatnonzero(reach[:, i])
+        at = at[np.argsort(distances[at, i], kind="stable")]
+        far = distances[at, i]
+        room = rows["bound"][at] + SLACK * (1 + far)
+        yield _block(True, near[i], at, far, rows) | {"low": (far - room).min(), "high": (far + room).max()}
 
 
 def _blocks(cells: _Cells, probes: int | None):
@@ -131,19 +142,17 @@ def _blocks(cells: _Cells, probes: int | None):
             asks = rows.pop("asks").astype(bool)
             train, queries = ({n: c[which] for n, c in rows.items()} for which in (~asks, asks))
             out = []
-            edges = np.flatnonzero(np.diff(train["cell"], prepend=-1))
-            for start, stop in zip(edges, [*edges[1:], len(train["cell"])], strict=True):
-                for first in range(start, stop, BLOCK_ROWS):
-                    at = np.arange(first, min(first + BLOCK_ROWS, stop))
-                    out.append(_block(False, train["cell"][first], at, train["radius"][at], train))
+            for cut in _cuts(train["cell"]):
+                at = np.arange(cut.start, cut.stop)
+                out.append(_block(False, train["cell"][cut.start], at, train["radius"][at], train))
 
             seen = [np.concatenate([last[i], train[n]]) if last else train[n] for i, n in enumerate(("vector", "fold"))]
             place = np.cumsum(~asks)[asks] + len(seen[1]) - len(train["fold"])
             last = [c[-look:] for c in seen]
             width = min(look, len(seen[1]))
-            for start in range(0, len(place), BLOCK_ROWS):
-                part = {n: c[start : start + BLOCK_ROWS] for n, c in queries.items()}
-                at = np.clip(place[start : start + BLOCK_ROWS] - width // 2, 0, len(seen[1]) - width)[:, None] + np.arange(width)
+            for cut in _cuts(queries["cell"]):
+                part = {n: c[cut] for n, c in queries.items()}
+                at = np.clip(place[cut] - width // 2, 0, len(seen[1]) - width)[:, None] + np.arange(width)
                 far = _distance((x[:, None] for x in part["vector"].T), (x[at] for x in seen[0].T))
                 found = _kth(np.where(part["fold"][:, None] == seen[1][at], np.inf, far), cells.k)
                 part["bound"] = np.minimum(part["bound"], found)
