@@ -1,9 +1,8 @@
 """Exact top-k inner products over an impact-ordered index.
 
-Candidates lie in blocks. A block's index is a set of posting lists: for each
-component and each size of its values, quantised to powers of two, the rows that
-have such a value there. Queries add up the lists of the largest size first, then
-the next. After each size it is known how long the rest of every vector is; what is
+Candidates lie in blocks. A block's index is a list of postings: the places of all
+values that are not zero, in segments by the size of the value, quantised to powers
+of two. Queries add up the segment of the largest values first, then the next. After each size it is known how long the rest of every vector is; what is
 left can change a score by no more than the product of the two lengths. A query
 stops once few vectors can still reach its k-th best sure score, and only those are
 scored exactly.
@@ -12,6 +11,7 @@ scored exactly.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,40 +31,35 @@ class ImpactIndex:
         self.ids, self.vectors = ids, vectors
         by_component = np.ascontiguousarray(vectors.T)
         impact = np.frexp(np.abs(by_component).astype(float))[1].astype(np.int16)  # 0 only for zeros
-        order = np.argsort(-impact, axis=None, kind="stable")[: np.count_nonzero(impact)]
-        component, self.rows = np.divmod(order, len(ids))
-        self.values = by_component.ravel()[order].astype(float)
-        levels = impact.ravel()[order]
-        starts = np.flatnonzero((np.diff(levels, prepend=0) != 0) | (np.diff(component, prepend=-1) != 0))
-        stops = [*starts[1:], len(order)]
-        self.segments = []  # for each size its posting lists, and the length of what every vector has left after them
+        # A posting is its place among all components of all rows, component first.
+        self.postings = np.argsort(-impact, axis=None, kind="stable")[: np.count_nonzero(impact)]
+        self.values = by_component.ravel()[self.postings].astype(float)
+        ends = [0, *(np.flatnonzero(np.diff(impact.ravel()[self.postings])) + 1), len(self.postings)]
+        self.segments = []  # the postings of each size, and the length of what every vector has left after them
         left = np.zeros(len(ids))
-        for level in np.unique(levels):
-            lists = [(component[a], slice(a, b)) for a, b in zip(starts, stops, strict=True) if levels[a] == level]
-            self.segments.insert(0, (lists, np.sqrt(left)))
-            at = slice(lists[0][1].start, lists[-1][1].stop)
-            left = left + np.bincount(self.rows[at], np.square(self.values[at]), len(ids))
-        if not self.segments:
-            self.segments.append(([], left))
+        for start, stop in reversed(list(itertools.pairwise(ends))):
+            self.segments.insert(0, (slice(start, stop), np.sqrt(left)))
+            left = left + np.bincount(self.postings[start:stop] % len(ids), np.square(self.values[start:stop]), len(ids))
 
     def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids and scores of each query's ``k`` best vectors, without those that have its own id."""
         found: list[tuple[np.ndarray, np.ndarray]] = [None] * len(queries)
+        spread = np.zeros(self.vectors.shape[::-1])  # one segment's values at their places, for all queries at once
         for start in range(0, len(queries), AT_ONCE):
             at = np.arange(start, min(start + AT_ONCE, len(queries)))
-            scores = np.where(self.ids[:, None] == own[at], -np.inf, 0.0)
-            for lists, rest in self.segments:
-                asked = queries[at].T.astype(float)
-                for component, postings in lists:
-                    scores[self.rows[postings]] += self.values[postings, None] * asked[component]
-                margin = np.linalg.norm(asked, axis=0)[:, None] * rest * (1 + 1e-9)
-                sure = scores.T - margin
-                bar = np.partition(sure, -min(k, len(rest)), axis=1)[:, -min(k, len(rest))]
-                possible = (scores.T + margin >= bar[:, None]) & (scores.T > -np.inf)
+            scores = np.where(self.ids == own[at, None], -np.inf, 0.0)
+            for segment, rest in self.segments:
+                asked = queries[at].astype(float)
+                spread.ravel()[self.postings[segment]] = self.values[segment]
+                scores += asked @ spread
+                spread.ravel()[self.postings[segment]] = 0.0
+                margin = np.linalg.norm(asked, axis=1)[:, None] * rest * (1 + 1e-9)
+                bar = np.partition(scores - margin, -min(k, len(rest)), axis=1)[:, -min(k, len(rest))]
+                possible = (scores + margin >= bar[:, None]) & (scores > -np.inf)
                 proven = (possible.sum(axis=1) <= 8 * k) | (not rest.any())
                 for i in np.flatnonzero(proven):
                     found[at[i]] = self._exact(queries[at[i]], np.flatnonzero(possible[i]), k)
-                at, scores = at[~proven], scores[:, ~proven]
+                at, scores = at[~proven], scores[~proven]
                 if not len(at):
                     break
         return found

@@ -160,18 +160,19 @@ def test_dialogues_are_cut_by_length_not_by_turn_numbers(spark):
     assert perspectives.rotate_perspectives(rows.limit(0)).count() == 0
 
 
-def test_posting_lists_hold_every_value_once():
+def test_segments_hold_every_value_once_by_size():
     rng = np.random.default_rng(3)
     vectors = rng.integers(-300, 300, (50, 7)) * rng.integers(0, 2, (50, 7))
     index = inner_products.ImpactIndex(np.arange(50), vectors)
-    rebuilt, sizes = np.zeros_like(vectors), []
-    for lists, rest in index.segments:
-        for component, postings in lists:
-            rebuilt[index.rows[postings], component] += index.values[postings].astype(int)
-            sizes.append(np.abs(index.values[postings]).max())
-        assert np.allclose(rest, np.linalg.norm(vectors - rebuilt, axis=1))
-    assert (rebuilt == vectors).all() and len(index.rows) == np.count_nonzero(vectors)
-    assert all(later < 2 * earlier for earlier, later in zip(sizes, sizes[1:]))
+    rebuilt, sizes = np.zeros((7, 50)), []
+    for segment, rest in index.segments:
+        rebuilt.ravel()[index.postings[segment]] += index.values[segment]
+        sizes.append(np.abs(index.values[segment]))
+        assert np.allclose(rest, np.linalg.norm(vectors - rebuilt.T, axis=1))
+    assert (rebuilt.T == vectors).all() and len(index.postings) == np.count_nonzero(vectors)
+    assert all(earlier.min() > later.max() for earlier, later in zip(sizes, sizes[1:]))
+    nothing = inner_products.ImpactIndex(np.arange(3), np.zeros((3, 2), dtype=int)).search(np.array([[1, 2]]), np.array([1]), 5)
+    assert nothing[0][0].tolist() == [0, 2] and nothing[0][1].tolist() == [0, 0]
 
 
 def test_components_of_chains(spark):
