@@ -2,10 +2,10 @@
 
 Candidates lie in blocks. A block's index is a list of postings: the places of all
 values that are not zero, in segments by the size of the value, quantised to powers
-of two. Queries add up the segment of the largest values first, then the next. After each size it is known how long the rest of every vector is; what is
-left can change a score by no more than the product of the two lengths. A query
-stops once few vectors can still reach its k-th best sure score, and only those are
-scored exactly.
+of two. Queries add up the segment of the largest values first, then the next.
+After each it is known how long the rest of every vector is; what is left can change
+a score by no more than the product of the two lengths. A query stops once few
+vectors can still reach its k-th best sure score, and only those are scored exactly.
 """
 
 from __future__ import annotations
