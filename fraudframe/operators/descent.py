@@ -19,7 +19,8 @@ soon repeat or alternate, so that is nearly always the next one too, and only
 otherwise does the gradient take a scan of its own.
 
 Only coefficients, losses and gradients (a few numbers per model) travel to
-the driver; the data never does.
+the driver; the data never does. Losses and gradients are summed so that they do
+not depend on the partitioning, and so neither does a fit on given examples.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudframe.functions.sums import rounding_constant, split_sum_sql
+
 ARMIJO = 0.2
 SHRINK = 0.6
 WINDOW = 8
@@ -128,40 +131,69 @@ def margin_sql(d: int, coef_prefix: str = "b", intercept: str | None = "_c", x_p
 SOFTPLUS_SQL = "(greatest({z}, 0D) + log1p(exp(-abs({z}))))"
 
 
+@dataclass(frozen=True)
+class Extent:
+    """Number of design rows, and the largest absolute weight and features among them."""
+
+    rows: int
+    weight: float
+    features: np.ndarray
+
+
+def measure(spark: SparkSession, data: DataFrame, d: int) -> Extent:
+    """The extent of a design, from which its sums take their rounding constants."""
+    largest = [F.max(F.abs(F.col(c))).alias(c) for c in ["_w", *feature_names(d)]]
+    row = data.agg(F.count(F.lit(1)).alias("_n"), *largest).first()
+    return Extent(row["_n"], row["_w"] or 0.0, np.array([row[c] or 0.0 for c in feature_names(d)], dtype=float))
+
+
 def logistic_objective(
-    spark: SparkSession, data: DataFrame, rows: Sequence[ModelRow], d: int
+    spark: SparkSession, data: DataFrame, rows: Sequence[ModelRow], d: int, extent: Extent | None = None
 ) -> dict[int, tuple[int, float, np.ndarray]]:
     """Per model: (rows, sum of w*softplus(-y m), gradient of that sum) at its beta."""
     at_beta = [ModelRow(r.key, r.group, r.beta, r.intercept, np.zeros(d), [0.0], [0.0]) for r in rows]
-    return {key: (n, losses[0], grads[0]) for key, (n, losses, grads) in logistic_at_steps(spark, data, at_beta, d).items()}
+    found = logistic_at_steps(spark, data, at_beta, d, extent)
+    return {key: (n, losses[0], grads[0]) for key, (n, losses, grads) in found.items()}
 
 
 def logistic_at_steps(
-    spark: SparkSession, data: DataFrame, rows: Sequence[ModelRow], d: int
+    spark: SparkSession, data: DataFrame, rows: Sequence[ModelRow], d: int, extent: Extent | None = None
 ) -> dict[int, tuple[int, list[float], list[np.ndarray]]]:
     """One scan: per model the rows, the loss at beta - t g for each of its steps t,
     and the gradient there for each of its gradient steps.
 
     The margin at a step is m - t (g.x), so each row computes two dot products,
-    one softplus per step and one gradient per gradient step.
+    one softplus per step and one gradient per gradient step. ``extent`` is that of
+    ``data``; without it, a scan of its own finds it.
     """
+    extent = extent or measure(spark, data, d)
     k, extra = len(rows[0].steps), len(rows[0].gradient_steps)
-    at = [ModelRow(r.key, r.group, r.beta, r.intercept, r.direction, [*r.steps, *r.gradient_steps]) for r in rows]
+    at = []
+    for r in rows:
+        widest = [abs(r.intercept) + float((np.abs(r.beta) + t * np.abs(r.direction)) @ extent.features) for t in r.steps]
+        constants = [rounding_constant(extent.weight * (1.0 + margin), extent.rows) for margin in widest]
+        at.append(ModelRow(r.key, r.group, r.beta, r.intercept, r.direction, [*r.steps, *r.gradient_steps, *constants]))
     inner = _joined_sql(
         d,
         f"{margin_sql(d, 'm.b', 'm._c', 'd.x')} AS _m0, {margin_sql(d, 'm.g', None, 'd.x')} AS _d, "
-        + ", ".join(f"m.t{j} AS _t{j}" for j in range(k + extra)),
+        + ", ".join(f"m.t{j} AS _t{j}" for j in range(2 * k + extra)),
     )
-    losses = [f"sum(_w * {SOFTPLUS_SQL.format(z=f'(-_y * (_m0 - _t{j} * _d))')}) AS _l{j}" for j in range(k)]
-    pulls = ", ".join(f"-_w * _y / (1D + exp(_y * (_m0 - _t{k + j} * _d))) AS _p{j}" for j in range(extra))
-    grads = [f"sum(_p{j} * x{i}) AS _g{j}_{i}" for j in range(extra) for i in range(d)]
-    sql = f"SELECT _key, count(1) AS _n, {', '.join(losses + grads)} FROM (SELECT *, {pulls} FROM ({inner})) GROUP BY _key"
-    return {
-        r["_key"]: (
-            r["_n"], [r[f"_l{j}"] for j in range(k)], [np.array([r[f"_g{j}_{i}"] for i in range(d)], dtype=float) for j in range(extra)]
-        )
-        for r in _run_pass(spark, data, _models_frame(spark, at, d, k + extra), sql)
-    }
+    terms = [f"_w * {SOFTPLUS_SQL.format(z=f'(-_y * (_m0 - _t{j} * _d))')} AS _v{j}" for j in range(k)]
+    terms += [f"-_w * _y / (1D + exp(_y * (_m0 - _t{k + j} * _d))) AS _p{j}" for j in range(extra)]
+    pulls = [f"_p{j} * x{i} AS _p{j}_{i}" for j in range(extra) for i in range(d)]
+    sums = [split_sum_sql(f"_v{j}", f"_t{k + extra + j}", extent.rows, f"_l{j}") for j in range(k)]
+    constants = [f"{rounding_constant(extent.weight * x, extent.rows)!r}D" for x in extent.features]
+    sums += [split_sum_sql(f"_p{j}_{i}", constants[i], extent.rows, f"_g{j}_{i}") for j in range(extra) for i in range(d)]
+    sql = (
+        f"SELECT _key, count(1) AS _n, {', '.join(sums)} "
+        f"FROM (SELECT {', '.join(['*', *pulls])} FROM (SELECT *, {', '.join(terms)} FROM ({inner}))) GROUP BY _key"
+    )
+    found = {}
+    for r in _run_pass(spark, data, _models_frame(spark, at, d, 2 * k + extra), sql):
+        losses = [r[f"_l{j}_hi"] + r[f"_l{j}_lo"] for j in range(k)]
+        grads = [np.array([r[f"_g{j}_{i}_hi"] + r[f"_g{j}_{i}_lo"] for i in range(d)], dtype=float) for j in range(extra)]
+        found[r["_key"]] = (r["_n"], losses, grads)
+    return found
 
 
 @dataclass
@@ -203,6 +235,7 @@ def search_steps(
     items: Sequence[tuple[int, int, np.ndarray, np.ndarray, float, float]],
     d: int,
     recent: dict[int, list[int]] | None = None,
+    extent: Extent | None = None,
 ) -> dict[int, StepResult]:
     """Backtracking step per model: first t in 1, b, b^2, ... with
     L(beta - t g) <= L(beta) - a t |g|^2, where L includes lam |beta|^2.
@@ -226,6 +259,7 @@ def search_steps(
         lowest[key] = j
         hints = (recent or {}).get(key)
         first[key] = max(j, min(hints[-2:]) - WINDOW // 2) if hints else j
+    extent = extent or measure(spark, data, d)
     found: dict[int, StepResult] = {}
     bare: list[ModelRow] = []
     while pending:
@@ -234,7 +268,7 @@ def search_steps(
             hints = (recent or {}).get(key)
             likely = hints[-2:][0] - 1 if hints else first[key]
             rows.append(ModelRow(key, grp, beta, 0.0, g, [SHRINK ** (first[key] + i) for i in range(WINDOW)], [SHRINK**likely]))
-        evals = logistic_at_steps(spark, data, rows, d)
+        evals = logistic_at_steps(spark, data, rows, d, extent)
         for row in rows:
             key, (_, grp, beta, g, loss0, lam) = row.key, pending[row.key]
             gg = float(g @ g)
@@ -257,7 +291,7 @@ def search_steps(
                 del pending[key]
     if bare:
         lams = {it[0]: it[5] for it in items}
-        sums = logistic_objective(spark, data, bare, d)
+        sums = logistic_objective(spark, data, bare, d, extent)
         for r in bare:
             _, _, grad = sums.get(r.key, (0, 0.0, np.zeros(d)))
             found[r.key].grad_after = grad + 2.0 * lams[r.key] * r.beta
@@ -287,9 +321,10 @@ def fit_logistic(
     states = dict(start or {})
     for s in specs:
         states.setdefault(s.key, FitState(s, np.zeros(d)))
+    extent = measure(spark, data, d)
     fresh = [s for s in states.values() if s.grad is None]
     if fresh:
-        obj = logistic_objective(spark, data, [ModelRow(s.spec.key, s.spec.group, s.beta) for s in fresh], d)
+        obj = logistic_objective(spark, data, [ModelRow(s.spec.key, s.spec.group, s.beta) for s in fresh], d, extent)
         for s in fresh:
             n, loss, grad = obj.get(s.spec.key, (0, 0.0, np.zeros(d)))
             s.n = n
@@ -308,7 +343,7 @@ def fit_logistic(
         if not stepping:
             break
         items = [(s.spec.key, s.spec.group, s.beta, s.grad, s.loss, s.spec.lam) for s in stepping]
-        steps = search_steps(spark, data, items, d, {s.spec.key: s.tries for s in stepping})
+        steps = search_steps(spark, data, items, d, {s.spec.key: s.tries for s in stepping}, extent)
         for s in stepping:
             res = steps[s.spec.key]
             s.trace.append((s.k, s.loss, s.grad_norm, res.step))

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from fraudframe.functions.columns import FEATURES
 
+SKETCH_SIZE = 16_384
+SKETCH_GROUPS = 256  # sketches of one feature that the last merge receives
 
 @dataclass(frozen=True)
 class FeatureStats:
@@ -113,20 +115,22 @@ def standardized_per_group(
     return df.select(*keep, *cols)
 
 
-def quantiles(
-    df: DataFrame, probs: Sequence[float], features: Sequence[str] = FEATURES, accuracy: int = 10_000
-) -> DataFrame:
-    """(feature, q, value) from mergeable quantile sketches, rank error <= n / accuracy."""
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    agg = df.agg(*[F.percentile_approx(f, arr, accuracy).alias(f) for f in features])
-    rows = F.array(
-        *[
-            F.struct(F.lit(f).alias("feature"), F.arrays_zip(arr.alias("q"), F.col(f).alias("value")).alias("qv"))
-            for f in features
-        ]
-    )
-    return (
-        agg.select(F.explode(rows).alias("r"))
-        .select("r.feature", F.explode("r.qv").alias("p"))
-        .select("feature", F.col("p.q").alias("q"), F.col("p.value").alias("value"))
-    )
+def quantiles(df: DataFrame, probs: Sequence[float], features: Sequence[str] = FEATURES, size: int = SKETCH_SIZE) -> DataFrame:
+    """(feature, q, value) with values that occur in ``df``, from sketches merged in two levels.
+
+    Each partition sketches all features. Sketches of one in ``SKETCH_GROUPS``
+    partitions are merged first, and what that leaves of a feature goes to a task of
+    its own, so that no task receives the sketch of every partition. With the default
+    size, ranks are off by less than 0.0004 n in 99 of 100 estimates. Null and NaN
+    values do not count.
+    """
+    group = F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("_group")
+    values = [F.nanvl(F.col(f).cast("double"), F.lit(None).cast("double")).alias(f"_x{i}") for i, f in enumerate(features)]
+    sketched = [F.kll_sketch_agg_double(f"_x{i}", size).alias(f"_x{i}") for i in range(len(features))]
+    each = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"_x{i}").alias("sketch")) for i, f in enumerate(features)])
+    parts = df.select(group, *values).groupBy("_group").agg(*sketched).select(F.inline(each))
+    merged = parts.groupBy("feature").agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
+    merged = merged.where(F.kll_sketch_get_n_double("sketch") > 0)
+    wanted = F.array(*[F.lit(float(p)) for p in probs])
+    found = F.arrays_zip(wanted.alias("q"), F.kll_sketch_get_quantile_double("sketch", wanted).alias("value"))
+    return merged.select("feature", F.inline(found))

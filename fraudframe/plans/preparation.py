@@ -166,7 +166,7 @@ def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deciles of every feature over usable rows, rank error at most 0.0001 n."""
+    """Estimated deciles of every feature over usable rows, with ranks well within 0.001 n."""
     probs = [i / 10 for i in range(1, 10)]
     return scaling.quantiles(usable_transactions(spark, data_dir), probs, FEATURES)
 
