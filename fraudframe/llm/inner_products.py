@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudframe.session import materialize
+from fraudframe.session import default_parallelism, materialize
 
 AT_ONCE = 128  # queries scored together
+GROUPS_PER_CORE = 4  # groups of blocks, each of which gets its own copy of the queries
 
 
 class ImpactIndex:
@@ -92,8 +93,9 @@ def top_inner_products(
     their own, each with its ranks from 1. As candidates, all rows count.
 
     A block of candidates is shuffled and indexed once and meets one block of
-    queries after the other, so a task holds one of either, whatever the size of
-    the table.
+    queries after the other, so a task searches one of either at a time, whatever the
+    size of the table. Queries are copied once for each group of blocks, of which there
+    are a few per core, and always shuffled: their copies may far outgrow a broadcast.
     """
     good = "size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("bigint"))
@@ -102,9 +104,10 @@ def top_inner_products(
     counts = rows.agg(F.count("*").alias("all"), F.count_if("asks").alias("asks")).first()
     index = _blocks(rows, block_rows, counts["all"], "block")
     asked = _blocks(rows.filter("asks").dropDuplicates(["id", "values"]), query_rows, counts["asks"], "asked")
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(-(-counts["all"] // block_rows) or 1) - 1)))
-    keys = [F.col(c).cast("bigint").alias(c) for c in ("width", "block")]
-    pairs = index.select(*keys, "block_ids", "block_values").join(asked.select(*keys, "asked_ids", "asked_values"), ["width", "block"])
+    groups = min(-(-counts["all"] // block_rows) or 1, GROUPS_PER_CORE * default_parallelism(vectors.sparkSession))
+    index = index.withColumn("group", F.pmod("block", F.lit(groups)).cast("bigint"))
+    asked = asked.withColumn("group", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1).cast("bigint"))))
+    pairs = index.join(asked.drop("asked").hint("merge"), ["width", "group"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, found = None, None  # the block indexed last; equal blocks follow each other

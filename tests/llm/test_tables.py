@@ -197,6 +197,15 @@ def test_top_products_match_brute_force(spark):
     assert found[found.query_id == 650].id.tolist() == [651] and not set(found.id) & {600, 601, 602, 700}
 
 
+def test_copies_of_queries_are_never_broadcast(spark):
+    rows = [(i, [float(i % 7), float(i % 11)]) for i in range(400)]
+    vectors = spark.createDataFrame(rows, "id long, embedding array<double>")
+    found = inner_products.top_inner_products(vectors, F.col("id") % 50 == 0, 5, block_rows=20)
+    assert len(found.collect()) == 40  # the plan is final only after its own run
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_repeated_queries_keep_all_ranks(spark):
     rows = [(0, [1.0, 0.0])] * 2 + [(0, [0.0, 1.0])] + [(i, [float(i), float(-i)]) for i in range(1, 6)]
     vectors = spark.createDataFrame(rows, "id long, embedding array<double>")
