@@ -57,3 +57,22 @@ def test_quantile_sketches_merge_over_many_partitions(spark):
     assert found.keys() == {("a", 0.1), ("a", 0.5), ("a", 0.9)}  # a feature without values has no quantiles
     assert all(abs(value - q * n) <= 0.001 * n and value == int(value) for (_, q), value in found.items())
     assert scaling.quantiles(df.limit(0), [0.5], ["a"]).count() == 0
+
+
+def test_packed_rows_give_the_losses_and_gradients_of_their_group(spark):
+    rng = np.random.default_rng(3)
+    x, y, w, group = rng.normal(size=(900, 3)), rng.choice([-1.0, 1.0], 900), rng.random(900), rng.integers(0, 3, 900)
+    rows = [(*map(float, r), float(a), float(b), int(g)) for r, a, b, g in zip(x, y, w, group)]
+    df = spark.createDataFrame([*rows, (None, 1.0, 1.0, 1.0, 1.0, 1)], "a double, b double, c double, y double, w double, g int")
+    data = descent.design(df, ["a", "b", "c"], F.col("y"), F.col("w"), F.col("g"))
+    blocks = descent.design_blocks(data, 3)
+    beta = np.array([0.5, -1.0, 2.0])
+    found = descent.logistic_objective(spark, blocks, [descent.ModelRow(10 + g, g, beta, 0.25) for g in range(4)], 3)
+    assert descent.measure(spark, blocks, 3).rows == 901 and set(found) == {10, 11, 12}
+    for g in range(3):
+        at = group == g
+        z = y[at] * (x[at] @ beta + 0.25)
+        n, loss, gradient = found[10 + g]
+        assert n == at.sum() + (g == 1)  # the row without a feature counts, and adds nothing
+        assert loss == pytest.approx(w[at] @ np.log1p(np.exp(-z)))
+        assert gradient == pytest.approx(-(w[at] * y[at] / (1 + np.exp(z))) @ x[at])
