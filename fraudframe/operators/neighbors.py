@@ -9,8 +9,10 @@ triangle inequality then tells where neighbours can be:
 2. A query visits only the cells that can hold a row within its bound, and of each
    only the rows whose radius differs from its own by no more than the bound.
 
-Cells travel as blocks of at most ``BLOCK_ROWS`` rows, so a task holds two blocks at
-a time. Pivots are drawn from the rows themselves, so dense regions get more cells.
+Matrix products tell, within their rounding, which rows can be near; only for those
+are distances added up feature by feature. Cells travel as blocks of at most
+``BLOCK_ROWS`` rows, so a task holds two blocks at a time. Pivots are drawn from the
+rows themselves, so dense regions get more cells.
 
 Ties: equal distances are ordered by the lower training key.
 """
@@ -30,16 +32,19 @@ from fraudframe.session import materialize
 
 MAX_PIVOTS = 4096
 BLOCK_ROWS = 1024
-# Training rows that a query meets first, for a bound on its k-th distance: this many times k.
-FIRST_LOOK = 6
+# Training rows on either side of a query that it meets first, for a bound on its k-th distance.
+FIRST_LOOK = 512
+# Queries that meet one stretch of training rows together.
+ASK_ROWS = 128
 # Room for rounding where distances to a pivot are compared.
 SLACK = 1e-9
 
 ROW = "id bigint, label double, fold bigint, asks boolean, vector array<double>"
 BLOCK = (
-    "asks boolean, cell int, low double, high double, ids array<bigint>, labels array<double>, "
-    "folds array<bigint>, radii array<double>, bounds array<double>, vectors array<double>"
+    "asks boolean, cell int, low double, high double, ids binary, labels binary, "
+    "folds binary, radii binary, bounds binary, vectors binary"
 )
+PACKED = {"ids": np.int64, "labels": np.float64, "folds": np.int64, "radii": np.float64, "bounds": np.float64, "vectors": np.float64}
 
 
 def _distance(a: Iterable[np.ndarray], b: Iterable[np.ndarray]) -> np.ndarray:
@@ -54,6 +59,39 @@ def _to_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return _distance((x[:, None] for x in vectors.T), pivots.T)
 
 
+def _squares(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances of all rows of ``a`` to all of ``b`` by one matrix product, and how far rounding may put each row's off.
+
+    Not a number where squares overflow.
+    """
+    middle = b.mean(axis=0)
+    a, b = a - middle, b - middle
+    own, other = np.square(a).sum(axis=1), np.square(b).sum(axis=1)
+    found = a @ b.T
+    found *= -2.0
+    found += own[:, None]
+    found += other
+    return found, 4 * (a.shape[1] + 8) * np.finfo(float).eps * (own + other.max())
+
+
+def _nearest(vectors: np.ndarray, pivots: np.ndarray, squares: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest pivot of each row and the distance to it; of equally near ones the first."""
+    row, pivot = np.nonzero(~(squares > (np.fmin.reduce(squares, axis=1) + 2 * off)[:, None]))
+    far = _distance(vectors[row].T, pivots[pivot].T)
+    order = np.lexsort((pivot, far, row))
+    first = order[np.searchsorted(row, np.arange(len(vectors)))]
+    return pivot[first], far[first]
+
+
+def _bound(vectors: np.ndarray, folds: np.ndarray, known: np.ndarray, known_folds: np.ndarray, k: int, squares: np.ndarray) -> np.ndarray:
+    """A bound on each row's k-th distance: the largest one to k near ``known`` rows of other folds."""
+    if len(known) < k:
+        return np.full(len(vectors), np.inf)
+    at = np.argpartition(np.where(folds[:, None] == known_folds, np.inf, squares), k - 1, axis=1)[:, :k]
+    far = _distance((x[:, None] for x in vectors.T), (x[at] for x in known.T))
+    return np.where(folds[:, None] == known_folds[at], np.inf, far).max(axis=1)
+
+
 def _kth(distances: np.ndarray, k: int) -> np.ndarray:
     """The k-th smallest distance of each row; infinite where there are fewer."""
     if distances.shape[1] < k:
@@ -82,11 +120,11 @@ class _Cells:
         for whole in batches:
             for start in range(0, whole.num_rows, BLOCK_ROWS):
                 batch = whole.slice(start, BLOCK_ROWS)
-                far = _to_pivots(_vectors(batch, self.pivots.shape[1]), self.pivots)
-                cell = far.argmin(axis=1)
-                radius = far[np.arange(len(far)), cell]
-                (folds,) = _columns(batch, "fold")
-                bound = _kth(np.where(folds[:, None] == self.folds, np.inf, far), self.k)
+                vectors, (folds,) = _vectors(batch, self.pivots.shape[1]), _columns(batch, "fold")
+                with np.errstate(all="ignore"):
+                    squares, off = _squares(vectors, self.pivots)
+                    cell, radius = _nearest(vectors, self.pivots, squares, off)
+                    bound = _bound(vectors, folds, self.pivots, self.folds, self.k, squares)
                 added = [pa.array(cell.astype(np.int32)), pa.array(radius), pa.array(bound)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, "cell", "radius", "bound"])
 
@@ -106,8 +144,8 @@ class _Cells:
 
 def _block(asks: bool, cell: int, at: np.ndarray, radii: np.ndarray, rows: dict[str, np.ndarray]) -> dict:
     names = {"ids": "id", "labels": "label", "folds": "fold", "bounds": "bound"}
-    lists = {name: rows[column][at] for name, column in names.items()}
-    return {"asks": asks, "cell": cell, "low": radii.min(), "high": radii.max(), "radii": radii, "vectors": rows["vector"][at].ravel(), **lists}
+    packed = {name: rows[column][at] for name, column in names.items()} | {"radii": radii, "vectors": rows["vector"][at]}
+    return {"asks": asks, "cell": cell, "low": radii.min(), "high": radii.max(), **{n: c.astype(PACKED[n]).tobytes() for n, c in packed.items()}}
 
 
 def _cuts(cell: np.ndarray) -> Iterator[slice]:
@@ -131,8 +169,6 @@ def _query_blocks(cells: _Cells, rows: dict[str, np.ndarray], probes: int | None
 
 def _blocks(cells: _Cells, probes: int | None):
     """Cuts rows sorted by cell and radius into blocks, after tightening each query's bound."""
-    look = FIRST_LOOK * cells.k
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = None
         last = None  # the training rows just before this batch
@@ -148,18 +184,21 @@ def _blocks(cells: _Cells, probes: int | None):
 
             seen = [np.concatenate([last[i], train[n]]) if last else train[n] for i, n in enumerate(("vector", "fold"))]
             place = np.cumsum(~asks)[asks] + len(seen[1]) - len(train["fold"])
-            last = [c[-look:] for c in seen]
-            width = min(look, len(seen[1]))
+            last = [c[-FIRST_LOOK:] for c in seen]
+            for start in range(0, len(place), ASK_ROWS):
+                some = slice(start, start + ASK_ROWS)
+                around = slice(max(0, place[some][0] - FIRST_LOOK), place[some][-1] + FIRST_LOOK)
+                known, folds = (c[around] for c in seen)
+                if len(known):
+                    with np.errstate(all="ignore"):
+                        squares, _ = _squares(queries["vector"][some], known)
+                        found = _bound(queries["vector"][some], queries["fold"][some], known, folds, cells.k, squares)
+                    queries["bound"][some] = np.minimum(queries["bound"][some], found)
             for cut in _cuts(queries["cell"]):
-                part = {n: c[cut] for n, c in queries.items()}
-                at = np.clip(place[cut] - width // 2, 0, len(seen[1]) - width)[:, None] + np.arange(width)
-                far = _distance((x[:, None] for x in part["vector"].T), (x[at] for x in seen[0].T))
-                found = _kth(np.where(part["fold"][:, None] == seen[1][at], np.inf, far), cells.k)
-                part["bound"] = np.minimum(part["bound"], found)
-                out.extend(_query_blocks(cells, part, probes))
+                out.extend(_query_blocks(cells, {n: c[cut] for n, c in queries.items()}, probes))
             schema = schema or pa.schema(
                 [("asks", pa.bool_()), ("cell", pa.int32()), ("low", pa.float64()), ("high", pa.float64())]
-                + [(n, pa.list_(pa.int64() if n in ("ids", "folds") else pa.float64())) for n in ("ids", "labels", "folds", "radii", "bounds", "vectors")]
+                + [(n, pa.binary()) for n in PACKED]
             )
             for start in range(0, len(out), 64):
                 yield pa.RecordBatch.from_pylist(out[start : start + 64], schema=schema)
@@ -173,18 +212,23 @@ def _search(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                q, t = (
-                    {n: batch.column(f"{side}_{n}")[i].values.to_numpy(zero_copy_only=False) for n in ("ids", "labels", "folds", "radii", "bounds", "vectors")}
-                    for side in "qt"
-                )
+                q, t = ({n: np.frombuffer(batch.column(f"{side}_{n}")[i].as_buffer(), kind) for n, kind in PACKED.items()} for side in "qt")
+                here, there = (x["vectors"].reshape(len(x["ids"]), -1) for x in (q, t))
                 room = q["bounds"] + SLACK * (1 + q["radii"])
                 start = np.searchsorted(t["radii"], q["radii"] - room)
-                count = np.searchsorted(t["radii"], q["radii"] + room, side="right") - start
-                asked = np.repeat(np.arange(len(count)), count)
-                met = np.arange(len(asked)) + np.repeat(start - np.cumsum(count) + count, count)
-                here, there = (x["vectors"].reshape(len(x["ids"]), -1).T for x in (q, t))
-                far = _distance((x[asked] for x in here), (x[met] for x in there))
-                good = np.flatnonzero((far <= q["bounds"][asked]) & (q["folds"][asked] != t["folds"][met]))
+                stop = np.searchsorted(t["radii"], q["radii"] + room, side="right")
+                met = []
+                for first in range(0, len(room), ASK_ROWS):
+                    some = slice(first, first + ASK_ROWS)
+                    low, high = start[some].min(), stop[some].max()
+                    if low < high:
+                        with np.errstate(all="ignore"):
+                            squares, off = _squares(here[some], there[low:high])
+                            near = ~(squares > (np.square(room[some]) + off)[:, None])
+                        met.append(np.add(np.nonzero(near & (q["folds"][some, None] != t["folds"][low:high])), [[first], [low]]))
+                asked, met = np.hstack(met) if met else np.empty((2, 0), int)
+                far = _distance(here[asked].T, there[met].T)
+                good = np.flatnonzero(far <= q["bounds"][asked])
                 good = good[np.lexsort((t["ids"][met[good]], far[good], asked[good]))]
                 rank = np.arange(len(good)) - np.searchsorted(asked[good], asked[good])
                 good = good[rank < k]
@@ -254,8 +298,7 @@ def exact_knn(
     pairs = candidate_blocks(known, asked, k, probes)
     if pairs is None:
         return train.sparkSession.createDataFrame([], "qid bigint, rank int, tid bigint, distance double, tlabel double")
-    lists = [f"{side}_{c}" for side in "qt" for c in ("ids", "labels", "folds", "radii", "bounds", "vectors")]
-    found = pairs.select(*lists).mapInArrow(_search(k), "qid bigint, tid bigint, distance double, tlabel double")
+    found = pairs.select(*[f"{side}_{c}" for side in "qt" for c in PACKED]).mapInArrow(_search(k), "qid bigint, tid bigint, distance double, tlabel double")
     rank = F.row_number().over(Window.partitionBy("qid").orderBy("distance", "tid"))
     best = found.withColumn("rank", rank).where(F.col("rank") <= k)
     return best.select("qid", "rank", "tid", "distance", F.nullif("tlabel", F.lit(math.nan)).alias("tlabel"))

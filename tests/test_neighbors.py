@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from fraudframe.operators import neighbors
 from fraudframe.operators.neighbors import exact_knn
 
 
@@ -54,3 +56,23 @@ def test_few_missing_and_no_rows(spark):
     assert [tuple(r) for r in found] == [(7, 1, 1, 0.0, 1.0), (7, 2, 2, 5.0, None)]
     assert exact_knn(train.limit(0), queries, ["a", "b"], 5).count() == 0
     assert exact_knn(train, queries.limit(0), ["a", "b"], 5).count() == 0
+
+
+def test_rows_are_placed_without_a_distance_to_every_pivot(monkeypatch):
+    rng = np.random.default_rng(8)
+    vectors, pivots = rng.normal(size=(3000, 6)) + 1e5, rng.normal(size=(500, 6)) + 1e5
+    true = np.sqrt(sum((vectors[:, None, j] - pivots[:, j]) ** 2 for j in range(6)))
+    measured, distance = [], neighbors._distance
+
+    def counted(a, b):
+        found = distance(a, b)
+        measured.append(found.size)
+        return found
+
+    monkeypatch.setattr(neighbors, "_distance", counted)
+    rows = pa.RecordBatch.from_pydict({"fold": np.zeros(3000, int), "vector": list(vectors)})
+    placed = pa.Table.from_batches(neighbors._Cells(pivots, np.ones(500, int), 5).place([rows])).to_pandas()
+    assert (placed["cell"] == true.argmin(axis=1)).all()
+    assert (placed["radius"] == true.min(axis=1)).all()
+    assert (placed["bound"] == np.sort(true, axis=1)[:, 4]).all()
+    assert sum(measured) < 10 * len(vectors)
