@@ -63,11 +63,8 @@ def _linear(data: Examples, kind: str, beta: np.ndarray, decide: Callable[[Colum
 def logistic_classifiers(data: Examples, candidates: Mapping[int, Settings]) -> dict[int, Classifier]:
     """Gradient descent without intercept; all candidates train in the same scans."""
     given = {key: _given(s, lam=0.0, max_iter=40, eps=0.01) for key, s in candidates.items()}
-    design = materialize(descent.design(data.of("train", scaled=True), FEATURES, signed_label("label"))).cache()
-    try:
-        fits = descent.fit_logistic(data.spark, design, [descent.FitSpec(key, 0, **s) for key, s in given.items()], len(FEATURES))
-    finally:
-        design.unpersist()
+    design = descent.design(data.of("train", scaled=True), FEATURES, signed_label("label"))
+    fits = descent.fit_logistic(data.spark, design, [descent.FitSpec(key, 0, **s) for key, s in given.items()], len(FEATURES))
     return {key: _linear(data, "logistic", fit.beta, lambda m: m >= 0) for key, fit in fits.items()}
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from fraudframe.functions.columns import FEATURES
+from fraudframe.operators import descent
 from fraudframe.plans import training
 
 
@@ -80,3 +81,18 @@ def test_svm_fit_matches_sequential_numpy(spark):
             break
     got = training.svm_fit(spark, data_dir("sf0.01")).orderBy("feature_idx").collect()
     assert np.array([r["coefficient"] for r in got]) == pytest.approx(b, rel=1e-7, abs=1e-10)
+
+
+def test_a_fit_keeps_its_rows_only_packed(spark, monkeypatch):
+    seen, fit = [], descent.fit_logistic
+
+    def watched(session, data, *rest):
+        seen.append(data.is_cached)
+        return fit(session, data, *rest)
+
+    monkeypatch.setattr(descent, "fit_logistic", watched)
+    rows = spark.createDataFrame([(0, 1.0, 2.0, 1.0, 1.0), (0, 2.0, -1.0, -1.0, 1.0), (0, -1.0, 0.5, 1.0, 1.0)], "_grp int, x0 double, x1 double, _y double, _w double")
+    x, y = np.array([[1.0, 2.0], [2.0, -1.0], [-1.0, 0.5]]), np.array([1.0, -1.0, 1.0])
+    beta, _, _ = numpy_descent(x, y, np.ones(3), 0.0, 5, 0.01)
+    assert training._gd_single(spark, rows, 2, max_iter=5).beta == pytest.approx(beta)
+    assert seen == [False]
