@@ -247,7 +247,8 @@ def logistic_at_steps(
 
     k, extra = len(rows[0].steps), len(rows[0].gradient_steps)
     names = ["_key", "_n", *(f"_s{i}" for i in range(2 * (k + extra * d)))]
-    partial = blocks.select("_grp", "_block").mapInArrow(run, ", ".join(["_key long", "_n long", *(f"{c} double" for c in names[2:])]))
+    asked = blocks.where(F.col("_grp").isin(list(by_group)))  # other rows, such as those of a test split, need not reach Python
+    partial = asked.select("_grp", "_block").mapInArrow(run, ", ".join(["_key long", "_n long", *(f"{c} double" for c in names[2:])]))
     found = {}
     for r in partial.groupBy("_key").agg(*[F.sum(c).alias(c) for c in names[1:]]).collect():
         losses, grads = np.array(r[2 : 2 + 2 * k]).reshape(k, 2), np.array(r[2 + 2 * k :]).reshape(extra, 2, d)

@@ -76,3 +76,13 @@ def test_packed_rows_give_the_losses_and_gradients_of_their_group(spark):
         assert n == at.sum() + (g == 1)  # the row without a feature counts, and adds nothing
         assert loss == pytest.approx(w[at] @ np.log1p(np.exp(-z)))
         assert gradient == pytest.approx(-(w[at] * y[at] / (1 + np.exp(z))) @ x[at])
+
+
+def test_rows_of_groups_without_a_model_are_not_read(spark):
+    rows = spark.createDataFrame([(0, 1.0, 1.0), (0, 2.0, -1.0), (1, 3.0, 1.0)], "g int, a double, y double")
+    blocks = descent.design_blocks(descent.design(rows.coalesce(1), ["a"], F.col("y"), group=F.col("g")), 1)
+    extent = descent.measure(spark, blocks, 1)
+    # Made up for this test: a block that cannot be read stands in for the other group.
+    spoilt = blocks.withColumn("_block", F.when(F.col("_grp") == 1, F.lit(b"x")).otherwise(F.col("_block")))
+    found = descent.logistic_objective(spark, spoilt, [descent.ModelRow(7, 0, np.zeros(1))], 1, extent)
+    assert found[7][0] == 2 and found[7][1] == pytest.approx(2 * math.log(2)) and found[7][2] == pytest.approx([0.5])
