@@ -67,29 +67,36 @@ def _squares(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     middle = b.mean(axis=0)
     a, b = a - middle, b - middle
     own, other = np.square(a).sum(axis=1), np.square(b).sum(axis=1)
-    found = a @ b.T
-    found *= -2.0
-    found += own[:, None]
-    found += other
+    # The squares take part as two more features: adding them afterwards takes longer than the product.
+    found = np.column_stack([a, own, np.ones(len(a))]) @ np.column_stack([-2.0 * b, np.ones(len(b)), other]).T
     return found, 4 * (a.shape[1] + 8) * np.finfo(float).eps * (own + other.max())
 
 
+def _within(squares: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of all squares that do not exceed their row's limit, those that are not a number included."""
+    return np.divmod(np.flatnonzero(~(squares > limit[:, None])), squares.shape[1])
+
+
 def _nearest(vectors: np.ndarray, pivots: np.ndarray, squares: np.ndarray, off: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nearest pivot of each row and the distance to it; of equally near ones the first."""
-    row, pivot = np.nonzero(~(squares > (np.fmin.reduce(squares, axis=1) + 2 * off)[:, None]))
+    row, pivot = _within(squares, np.fmin.reduce(squares, axis=1) + 2 * off)
     far = _distance(vectors[row].T, pivots[pivot].T)
     order = np.lexsort((pivot, far, row))
     first = order[np.searchsorted(row, np.arange(len(vectors)))]
     return pivot[first], far[first]
 
 
-def _bound(vectors: np.ndarray, folds: np.ndarray, known: np.ndarray, known_folds: np.ndarray, k: int, squares: np.ndarray) -> np.ndarray:
-    """A bound on each row's k-th distance: the largest one to k near ``known`` rows of other folds."""
+def _bound(
+    vectors: np.ndarray, folds: np.ndarray, known: np.ndarray, known_folds: np.ndarray, k: int, squares: np.ndarray, off: np.ndarray
+) -> np.ndarray:
+    """A bound on each row's k-th distance: the k-th smallest one to ``known`` rows of other folds."""
     if len(known) < k:
         return np.full(len(vectors), np.inf)
-    at = np.argpartition(np.where(folds[:, None] == known_folds, np.inf, squares), k - 1, axis=1)[:, :k]
-    far = _distance((x[:, None] for x in vectors.T), (x[at] for x in known.T))
-    return np.where(folds[:, None] == known_folds[at], np.inf, far).max(axis=1)
+    if np.isin(folds, known_folds).any():
+        squares = np.where(folds[:, None] == known_folds, np.inf, squares)
+    row, at = _within(squares, _kth(squares, k) + 2 * off)
+    far = np.where(folds[row] == known_folds[at], np.inf, _distance(vectors[row].T, known[at].T))
+    return far[np.lexsort((far, row))][np.searchsorted(row, np.arange(len(vectors))) + k - 1]
 
 
 def _kth(distances: np.ndarray, k: int) -> np.ndarray:
@@ -116,15 +123,21 @@ class _Cells:
         self.high = np.full(len(pivots), -np.inf)
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Adds each row's cell, its radius and, as pivots are training rows, a first bound."""
+        """Adds each row's cell, its radius and, as pivots are training rows, a first bound.
+
+        Rows whose ``asks`` is false need no bound and have an infinite one.
+        """
         for whole in batches:
             for start in range(0, whole.num_rows, BLOCK_ROWS):
                 batch = whole.slice(start, BLOCK_ROWS)
                 vectors, (folds,) = _vectors(batch, self.pivots.shape[1]), _columns(batch, "fold")
+                asks = _columns(batch, "asks")[0].astype(bool) if "asks" in batch.schema.names else np.ones(len(folds), bool)
+                bound = np.full(len(folds), np.inf)
                 with np.errstate(all="ignore"):
                     squares, off = _squares(vectors, self.pivots)
                     cell, radius = _nearest(vectors, self.pivots, squares, off)
-                    bound = _bound(vectors, folds, self.pivots, self.folds, self.k, squares)
+                    if asks.any():
+                        bound[asks] = _bound(vectors[asks], folds[asks], self.pivots, self.folds, self.k, squares[asks], off[asks])
                 added = [pa.array(cell.astype(np.int32)), pa.array(radius), pa.array(bound)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, "cell", "radius", "bound"])
 
@@ -191,8 +204,8 @@ def _blocks(cells: _Cells, probes: int | None):
                 known, folds = (c[around] for c in seen)
                 if len(known):
                     with np.errstate(all="ignore"):
-                        squares, _ = _squares(queries["vector"][some], known)
-                        found = _bound(queries["vector"][some], queries["fold"][some], known, folds, cells.k, squares)
+                        near = _squares(queries["vector"][some], known)
+                        found = _bound(queries["vector"][some], queries["fold"][some], known, folds, cells.k, *near)
                     queries["bound"][some] = np.minimum(queries["bound"][some], found)
             for cut in _cuts(queries["cell"]):
                 out.extend(_query_blocks(cells, {n: c[cut] for n, c in queries.items()}, probes))
@@ -224,9 +237,10 @@ def _search(k: int):
                     if low < high:
                         with np.errstate(all="ignore"):
                             squares, off = _squares(here[some], there[low:high])
-                            near = ~(squares > (np.square(room[some]) + off)[:, None])
-                        met.append(np.add(np.nonzero(near & (q["folds"][some, None] != t["folds"][low:high])), [[first], [low]]))
+                            met.append(np.add(_within(squares, np.square(room[some]) + off), [[first], [low]]))
                 asked, met = np.hstack(met) if met else np.empty((2, 0), int)
+                apart = q["folds"][asked] != t["folds"][met]
+                asked, met = asked[apart], met[apart]
                 far = _distance(here[asked].T, there[met].T)
                 good = np.flatnonzero(far <= q["bounds"][asked])
                 good = good[np.lexsort((t["ids"][met[good]], far[good], asked[good]))]

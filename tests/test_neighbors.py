@@ -76,3 +76,20 @@ def test_rows_are_placed_without_a_distance_to_every_pivot(monkeypatch):
     assert (placed["radius"] == true.min(axis=1)).all()
     assert (placed["bound"] == np.sort(true, axis=1)[:, 4]).all()
     assert sum(measured) < 10 * len(vectors)
+
+
+def test_only_queries_are_bounded_by_pivots(monkeypatch):
+    rng = np.random.default_rng(9)
+    vectors, pivots = rng.normal(size=(2000, 4)), rng.normal(size=(300, 4))
+    asks, bounded, bound = np.arange(2000) % 5 == 0, [], neighbors._bound
+
+    def counted(rows, *given):
+        bounded.append(len(rows))
+        return bound(rows, *given)
+
+    monkeypatch.setattr(neighbors, "_bound", counted)
+    rows = pa.RecordBatch.from_pydict({"fold": np.zeros(2000, int), "asks": asks, "vector": list(vectors)})
+    placed = pa.Table.from_batches(neighbors._Cells(pivots, np.ones(300, int), 3).place([rows])).to_pandas()
+    true = np.sort(np.sqrt(sum((vectors[:, None, j] - pivots[:, j]) ** 2 for j in range(4))), axis=1)
+    assert sum(bounded) == asks.sum()
+    assert (placed["bound"] == np.where(asks, true[:, 2], np.inf)).all()
