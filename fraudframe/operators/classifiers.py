@@ -70,7 +70,7 @@ def logistic_classifiers(data: Examples, candidates: Mapping[int, Settings]) ->
 
 def svm_classifiers(data: Examples, candidates: Mapping[int, Settings]) -> dict[int, Classifier]:
     """Full-batch subgradient descent on the mean hinge loss, without intercept."""
-    design = materialize(descent.design(data.of("train", scaled=True), FEATURES, signed_label("label"))).cache()
+    design = descent.design_blocks(descent.design(data.of("train", scaled=True), FEATURES, signed_label("label")), len(FEATURES)).persist()
     found = {}
     try:
         for key, settings in candidates.items():

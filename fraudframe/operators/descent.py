@@ -97,8 +97,8 @@ def _models_frame(spark: SparkSession, rows: Sequence[ModelRow], d: int, n_steps
     return spark.createDataFrame(data, ", ".join(schema))
 
 
-def _run_pass(spark: SparkSession, data: DataFrame, models: DataFrame, sql: str, fetch: Callable = DataFrame.collect):
-    """Run one pass written as a single SQL statement, and ``fetch`` its small result.
+def _run_pass(spark: SparkSession, data: DataFrame, models: DataFrame, sql: str) -> list:
+    """Run one pass written as a single SQL statement, and collect its small result.
 
     ``sql`` names the design ``{design}`` and the models ``{models}``. One
     statement is analysed once, where a chain of DataFrame calls would be
@@ -109,7 +109,7 @@ def _run_pass(spark: SparkSession, data: DataFrame, models: DataFrame, sql: str,
     data.createOrReplaceTempView(design_view)
     models.createOrReplaceTempView(models_view)
     try:
-        return fetch(spark.sql(sql.format(design=design_view, models=models_view)))
+        return spark.sql(sql.format(design=design_view, models=models_view)).collect()
     finally:
         spark.catalog.dropTempView(design_view)
         spark.catalog.dropTempView(models_view)
@@ -433,45 +433,63 @@ REACH_STEPS = 4
 MAX_REACH = 400
 
 
-def _reach_sql(d: int) -> str:
-    """Design rows with ``_gap`` (above 0 for margin violators) and their range ``_b`` of reach."""
-    norm = " + ".join(f"d.x{i} * d.x{i}" for i in range(d))
-    inner = _joined_sql(d, f"m.t0 AS _cut, 1D - d._y * ({margin_sql(d, 'm.b', 'm._c', 'd.x')}) AS _gap, sqrt({norm}) AS _norm")
-    octave = f"floor({REACH_STEPS} * log2(abs(_gap) / _norm))"
-    bucket = (
-        f"CASE WHEN _norm = 0 THEN {MAX_REACH} WHEN _gap = 0 THEN {-MAX_REACH} "
-        f"ELSE greatest({-MAX_REACH}, least({MAX_REACH}, {octave})) END"
-    )
-    return f"SELECT *, cast({bucket} AS int) AS _b FROM ({inner})"
+def _reach(block: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each packed row: -y x, 1 - y m (above 0 for margin violators) and its range of reach."""
+    x, y = block[: len(beta)], block[len(beta)]
+    gap, norm = 1.0 - y * _margin(x, beta), np.sqrt(_margin(x, x))
+    with np.errstate(all="ignore"):
+        ranges = np.floor(REACH_STEPS * np.log2(np.abs(gap) / norm))
+    return -y * x, gap, np.fmax(np.fmin(ranges, MAX_REACH), -MAX_REACH).astype(int)
 
 
 def _screen(
-    spark: SparkSession, data: DataFrame, group: int, beta: np.ndarray, near: int
+    data: DataFrame, group: int, beta: np.ndarray, near: int
 ) -> tuple[int, float, np.ndarray, np.ndarray]:
     """Rows in all, how far the model may move, the far rows' subgradient sum, and the near rows as -y x.
 
-    A row changes sides only if the model moves by |1 - y m| / |x|. Up to
-    ``near`` rows for which that is least are near; the others keep their part
-    in the sum for as long as the model stays within the distance returned.
+    ``data`` holds packed rows. A row changes sides only if the model moves by
+    |1 - y m| / |x|. Up to ``near`` rows for which that is least are near; the others
+    keep their part in the sum for as long as the model stays within the distance returned.
     """
-    sums = ", ".join(f"sum(CASE WHEN _gap > 0D THEN -_y * x{i} ELSE 0D END) AS _s{i}" for i in range(len(beta)))
-    model = [ModelRow(0, group, beta, steps=[0.0])]
-    found = _run_pass(spark, data, _models_frame(spark, model, len(beta), 1), f"SELECT _b, count(1) AS _n, {sums} FROM ({_reach_sql(len(beta))}) GROUP BY _b")
-    found.sort(key=lambda r: r["_b"])
+    d, ranges = len(beta), np.arange(-MAX_REACH, MAX_REACH + 1)
+    names = [f"_s{i}" for i in range(d)]
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for block in batch.column("_block"):
+                yield np.frombuffer(block.as_buffer()).reshape(d + 2, -1)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, sums = np.zeros(len(ranges), int), np.zeros((d, len(ranges)))
+        for block in packed(batches):
+            pull, gap, reach = _reach(block, beta)
+            n += np.bincount(reach + MAX_REACH, minlength=len(ranges))
+            for i, values in enumerate(pull):
+                sums[i] += np.bincount(reach + MAX_REACH, np.where(gap > 0, values, 0.0), len(ranges))
+        met = n > 0
+        yield pa.RecordBatch.from_arrays([pa.array(c[met]) for c in (ranges, n, *sums)], names=["_b", "_n", *names])
+
+    rows = data.where(F.col("_grp") == group).select("_block")
+    sums = rows.mapInArrow(total, ", ".join(["_b long, _n long", *(f"{c} double" for c in names)]))
+    found = sorted(sums.groupBy("_b").agg(*(F.sum(c).alias(c) for c in ["_n", *names])).collect())
     ends = np.cumsum([r["_n"] for r in found])
     first_far = int(np.searchsorted(ends, near, side="right"))
-    far = sum((np.array([r[f"_s{i}"] for i in range(len(beta))]) for r in found[first_far:]), np.zeros(len(beta)))
+    far = sum((np.array(r[2:]) for r in found[first_far:]), np.zeros(d))
     if first_far == len(found):
         cut, distance = MAX_REACH + 1, math.inf
     else:
         cut = found[first_far]["_b"]
         distance = 0.0 if cut == -MAX_REACH else 2.0 ** (cut / REACH_STEPS) * (1 - 1e-9)
     if not first_far:
-        return int(ends[-1]) if len(ends) else 0, distance, far, np.empty((0, len(beta)))
-    model = [ModelRow(0, group, beta, steps=[float(cut)])]
-    columns = ", ".join(f"-_y * x{i} AS x{i}" for i in range(len(beta)))
-    rows = _run_pass(spark, data, _models_frame(spark, model, len(beta), 1), f"SELECT {columns} FROM ({_reach_sql(len(beta))}) WHERE _b < _cut", DataFrame.toArrow)
-    return int(ends[-1]), distance, far, np.column_stack([c.to_numpy() for c in rows.columns])
+        return int(ends[-1]) if len(ends) else 0, distance, far, np.empty((0, d))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in packed(batches):
+            pull, _, reach = _reach(block, beta)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pull[:, reach < cut]], names=names)
+
+    picked = rows.mapInArrow(pick, ", ".join(f"{c} double" for c in names)).toArrow()
+    return int(ends[-1]), distance, far, np.column_stack([c.to_numpy() for c in picked.columns])
 
 
 def fit_svm_subgradient(
@@ -490,19 +508,25 @@ def fit_svm_subgradient(
     For i = 1..iterations with eta = step / sqrt(i):
     beta' = (1 - reg eta) beta - eta * mean subgradient; a model stops after
     the first step with |beta' - beta| < tol * max(|beta'|, 1).
-    ``keys`` are (model key, data group).
+    ``keys`` are (model key, data group). ``data`` is a design or its ``design_blocks``.
 
     The subgradient depends on beta only through the set of rows with y m < 1.
     After a pass over all rows, only those near that boundary can enter or leave
     the set while the model moves a little, so steps need no further pass until it
     has moved too far. At most ``near`` rows are held outside Spark.
     """
+    if "_block" not in data.columns:
+        blocks = design_blocks(data, d).persist()
+        try:
+            return fit_svm_subgradient(spark, blocks, keys, d, step, reg, iterations, tol, near)
+        finally:
+            blocks.unpersist()
     out = {}
     for key, group in keys:
         beta, done, moving = np.zeros(d), 0, True
         while moving and done < iterations:
             start = beta
-            n, distance, far, rows = _screen(spark, data, group, start, near)
+            n, distance, far, rows = _screen(data, group, start, near)
             while True:
                 total = far + rows[rows @ beta > -1.0].sum(axis=0)  # rows are -y x, so this is y m < 1
                 done += 1

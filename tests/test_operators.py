@@ -81,6 +81,18 @@ def test_descent_loss_never_rises_and_matches_numpy(spark):
     assert s.beta == pytest.approx(b, rel=1e-7, abs=1e-9)
 
 
+def test_svm_fits_share_packed_rows(spark):
+    rng = np.random.default_rng(4)
+    x = np.vstack([rng.normal(size=(500, 2)), np.zeros((3, 2))])
+    y = np.where(x[:, 0] + 0.3 * rng.normal(size=503) > 0, 1.0, -1.0)
+    df = spark.createDataFrame([(*map(float, r), float(t)) for r, t in zip(x, y)], "a double, b double, y double")
+    data = descent.design(df, ["a", "b"], F.col("y"))
+    packed = descent.design_blocks(data, 2)
+    whole = descent.fit_svm_subgradient(spark, data, [(0, 0)], 2, iterations=40)[0]
+    for near in (0, 50, 1000):  # however few rows are followed step by step
+        assert descent.fit_svm_subgradient(spark, packed, [(0, 0)], 2, iterations=40, near=near)[0] == pytest.approx(whole, rel=1e-9)
+
+
 def test_svm_subgradient_matches_numpy(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(120, 2))
